@@ -226,9 +226,9 @@ def idname_window_tag(
     parts = F.split(F.col("line"), ",", 3)
     parsed = lines.select(
         "line_no",
-        parts[0].alias("id"),
-        parts[1].alias("name"),
-        parse_long(parts[2]).alias("ts"),
+        F.get(parts, 0).alias("id"),
+        F.get(parts, 1).alias("name"),
+        parse_long(F.get(parts, 2)).alias("ts"),
     ).where(F.col("ts").isNotNull())
     kept = drop_late(
         parsed, "line_no", F.col("ts") * 1000, seconds, delay_ms * 1000, margin_micros=1000
