@@ -54,45 +54,48 @@ def global_chunks(
     return int_div(F.col(order_col) - F.lit(lo), width)
 
 
-def prefix_aggregate(
+def prefix_aggregates(
     df: DataFrame,
-    value: str | Column,
-    out: str,
+    specs: Sequence[tuple[str, Column, str]],
     order_cols: Sequence[str],
     chunk: Column,
     partition_cols: Sequence[str] = (),
-    agg: str = "max",
     inclusive: bool = False,
     broadcast_prefix: bool = False,
     dedup_key: str | None = None,
 ) -> DataFrame:
-    """Add ``out``: ``agg`` of ``value`` over the rows before each row.
-
-    Rows are ordered by ``order_cols`` within ``partition_cols``; ``chunk`` must
-    be non-decreasing in that order (for example a range cut of an offset, or a
-    time bucket). With ``inclusive`` the row itself counts. ``out`` is null
-    where no row precedes.
-
-    ``broadcast_prefix`` broadcasts the chunk-total table; callers set it only
-    when that table's size is bounded by construction (a global order cut by
-    ``global_chunks`` has at most ``MAX_CHUNKS`` rows). ``dedup_key`` drops
-    copies sharing that key inside the same shuffle.
+    """Add one running aggregate per ``(out, value, agg)`` spec.
+
+    ``out`` is ``agg`` (max, min or sum) of ``value`` over the rows before
+    each row (with ``inclusive``, up to and including it), in ``order_cols``
+    order within ``partition_cols``. ``out`` is null where no non-null value
+    precedes.
+
+    ``chunk`` must be non-decreasing in that order (a range cut of an offset,
+    or a time bucket). ``broadcast_prefix`` broadcasts the table of chunk
+    prefixes; set it only when that table is bounded by construction (a global
+    order cut by ``global_chunks`` has at most ``MAX_CHUNKS`` rows).
+    ``dedup_key`` drops copies sharing that key inside the same shuffle
+    (max / min only: copies do not change them).
     """
-    if dedup_key and agg == "sum":
+    if dedup_key and any(a == "sum" for _, _, a in specs):
         raise ValueError("dedup_key applies to max / min prefixes only")
-    fn = _AGGS[agg]
     pcols = list(partition_cols)
-    value_col = F.col(value) if isinstance(value, str) else value
-    rows = df.withColumn("_chunk", chunk).withColumn("_val", value_col)
+    rows = df.withColumn("_chunk", chunk)
+    for i, (_, value, _) in enumerate(specs):
+        rows = rows.withColumn(f"_val{i}", value)
 
-    totals = rows.groupBy(*pcols, "_chunk").agg(fn("_val").alias("_ctot"))
-    before_chunk = Window.partitionBy(*pcols).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
+    totals = rows.groupBy(*pcols, "_chunk").agg(
+        *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
+    )
+    before_chunk = Window.partitionBy(*pcols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(
+        *pcols,
+        "_chunk",
+        *[_AGGS[a](f"_ctot{i}").over(before_chunk).alias(f"_cpre{i}") for i, (_, _, a) in enumerate(specs)],
     )
-    prefix = totals.select(*pcols, "_chunk", fn("_ctot").over(before_chunk).alias("_cpre"))
 
     if broadcast_prefix:
-        # Bounded table of chunk prefixes: ship it; shuffle the rows once, by chunk.
         rows = rows.repartition(*[F.col(c) for c in pcols], F.col("_chunk"))
         if dedup_key:
             rows = rows.dropDuplicates([*pcols, "_chunk", dedup_key])
@@ -100,23 +103,51 @@ def prefix_aggregate(
     else:
         if dedup_key:
             rows = rows.dropDuplicates([*pcols, "_chunk", dedup_key])
-        cond = [rows[c].eqNullSafe(prefix[c]) for c in [*pcols, "_chunk"]]
-        joined = rows.join(prefix, cond, "left").drop(*[prefix[c] for c in [*pcols, "_chunk"]])
+        keys = [*pcols, "_chunk"]
+        cond = [rows[c].eqNullSafe(prefix[c]) for c in keys]
+        joined = rows.join(prefix, cond, "left").drop(*[prefix[c] for c in keys])
 
     frame_end = 0 if inclusive else -1
     within = Window.partitionBy(*pcols, "_chunk").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, frame_end
     )
-    in_chunk = fn("_val").over(within)
-    if agg == "sum":
-        combined = F.when(
-            F.col("_cpre").isNull() & in_chunk.isNull(), F.lit(None)
-        ).otherwise(F.coalesce(F.col("_cpre"), F.lit(0)) + F.coalesce(in_chunk, F.lit(0)))
-    elif agg == "max":
-        combined = F.greatest(F.col("_cpre"), in_chunk)
-    else:
-        combined = F.least(F.col("_cpre"), in_chunk)
-    return joined.withColumn(out, combined).drop("_chunk", "_val", "_cpre")
+    out = joined
+    for i, (name, _, a) in enumerate(specs):
+        pre = F.col(f"_cpre{i}")
+        cur = _AGGS[a](f"_val{i}").over(within)
+        if a == "sum":
+            combined = F.when(pre.isNull() & cur.isNull(), F.lit(None)).otherwise(
+                F.coalesce(pre, F.lit(0)) + F.coalesce(cur, F.lit(0))
+            )
+        elif a == "max":
+            combined = F.greatest(pre, cur)
+        else:
+            combined = F.least(pre, cur)
+        out = out.withColumn(name, combined)
+    drops = ["_chunk"] + [f"_val{i}" for i in range(len(specs))] + [f"_cpre{i}" for i in range(len(specs))]
+    return out.drop(*drops)
+
+
+def prefix_aggregate(
+    df: DataFrame,
+    value: str | Column,
+    out: str,
+    order_cols: Sequence[str],
+    chunk: Column,
+    partition_cols: Sequence[str] = (),
+    agg: str = "max",
+    inclusive: bool = False,
+    broadcast_prefix: bool = False,
+    dedup_key: str | None = None,
+) -> DataFrame:
+    """Add ``out``: ``agg`` of ``value`` over the rows before each row.
+
+    A single-value form of ``prefix_aggregates``.
+    """
+    value_col = F.col(value) if isinstance(value, str) else value
+    return prefix_aggregates(
+        df, [(out, value_col, agg)], order_cols, chunk, partition_cols, inclusive, broadcast_prefix, dedup_key
+    )
 
 
 def arrival_prior_max(
