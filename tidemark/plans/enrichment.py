@@ -13,6 +13,7 @@ from tidemark.sinks.keyed_table import KeyedTable, latest_per_key
 from tidemark.sources.files import CHANNEL_DIM_SCHEMA, read_day_partitions, read_visible
 from tidemark.sources.lines import decode_user_csv
 from tidemark.sources.tables import read_table, table_path
+from tidemark.plans.job import job
 
 # The start time of the partition-enrich job: partitions landing later are
 # never seen by it.
@@ -46,6 +47,7 @@ def _enrich_and_upsert(spark: SparkSession, facts: DataFrame, dim: DataFrame, ta
     return table.read().select("id", "channel", "pv", "name")
 
 
+@job
 def channel_partition_enrich(spark: SparkSession, data_dir: str, start: str = PARTITION_JOB_START,
                              table_path_: str | None = None) -> DataFrame:
     """Page views named from the dimension as it stood at ``start``; upserted
@@ -54,6 +56,7 @@ def channel_partition_enrich(spark: SparkSession, data_dir: str, start: str = PA
     return _enrich_and_upsert(spark, _latest_hits(spark, data_dir), dim, table_path_)
 
 
+@job
 def channel_growing_enrich(spark: SparkSession, data_dir: str, table_path_: str | None = None) -> DataFrame:
     """Page views named from the growing dimension; a late partition corrects
     earlier output, so the final table reflects every partition.
@@ -64,6 +67,7 @@ def channel_growing_enrich(spark: SparkSession, data_dir: str, table_path_: str
     return _enrich_and_upsert(spark, _latest_hits(spark, data_dir), channel_dimension(spark, data_dir), table_path_)
 
 
+@job
 def channel_lookup_enrich(spark: SparkSession, data_dir: str, table_path_: str | None = None) -> DataFrame:
     """Each message named from the dimension as it stood at its arrival
     (``proc_ts``); later partitions never change an earlier message's row.
@@ -77,6 +81,7 @@ def channel_lookup_enrich(spark: SparkSession, data_dir: str, table_path_: str |
     return rows
 
 
+@job
 def channel_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and distinct goods per channel and day, with the channel's name."""
     hits = read_table(spark, data_dir, "channel_hits", "channel", "dt", "goods_id").where(
@@ -90,6 +95,7 @@ def channel_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def keyed_upsert(spark: SparkSession, data_dir: str, table_path_: str | None = None, batches: int = 1) -> DataFrame:
     """Page-view rows upserted by goods id in message order (last write wins).
 
@@ -112,6 +118,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str, table_path_: str | None = N
     return table.read().select("goods_id", "msg_offset", "channel", "dt", "proc_ts")
 
 
+@job
 def user_score_upsert(spark: SparkSession, data_dir: str, table_path_: str | None = None) -> DataFrame:
     """CSV user messages scored from the user dimension and upserted by id.
 
@@ -130,6 +137,7 @@ def user_score_upsert(spark: SparkSession, data_dir: str, table_path_: str | Non
     return table.read().select("id", "first", "last", "score")
 
 
+@job
 def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed user dimension in full.
 
@@ -142,7 +150,7 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
-_BEST_DIM = """(SELECT channel, dt, arg_max(name, (landed_at, name)) AS name FROM channel_dim GROUP BY channel, dt)"""
+_BEST_DIM = """(SELECT channel, dt, arg_max_null(name, (landed_at, name)) AS name FROM channel_dim GROUP BY channel, dt)"""
 
 CHANNEL_DAILY_VIEWS_SQL = f"""
 WITH h AS (SELECT channel, dt, count(*) AS views, count(DISTINCT goods_id) AS goods FROM channel_hits
@@ -159,14 +167,14 @@ SELECT h.goods_id AS id, h.channel, h.dt AS pv, d.name FROM h LEFT JOIN {_BEST_D
 CHANNEL_PARTITION_ENRICH_SQL = f"""
 WITH h AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY goods_id ORDER BY msg_offset DESC) AS _k
            FROM channel_hits WHERE goods_id IS NOT NULL) WHERE _k = 1),
-d AS (SELECT channel, dt, arg_max(name, (landed_at, name)) AS name FROM channel_dim
+d AS (SELECT channel, dt, arg_max_null(name, (landed_at, name)) AS name FROM channel_dim
       WHERE landed_at <= TIMESTAMPTZ '{PARTITION_JOB_START}+00' GROUP BY channel, dt)
 SELECT h.goods_id AS id, h.channel, h.dt AS pv, d.name FROM h LEFT JOIN d ON h.channel = d.channel AND h.dt = d.dt
 """
 
 CHANNEL_LOOKUP_ENRICH_SQL = """
 SELECT h.msg_offset, h.goods_id AS id, h.channel, h.dt AS pv,
-       (SELECT arg_max(d.name, (d.landed_at, d.name)) FROM channel_dim d
+       (SELECT arg_max_null(d.name, (d.landed_at, d.name)) FROM channel_dim d
         WHERE d.channel = h.channel AND d.dt = h.dt AND d.landed_at <= h.proc_ts) AS name
 FROM channel_hits h
 """
@@ -185,7 +193,7 @@ u AS (
     AND (p[4] = '' OR (regexp_full_match(p[4], '[+-]?[0-9]+') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL))
 ),
 k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC) AS _k FROM u) WHERE _k = 1),
-s AS (SELECT user_id, arg_max(score, id) AS score FROM user_scores WHERE user_id IS NOT NULL GROUP BY user_id)
+s AS (SELECT user_id, arg_max_null(score, id) AS score FROM user_scores WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT k.id, k.first, k.last, s.score FROM k LEFT JOIN s ON k.user_id = s.user_id
 """
 

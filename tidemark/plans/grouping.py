@@ -11,8 +11,10 @@ from tidemark.functions.text import DIGITS, parse_long
 from tidemark.operators.grouping import group_set, map_entry, merge_maps, nested_sum_map
 from tidemark.operators.windows import utc_date
 from tidemark.sources.tables import once_per, read_table
+from tidemark.plans.job import job
 
 
+@job
 def group_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct accounts that ordered each security on each UTC day."""
     rows = read_table(spark, data_dir, "stock_orders", "sec_code", "acct_id", "ts_long").where(
@@ -23,6 +25,7 @@ def group_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.withColumn("n_accounts", F.size("accounts").cast("int"))
 
 
+@job
 def nested_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: security -> direction -> total ordered volume."""
     rows = once_per(
@@ -35,6 +38,7 @@ def nested_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested_sum_map(rows, ["acct_id"], ["sec_code", "trade_dir"], "order_vol", "totals")
 
 
+@job
 def merge_count_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per security: account -> traded volume, merged from each report's
     per-side account-to-volume entries."""

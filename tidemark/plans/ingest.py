@@ -31,17 +31,20 @@ from tidemark.sources.lines import (
     user_csv_accepted,
 )
 from tidemark.sources.tables import once_per, read_table
+from tidemark.plans.job import job
 
 
 def _messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return once_per(read_table(spark, data_dir, "order_messages", "msg_offset", *columns), "msg_offset")
 
 
+@job
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order rows from JSON order messages, one per offset."""
     return decode_orders(_messages(spark, data_dir, "value"), fields=ORDER_FIELDS)
 
 
+@job
 def normalize_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ts_long`` as sent (``ts_raw``) and normalised to a timestamp, with the
     broker time as the fallback for short values."""
@@ -54,6 +57,7 @@ def normalize_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def json_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL-style and ISO-8601 text times read, and ``ts_iso`` written back as ISO text."""
     objs = parse_objects(_messages(spark, data_dir, "value"))
@@ -64,24 +68,29 @@ def json_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("ts_iso_text", iso_text(F.col("ts_iso")))
 
 
+@job
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed user rows from CSV lines with exactly four fields."""
     lines = read_table(spark, data_dir, "user_lines", "msg_offset", "line")
     return decode_user_csv(lines).drop("valid")
 
 
+@job
 def rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_ratings(read_table(spark, data_dir, "rating_lines", "line_no", "line"))
 
 
+@job
 def rating_brief_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_rating_briefs(read_table(spark, data_dir, "rating_lines", "line_no", "line"))
 
 
+@job
 def goods_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_goods(read_table(spark, data_dir, "goods_lines", "line_no", "line"))
 
 
+@job
 def goods_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per goods item: valid rating count, mean rating and purchases, with the
     latest goods line's description and price.
@@ -108,6 +117,7 @@ def _map_value(map_col: str, key: str):
     return F.try_element_at(F.col(map_col), F.lit(key))
 
 
+@job
 def flatten_map_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade reports' buy and sell maps as typed columns."""
     reports = once_per(read_table(spark, data_dir, "match_reports"), "report_id")
@@ -153,6 +163,7 @@ def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [msgs, users, ratings, goods])
 
 
+@job
 def ingest_quarantine_report(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Per source: records, accepted and rejected counts.
 

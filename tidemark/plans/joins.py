@@ -17,6 +17,7 @@ from tidemark.session import fresh_work_path
 from tidemark.sinks.json_sink import read_json_lines, write_json_lines
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.tables import once_per, read_table
+from tidemark.plans.job import job
 
 ORDER_COLUMNS = [
     "msg_offset", "order_type", "acct_id", "order_no", "sec_code", "trade_dir", "order_price",
@@ -44,6 +45,7 @@ def confirms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return once_per(read_table(spark, data_dir, "trade_confirms", *cols), "msg_offset")
 
 
+@job
 def order_confirm_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net left join of orders to confirmations by order number."""
     joined = jn.left_join_orders(
@@ -71,6 +73,7 @@ def changelog_frame(spark: SparkSession, data_dir: str, order_filter=None) -> Da
     return jn.changelog(o, confirms(spark, data_dir))
 
 
+@job
 def order_confirm_changelog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The left join's changelog, published as JSON objects (null fields kept)
     to the intermediate topic folder; the result is the published rows."""
@@ -80,12 +83,14 @@ def order_confirm_changelog(spark: SparkSession, data_dir: str, target: str | No
     return read_json_lines(spark, target, CHANGELOG_SCHEMA)
 
 
+@job
 def changelog_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the insert rows of the changelog."""
     log = changelog_frame(spark, data_dir).where(F.col("is_acc"))
     return log.select("sec_code", "order_type", "ts_long", "acct_id", "trade_dir", "trade_price", "trade_vol")
 
 
+@job
 def confirmed_self_trade_window(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """Self-trade ratio of confirmed trades per security and 10 s window of
     order time, read from the changelog written to an intermediate table.
@@ -106,6 +111,7 @@ def confirmed_self_trade_window(spark: SparkSession, data_dir: str, seconds: int
     return ratio.select("sec_code", "window_start", "window_end", "alert_percent")
 
 
+@job
 def confirmed_price_window_sum(spark: SparkSession, data_dir: str, seconds: int = 3) -> DataFrame:
     """Inner join, then the orders' price sum per security and 3 s window of order time."""
     o = orders(spark, data_dir, "order_no", "sec_code", "order_price", "ts_long").where(F.col("ts_long").isNotNull())
@@ -115,16 +121,19 @@ def confirmed_price_window_sum(spark: SparkSession, data_dir: str, seconds: int
     return w.groupBy("sec_code", "window_start", "window_end").agg(F.sum("order_price").alias("sum_order_price"))
 
 
+@job
 def order_confirm_window_pairs(spark: SparkSession, data_dir: str, seconds: int = 3) -> DataFrame:
     return jn.window_pairs(orders(spark, data_dir), confirms(spark, data_dir), seconds)
 
 
+@job
 def order_confirm_cogroup(spark: SparkSession, data_dir: str, seconds: int = 3) -> DataFrame:
     return jn.window_cogroup(
         orders(spark, data_dir, "order_no", "ts_long"), confirms(spark, data_dir, "order_no", "ts_long"), seconds
     )
 
 
+@job
 def order_confirm_connect(spark: SparkSession, data_dir: str) -> DataFrame:
     return jn.connect(orders(spark, data_dir), confirms(spark, data_dir))
 
@@ -143,6 +152,7 @@ def _net_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 MULTI_SINK_ROUTES = [("side_output_01", "SEC00001"), ("side_output_02", "SEC00002")]
 
 
+@job
 def sec_route_multi_sink(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int = 0) -> DataFrame:
     """Route the net join rows to two sinks by exact security code.
 
@@ -155,6 +165,7 @@ def sec_route_multi_sink(spark: SparkSession, data_dir: str, target: str | None
     return spark.read.parquet(target).select("sink", "sec_code", "order_type")
 
 
+@job
 def sec_side_output(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int = 0) -> DataFrame:
     """Every net join row to 'main'; the first case-insensitive security match
     also to side output 'p1' (sec_code, order_type) or 'p2' (sec_code, order_no)."""
@@ -172,6 +183,7 @@ def sec_side_output(spark: SparkSession, data_dir: str, target: str | None = Non
     return spark.read.parquet(target).select("route", "sec_code", "order_type", "order_no")
 
 
+@job
 def self_trade_running(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Running ratio per security over orders left-joined to confirmations,
     upserted by security into the alert table (latest value per security)."""
@@ -192,6 +204,7 @@ def self_trade_running(spark: SparkSession, data_dir: str, table_path: str | Non
     return table.read().unionByName(ratio.where(F.col("sec_code").isNull()))
 
 
+@job
 def order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order number: its lowest-offset row, all columns unchanged."""
     rows = read_table(spark, data_dir, "stock_orders", *ORDER_COLUMNS)
@@ -200,6 +213,7 @@ def order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select(*[F.col("order_no") if c == "order_no" else F.col("_r." + c) for c in ORDER_COLUMNS])
 
 
+@job
 def unconfirmed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders (type 0, status '0') whose number no confirmation names."""
     cand = read_table(spark, data_dir, "stock_orders", "msg_offset", "order_no", "sec_code", "acct_id", "ts_long",
@@ -211,6 +225,7 @@ def unconfirmed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.join(named, "order_no", "left_anti").select("order_no", "_r.sec_code", "_r.acct_id", "_r.ts_long")
 
 
+@job
 def orphan_confirms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmations whose order number matches no order message."""
     c = confirms(spark, data_dir, "order_no", "acct_id", "ts_long")
@@ -218,6 +233,7 @@ def orphan_confirms(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.join(known, "order_no", "left_anti").select("msg_offset", "order_no", "acct_id", "ts_long")
 
 
+@job
 def fill_ratio_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and day: ordered volume, confirmed volume and their ratio.
 
@@ -243,6 +259,7 @@ def fill_ratio_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (order_no, acct_id) pairs seen in orders or confirmations."""
     a = read_table(spark, data_dir, "stock_orders", "order_no", "acct_id")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.iterate import countdown
 from tidemark.sources.tables import once_per, read_table
+from tidemark.plans.job import job
 
 
+@job
 def countdown_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each part size seeds a countdown: s, s-1, ..., 1 (a seed <= 0 emits
     only itself), one row per emitted value."""
@@ -19,6 +21,7 @@ def countdown_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     return countdown(seeds, "value")
 
 
+@job
 def nested_outer_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders joined (inner) to a derived account-activity table.
 

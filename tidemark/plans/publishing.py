@@ -20,8 +20,10 @@ from tidemark.sinks.partitions import (
     write_success_marker,
 )
 from tidemark.sources.tables import once_per, read_table
+from tidemark.plans.job import job
 
 
+@job
 def json_sink(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int = 0) -> DataFrame:
     """Order rows appended to a topic folder as JSON objects, null members
     written explicitly; re-running a batch id replaces that batch's files, so
@@ -34,6 +36,7 @@ def json_sink(spark: SparkSession, data_dir: str, target: str | None = None, bat
     return back.select(F.get_json_object("value", "$.msg_offset").cast("bigint").alias("msg_offset"), F.col("value").alias("json"))
 
 
+@job
 def partition_commit(spark: SparkSession, data_dir: str, target: str | None = None, delay_days: int = 1) -> DataFrame:
     """Page views written into day partitions named by ``dt`` (null is its own
     partition); partitions whose day plus the delay is behind the high mark of
@@ -59,6 +62,7 @@ OVERWRITE_DAY = "2026-03-02"
 APPEND_DAY = "2026-03-03"
 
 
+@job
 def static_partition_insert(spark: SparkSession, data_dir: str, table: str | None = None, location: str | None = None) -> DataFrame:
     """Replace archive partition day=2026-03-02 with that day's orders and
     append the 2026-03-03 orders into partition day=2026-03-03."""
@@ -83,6 +87,7 @@ def static_partition_insert(spark: SparkSession, data_dir: str, table: str | Non
 NESTED_SCHEMA = "id BIGINT, name STRING, group1 STRUCT<user_id: BIGINT, score: DOUBLE>"
 
 
+@job
 def nested_parquet_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """User rows written as uncompressed Parquet with a nested group,
     replacing the folder, then read back."""

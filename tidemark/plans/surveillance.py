@@ -27,6 +27,7 @@ from tidemark.plans.oracle_parts import (
 )
 from tidemark.sources.json_orders import decode_orders
 from tidemark.sources.tables import once_per, read_table
+from tidemark.plans.job import job
 
 # Fields of a JSON order message the ratio needs.
 RATIO_FIELDS = [
@@ -75,6 +76,7 @@ def alert_ratio_from_messages(
     )
 
 
+@job
 def self_trade_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: 10 s self-trade alerts from the raw order topic, 5 s watermark."""
     messages = read_table(spark, data_dir, "order_messages", "msg_offset", "value")
@@ -87,6 +89,7 @@ def decoded_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return once_per(read_table(spark, data_dir, "stock_orders", *cols), "msg_offset")
 
 
+@job
 def self_trade_windowed(spark: SparkSession, data_dir: str, window_seconds: int = 10) -> DataFrame:
     """Self-trade ratio per security and 10 s window over decoded orders, no row late."""
     orders = decoded_orders(spark, data_dir, *RATIO_COLUMNS, "ts_long").where(F.col("ts_long").isNotNull())
@@ -95,6 +98,7 @@ def self_trade_windowed(spark: SparkSession, data_dir: str, window_seconds: int
     return ratio.select("sec_code", "window_start", "window_end", "alert_percent")
 
 
+@job
 def daily_self_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per security and UTC day: order count, two-sided accounts and the
     day's self-trade share (null when the day's total is not positive)."""
@@ -110,6 +114,7 @@ def daily_self_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def self_trade_account_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Per security and day, the ``top`` accounts by self-trade turnover.
 
@@ -145,6 +150,7 @@ def self_trade_account_ranking(spark: SparkSession, data_dir: str, top: int = 10
     return ranked.select("sec_code", "day", F.col("rank").cast("int"), "acct_id", "self_amount")
 
 
+@job
 def signed_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: whole shares, signed amount and side."""
     orders = decoded_orders(spark, data_dir, "order_type", "trade_dir", "order_price", "order_vol")
@@ -157,6 +163,7 @@ def signed_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose account and direction are present and not blank, unchanged."""
     orders = decoded_orders(spark, data_dir, "acct_id", "trade_dir")

@@ -23,12 +23,14 @@ from tidemark.sinks.json_sink import read_json_lines, write_json_lines
 from tidemark.session import fresh_work_path
 from tidemark.sources.json_orders import decode_orders
 from tidemark.sources.tables import once_per, read_table
+from tidemark.plans.job import job
 
 
 def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return once_per(read_table(spark, data_dir, "stock_orders", "msg_offset", *columns), "msg_offset")
 
 
+@job
 def tumble_sum(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """Sum of order prices per security and 10 s event-time window."""
     orders = _orders(spark, data_dir, "sec_code", "order_price", "ts_long").where(F.col("ts_long").isNotNull())
@@ -38,6 +40,7 @@ def tumble_sum(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFra
     )
 
 
+@job
 def cancel_share_window(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     """Orders, cancellations and the cancellation share per security and minute."""
     orders = _orders(spark, data_dir, "sec_code", "order_type", "ts_long").where(
@@ -52,6 +55,7 @@ def cancel_share_window(spark: SparkSession, data_dir: str, seconds: int = 60) -
     return agg.withColumn("cancel_share", F.when(both > 0, F.col("cancels") / both))
 
 
+@job
 def approx_distinct_accounts_window(
     spark: SparkSession, data_dir: str, seconds: int = 60, method: str = "exact", rsd: float = 0.01
 ) -> DataFrame:
@@ -77,6 +81,7 @@ def approx_distinct_accounts_window(
     )
 
 
+@job
 def approx_price_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count and approximate median / 99th percentile price per security and day."""
     orders = _orders(spark, data_dir, "sec_code", "order_price", "ts_long").where(
@@ -96,6 +101,7 @@ def approx_price_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+@job
 def volume_window_carry(
     spark: SparkSession, data_dir: str, seconds: int = 10, delay_seconds: int = 2
 ) -> DataFrame:
@@ -116,6 +122,7 @@ def volume_window_carry(
     return agg.select("sec_code", "window_start", "order_vol", "_first.*")
 
 
+@job
 def window_emit_all(
     spark: SparkSession, data_dir: str, seconds: int = 3, delay_seconds: int = 5
 ) -> DataFrame:
@@ -135,6 +142,7 @@ def window_emit_all(
     return w.select("msg_offset", "window_start", "order_no", "sec_code", "order_type")
 
 
+@job
 def late_order_audit(spark: SparkSession, data_dir: str, allowed_micros: int = 5_000_000) -> DataFrame:
     """Per UTC hour: rows, rows arriving later than the 5 s watermark allows,
     and the largest lag in milliseconds."""
@@ -178,6 +186,7 @@ def window_price_sums_from_messages(
     ).select("sec_code", "sum_order_price", "window_start", "window_end")
 
 
+@job
 def window_price_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 s price sums on ISO event time, published as JSON messages.
 
@@ -192,6 +201,7 @@ def window_price_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_lines(spark, target, SUM_MESSAGE_SCHEMA)
 
 
+@job
 def proc_window_min_max(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """Lowest and highest price per security in processing-time windows.
 
@@ -213,6 +223,7 @@ def proc_window_min_max(spark: SparkSession, data_dir: str, seconds: int = 10) -
 IDNAME_TEMPLATE = "IdNamePo{id='%s', name='%s', ts=%s}__start_%s__end_%s"
 
 
+@job
 def idname_window_tag(
     spark: SparkSession, data_dir: str, seconds: int = 10, delay_ms: int = 2000
 ) -> DataFrame:
@@ -253,6 +264,7 @@ def _report_time():
     return epoch_text_to_timestamp(_buy("ts_long"), digits_only=True)
 
 
+@job
 def match_report_active_keys(spark: SparkSession, data_dir: str, seconds: int = 20) -> DataFrame:
     """Each security once per non-empty 20 s window of trade reports (buy side)."""
     rows = _reports(spark, data_dir).select(_buy("sec_code").alias("sec_code"), _report_time().alias("ts"))
@@ -260,6 +272,7 @@ def match_report_active_keys(spark: SparkSession, data_dir: str, seconds: int =
     return w.select("sec_code", "window_start", "window_end").distinct()
 
 
+@job
 def match_report_window_volume(spark: SparkSession, data_dir: str, seconds: int = 20) -> DataFrame:
     """Report count, total volume and highest price per security and 20 s window."""
     rows = _reports(spark, data_dir).select(
@@ -274,6 +287,7 @@ def match_report_window_volume(spark: SparkSession, data_dir: str, seconds: int
     )
 
 
+@job
 def match_report_self_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per security and day, executed volume with the same account on both sides."""
     acct = _buy("acct_id")
