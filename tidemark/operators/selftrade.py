@@ -46,7 +46,10 @@ def valid_ratio_row(order_type: Column, acct: Column, direction: Column, price:
     )
 
 
-def self_trade_ratio(
+PARTIAL_SUMS = ["_rows", "_amt", "_buy", "_sell", "_nb", "_ns"]
+
+
+def self_trade_partials(
     rows: DataFrame,
     group_cols: Sequence[str],
     order_type: str = "order_type",
@@ -55,45 +58,50 @@ def self_trade_ratio(
     price: str = "order_price",
     volume: str = "order_vol",
     sign: str | None = None,
-    when_not_positive: str = "drop",
 ) -> DataFrame:
-    """Per group: ``n_rows``, ``total``, ``self_amount``, ``two_sided_accounts``
-    and ``alert_percent``.
-
-    ``when_not_positive`` decides the groups whose total is not positive
-    (including groups whose rows were all skipped): ``"drop"`` removes them,
-    ``"zero"`` reports 0.0, ``"null"`` reports null.
-    """
+    """Per group and account (``_acct``; null collects skipped rows): row
+    count and signed sums. Partials of disjoint row sets merge by addition
+    (``merge_partials``)."""
     groups = list(group_cols)
     ot, ac, di, pr, vo = (F.col(c) for c in (order_type, acct, direction, price, volume))
     valid = valid_ratio_row(ot, ac, di, pr, vo)
     weight = F.col(sign).cast("bigint") if sign else F.lit(1).cast("bigint")
     amount = signed_amount(ot, pr, vo) * weight
     d = F.lower(di)
-
-    per_account = (
+    return (
         rows.select(
             *groups,
             F.when(valid, ac).alias("_acct"),
-            F.when(valid, amount).alias("_amt"),
-            F.when(valid & (d == "b"), amount).alias("_buy"),
-            F.when(valid & (d == "s"), amount).alias("_sell"),
-            F.when(valid & (d == "b"), weight).alias("_nb"),
-            F.when(valid & (d == "s"), weight).alias("_ns"),
             weight.alias("_w"),
+            F.when(valid, amount).alias("_a"),
+            F.when(valid & (d == "b"), amount).alias("_b"),
+            F.when(valid & (d == "s"), amount).alias("_s"),
+            F.when(valid & (d == "b"), weight).alias("_cb"),
+            F.when(valid & (d == "s"), weight).alias("_cs"),
         )
         .groupBy(*groups, "_acct")
         .agg(
             F.sum("_w").alias("_rows"),
-            F.sum("_amt").alias("_amt"),
-            F.sum("_buy").alias("_buy"),
-            F.sum("_sell").alias("_sell"),
-            F.sum("_nb").alias("_nb"),
-            F.sum("_ns").alias("_ns"),
+            F.sum("_a").alias("_amt"),
+            F.sum("_b").alias("_buy"),
+            F.sum("_s").alias("_sell"),
+            F.sum("_cb").alias("_nb"),
+            F.sum("_cs").alias("_ns"),
         )
     )
+
+
+def merge_partials(partials: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Add up partials sharing a group and account."""
+    return partials.groupBy(*group_cols, "_acct").agg(*[F.sum(c).alias(c) for c in PARTIAL_SUMS])
+
+
+def ratio_from_partials(partials: DataFrame, group_cols: Sequence[str], when_not_positive: str = "drop") -> DataFrame:
+    """Per group: ``n_rows``, ``total``, ``self_amount``,
+    ``two_sided_accounts`` and ``alert_percent`` from per-account partials."""
+    groups = list(group_cols)
     two_sided = F.coalesce(F.col("_nb") > 0, F.lit(False)) & F.coalesce(F.col("_ns") > 0, F.lit(False))
-    per_group = per_account.groupBy(*groups).agg(
+    per_group = partials.groupBy(*groups).agg(
         F.sum("_rows").alias("n_rows"),
         F.sum("_amt").alias("total"),
         F.coalesce(
@@ -108,3 +116,25 @@ def self_trade_ratio(
         return per_group.where(positive).withColumn("alert_percent", ratio)
     fallback = F.lit(0.0) if when_not_positive == "zero" else F.lit(None).cast("double")
     return per_group.withColumn("alert_percent", F.when(positive, ratio).otherwise(fallback))
+
+
+def self_trade_ratio(
+    rows: DataFrame,
+    group_cols: Sequence[str],
+    order_type: str = "order_type",
+    acct: str = "acct_id",
+    direction: str = "trade_dir",
+    price: str = "order_price",
+    volume: str = "order_vol",
+    sign: str | None = None,
+    when_not_positive: str = "drop",
+) -> DataFrame:
+    """Per group: ``n_rows``, ``total``, ``self_amount``, ``two_sided_accounts``
+    and ``alert_percent``.
+
+    ``when_not_positive`` decides the groups whose total is not positive
+    (including groups whose rows were all skipped): ``"drop"`` removes them,
+    ``"zero"`` reports 0.0, ``"null"`` reports null.
+    """
+    partials = self_trade_partials(rows, group_cols, order_type, acct, direction, price, volume, sign)
+    return ratio_from_partials(partials, group_cols, when_not_positive)

@@ -195,13 +195,10 @@ def self_trade_running(spark: SparkSession, data_dir: str, table_path: str | Non
         joined, ["o_sec_code"], order_type="o_order_type", acct="c_acct_id", direction="c_trade_dir",
         price="c_trade_price", volume="c_trade_vol", when_not_positive="zero",
     ).select(F.col("o_sec_code").alias("sec_code"), "alert_percent")
-    table = KeyedTable(spark, table_path or fresh_work_path(spark, "alerts"), ["sec_code"])
-    latest = table.read()
-    version = 0 if latest is None else (table.last_batch() or 0) + 1
-    # Null security codes are a group of their own; the keyed table holds the
-    # non-null keys, the null group is reported alongside.
-    table.upsert(ratio.where(F.col("sec_code").isNotNull()), version)
-    return table.read().unionByName(ratio.where(F.col("sec_code").isNull()))
+    table = KeyedTable(spark, table_path or fresh_work_path(spark, "alerts"), ["sec_code"], null_keys=True)
+    last = table.last_batch()
+    table.upsert(ratio, 0 if last is None else last + 1)
+    return table.read()
 
 
 @job

@@ -41,11 +41,21 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 class KeyedTable:
     """A Parquet-backed keyed table at ``path`` (see module doc)."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        order: str | None = None,
+        null_keys: bool = False,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.order = order
+        # With ``null_keys`` a null key value is a key of its own; otherwise
+        # rows with a null key are not written.
+        self.null_keys = null_keys
 
     @property
     def _commits(self) -> str:
@@ -72,12 +82,14 @@ class KeyedTable:
         last = self.last_batch()
         if last is not None and batch_id <= last:
             return False
-        rows = batch.where(" AND ".join(f"`{k}` IS NOT NULL" for k in self.key))
+        rows = batch if self.null_keys else batch.where(" AND ".join(f"`{k}` IS NOT NULL" for k in self.key))
         if self.order:
             rows = latest_per_key(rows, self.key, self.order)
         current = self.read()
         if current is not None:
-            kept = current.join(rows.select(*self.key), self.key, "left_anti")
+            keys = rows.select(*self.key)
+            cond = [current[k].eqNullSafe(keys[k]) for k in self.key]
+            kept = current.join(keys, cond, "left_anti")
             rows = kept.unionByName(rows.select(*current.columns))
         rows.write.mode("overwrite").parquet(self._version(batch_id))
         self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("append").json(
