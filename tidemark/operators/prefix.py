@@ -81,29 +81,28 @@ def prefix_aggregates(
     if dedup_key and any(a == "sum" for _, _, a in specs):
         raise ValueError("dedup_key applies to max / min prefixes only")
     pcols = list(partition_cols)
+    keys = [*pcols, "_chunk"]
     rows = df.withColumn("_chunk", chunk)
     for i, (_, value, _) in enumerate(specs):
         rows = rows.withColumn(f"_val{i}", value)
+    # The one shuffle of the rows: by chunk. The chunk totals, the copy
+    # removal and the running window below all read this same exchange.
+    rows = rows.repartition(*[F.col(c) for c in keys])
+    if dedup_key:
+        rows = rows.dropDuplicates([*keys, dedup_key])
 
-    totals = rows.groupBy(*pcols, "_chunk").agg(
+    totals = rows.groupBy(*keys).agg(
         *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
     )
     before_chunk = Window.partitionBy(*pcols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
-        *pcols,
-        "_chunk",
+        *keys,
         *[_AGGS[a](f"_ctot{i}").over(before_chunk).alias(f"_cpre{i}") for i, (_, _, a) in enumerate(specs)],
     )
 
     if broadcast_prefix:
-        rows = rows.repartition(*[F.col(c) for c in pcols], F.col("_chunk"))
-        if dedup_key:
-            rows = rows.dropDuplicates([*pcols, "_chunk", dedup_key])
-        joined = rows.join(F.broadcast(prefix), [*pcols, "_chunk"], "left")
+        joined = rows.join(F.broadcast(prefix), keys, "left")
     else:
-        if dedup_key:
-            rows = rows.dropDuplicates([*pcols, "_chunk", dedup_key])
-        keys = [*pcols, "_chunk"]
         cond = [rows[c].eqNullSafe(prefix[c]) for c in keys]
         joined = rows.join(prefix, cond, "left").drop(*[prefix[c] for c in keys])
 

@@ -54,17 +54,18 @@ def alert_ratio_from_messages(
     one row per security and window with a positive total.
     """
     decoded = decode_orders(messages, fields=RATIO_FIELDS, with_raw_ts=True)
-    timed = decoded.withColumn(
-        "event_ts", epoch_text_to_timestamp(F.col("ts_raw"), digits_only=True)
-    ).where(F.col("event_ts").isNotNull())
+    timed = (
+        decoded.withColumn("event_ts", epoch_text_to_timestamp(F.col("ts_raw"), digits_only=True))
+        .where(F.col("event_ts").isNotNull())
+        .drop("ts_raw")
+    )
+    # The watermark replay reads the decoded rows twice (chunk maxima, then
+    # the rows): checkpoint them once into the shared checkpoint folder so the
+    # JSON is parsed once, and recovery restarts from the decoded rows.
+    timed = timed.checkpoint()
     kept = drop_late(
-        timed,
-        "msg_offset",
-        F.unix_micros("event_ts"),
-        window_seconds,
-        delay_seconds * 1_000_000,
+        timed, "msg_offset", F.unix_micros("event_ts"), window_seconds, delay_seconds * 1_000_000,
         dedup_key="msg_offset",
-        sizing=messages.select("msg_offset"),
     )
     windowed = tumble(kept, "event_ts", window_seconds)
     ratio = self_trade_ratio(windowed, ["sec_code", "window_start", "window_end"])

@@ -176,9 +176,10 @@ def window_price_sums_from_messages(
     decoded = decode_orders(
         messages, fields=[("sec_code", "string"), ("order_price", "bigint"), ("ts_iso", "timestamp")]
     ).where(F.col("ts_iso").isNotNull())
+    # Decoded once, read twice by the watermark replay (see self_trade_alert).
+    decoded = decoded.checkpoint()
     kept = drop_late(
-        decoded, "msg_offset", F.unix_micros("ts_iso"), seconds, delay_seconds * 1_000_000,
-        dedup_key="msg_offset", sizing=messages.select("msg_offset"),
+        decoded, "msg_offset", F.unix_micros("ts_iso"), seconds, delay_seconds * 1_000_000, dedup_key="msg_offset"
     )
     w = tumble(kept, "ts_iso", seconds)
     return w.groupBy("sec_code", "window_start", "window_end").agg(
