@@ -75,8 +75,9 @@ def prefix_aggregates(
     or a time bucket). ``broadcast_prefix`` broadcasts the table of chunk
     prefixes; set it only when that table is bounded by construction (a global
     order cut by ``global_chunks`` has at most ``MAX_CHUNKS`` rows).
-    ``dedup_key`` drops copies sharing that key inside the same shuffle
-    (max / min only: copies do not change them).
+    ``dedup_key`` names a key whose rows are identical copies; they are
+    dropped inside the same shuffle (max / min only: copies do not change
+    the chunk maxima computed alongside).
     """
     if dedup_key and any(a == "sum" for _, _, a in specs):
         raise ValueError("dedup_key applies to max / min prefixes only")
@@ -89,7 +90,9 @@ def prefix_aggregates(
     # removal and the running window below all read this same exchange.
     rows = rows.repartition(*[F.col(c) for c in keys])
     if dedup_key:
-        rows = rows.dropDuplicates([*keys, dedup_key])
+        # Rows sharing ``dedup_key`` are copies: removing duplicate rows is
+        # exact, and the chunk partitioning already clusters them.
+        rows = rows.distinct()
 
     totals = rows.groupBy(*keys).agg(
         *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]

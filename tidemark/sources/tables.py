@@ -20,11 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
-def once_per(df: DataFrame, *keys: str) -> DataFrame:
+def once_per(df: DataFrame, *keys: str, copies: bool = True) -> DataFrame:
     """One row per value of ``keys``.
 
-    Used for redelivered records, which share their key and are copies of each
-    other, so which copy survives does not matter. Spark plans this as a
-    partial (map-side) aggregate, then a shuffle on the keys.
+    Used for redelivered records. With ``copies`` (the default) rows sharing
+    the key are promised to be identical copies, so removing duplicate rows
+    is exact: Spark plans it as a hash aggregate on the projected columns,
+    partial map-side, then one shuffle. Without the promise, one arbitrary
+    row per key is kept (a sort-based aggregate when strings are carried).
     """
+    has_map = any("map<" in f.dataType.simpleString() for f in df.schema.fields)
+    if copies and not has_map:
+        return df.distinct()
+    # Map columns cannot be compared for equality: keep one row per key.
     return df.dropDuplicates(list(keys))
