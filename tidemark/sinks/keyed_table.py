@@ -48,6 +48,7 @@ class KeyedTable:
         key: Sequence[str],
         order: str | None = None,
         null_keys: bool = False,
+        merge: str = "replace",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -56,6 +57,12 @@ class KeyedTable:
         # With ``null_keys`` a null key value is a key of its own; otherwise
         # rows with a null key are not written.
         self.null_keys = null_keys
+        # How a batch row meets the stored row of its key: "replace" (the
+        # batch wins), "max" (the greater ``order`` wins, stored or new), or
+        # "sum" (numeric columns add up, e.g. running partial sums).
+        if merge not in ("replace", "max", "sum"):
+            raise ValueError(f"unknown merge mode {merge!r}")
+        self.merge = merge
 
     @property
     def _commits(self) -> str:
@@ -83,14 +90,23 @@ class KeyedTable:
         if last is not None and batch_id <= last:
             return False
         rows = batch if self.null_keys else batch.where(" AND ".join(f"`{k}` IS NOT NULL" for k in self.key))
-        if self.order:
+        if self.order and self.merge != "sum":
             rows = latest_per_key(rows, self.key, self.order)
         current = self.read()
         if current is not None:
-            keys = rows.select(*self.key)
-            cond = [current[k].eqNullSafe(keys[k]) for k in self.key]
-            kept = current.join(keys, cond, "left_anti")
-            rows = kept.unionByName(rows.select(*current.columns))
+            rows = rows.select(*current.columns)
+            if self.merge == "replace":
+                keys = rows.select(*self.key)
+                cond = [current[k].eqNullSafe(keys[k]) for k in self.key]
+                rows = current.join(keys, cond, "left_anti").unionByName(rows)
+            elif self.merge == "max":
+                rows = latest_per_key(current.unionByName(rows), self.key, self.order)
+            else:
+                values = [c for c in current.columns if c not in self.key]
+                rows = current.unionByName(rows).groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])
+        elif self.merge == "sum":
+            values = [c for c in rows.columns if c not in self.key]
+            rows = rows.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])
         rows.write.mode("overwrite").parquet(self._version(batch_id))
         self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("append").json(
             self._commits
