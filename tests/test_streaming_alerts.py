@@ -61,3 +61,25 @@ def test_redelivered_copy_in_later_batch_counts_once(spark, tmp_path):
     state.flush()
     got = state.alerts().collect()
     assert len(got) == 1 and got[0].alert_percent == 1.0
+
+
+def test_crash_after_writes_restarts_cleanly(spark, data_dir, tmp_path):
+    msgs = spark.read.parquet(f"{data_dir}/order_messages.parquet")
+    folder = str(tmp_path / "topic")
+    _write_ranges(spark, msgs, folder, "order_messages", _bounds(msgs, 3))
+    state = st.ResumableAlerts(spark, str(tmp_path / "state"))
+    crashed = []
+
+    def flaky(batch, batch_id):
+        state.process(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            # Simulated executor loss after the batch's writes, before Spark
+            # records the batch as done: Spark re-runs the batch on restart.
+            raise RuntimeError("simulated failure")
+
+    job = st.run_resumable_alerts(
+        spark, folder, str(tmp_path / "state"), str(tmp_path / "ck"), restart_delay_seconds=0.1, process=flaky
+    )
+    assert crashed == [1]
+    assert rows_of(job.alerts()) == rows_of(sv.self_trade_alert(spark, data_dir))

@@ -59,3 +59,9 @@ def test_running_ratio_over_changelog_batches(spark, data_dir, tmp_path):
     ratio.process(b, 1)
     assert rows_of(ratio.result()) == rows_of(pj.self_trade_running(spark, data_dir))
     assert os.path.exists(str(tmp_path / "state"))
+
+
+def test_growing_enrich_job_from_data_folder(spark, data_dir):
+    from tidemark.streaming.enrich import channel_growing_enrich_stream
+
+    assert rows_of(channel_growing_enrich_stream(spark, data_dir)) == rows_of(en.channel_growing_enrich(spark, data_dir))

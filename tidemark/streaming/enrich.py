@@ -24,8 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.enrich import as_of_lookup
+from tidemark.plans.job import job
+from tidemark.session import fresh_work_path
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.files import CHANNEL_DIM_SCHEMA
+from tidemark.streaming.ingest import folder_stream
+from tidemark.streaming.runner import run_with_restarts, start_foreach_batch
 
 FACT_SCHEMA = "msg_offset BIGINT, channel STRING, goods_id BIGINT, dt STRING, proc_ts TIMESTAMP"
 DIM_KEYS = ["channel", "dt"]
@@ -99,3 +103,17 @@ class RefreshingLookup:
         looked = as_of_lookup(batch, "proc_ts", self.dimension(), "landed_at", DIM_KEYS, "name", "name")
         rows = looked.select("msg_offset", F.col("goods_id").alias("id"), "channel", F.col("dt").alias("pv"), "name")
         self.output.upsert(rows.where(F.col("id").isNotNull()), batch_id)
+
+
+@job
+def channel_growing_enrich_stream(spark: SparkSession, data_dir: str, poll: str | None = None) -> DataFrame:
+    """Page-view messages named from the growing channel dimension, read as
+    streams: dimension files are taken oldest first (partition-time order),
+    late partitions re-publish the keys they touch, and every batch upserts
+    into the keyed table by goods id. The result is the table's content."""
+    facts = folder_stream(spark, data_dir, FACT_SCHEMA, "channel_hits*.parquet")
+    dims = folder_stream(spark, data_dir, CHANNEL_DIM_SCHEMA, "channel_dim*.parquet")
+    enricher = GrowingEnricher(spark, fresh_work_path(spark, "growing_enrich", "state"))
+    checkpoint = fresh_work_path(spark, "growing_enrich", "checkpoint")
+    run_with_restarts(lambda: start_foreach_batch(tag_streams(facts, dims), enricher.process, checkpoint, poll))
+    return enricher.result()

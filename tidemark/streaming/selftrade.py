@@ -44,7 +44,7 @@ from tidemark.session import fresh_work_path
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.json_orders import decode_orders
 from tidemark.streaming.ingest import TOPIC_SCHEMA, folder_stream
-from tidemark.streaming.runner import drain, start_foreach_batch
+from tidemark.streaming.runner import run_with_restarts, start_foreach_batch
 
 GROUPS = ["sec_code", "window_start"]
 ALERT_COLUMNS = ["sec_code", "alert_percent", "window_start", "window_end"]
@@ -156,13 +156,25 @@ def run_resumable_alerts(
     file_glob: str = "order_messages*.parquet",
     trigger_every: str | None = None,
     flush: bool = True,
+    restarts: int = 3,
+    restart_delay_seconds: float = 10.0,
+    process=None,
 ) -> ResumableAlerts:
-    """Run (or resume) the job over a folder of topic records; with the
-    default ``availableNow`` trigger it stops once the folder is drained and,
-    with ``flush``, emits the windows still open."""
+    """Run (or resume) the job over a folder of topic records.
+
+    Checkpoints source offsets and state every ``trigger_every`` (e.g.
+    "30 seconds"); with the default ``availableNow`` trigger it stops once
+    the folder is drained and, with ``flush``, emits the windows still open.
+    A failed run restarts from the checkpoint up to ``restarts`` times,
+    ``restart_delay_seconds`` apart."""
     job_state = ResumableAlerts(spark, state_root)
-    stream = folder_stream(spark, topic_folder, TOPIC_SCHEMA, file_glob).select("msg_offset", "value")
-    drain(start_foreach_batch(stream, job_state.process, checkpoint, trigger_every))
+    step = process or job_state.process
+
+    def start():
+        stream = folder_stream(spark, topic_folder, TOPIC_SCHEMA, file_glob).select("msg_offset", "value")
+        return start_foreach_batch(stream, step, checkpoint, trigger_every)
+
+    run_with_restarts(start, restarts, restart_delay_seconds)
     if flush and trigger_every is None:
         job_state.flush()
     return job_state
