@@ -202,3 +202,5 @@ SELECT goods_id, msg_offset, channel, dt, proc_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY goods_id ORDER BY msg_offset DESC) AS _k FROM channel_hits WHERE goods_id IS NOT NULL
 ) WHERE _k = 1
 """
+
+JDBC_SCAN_SQL = "SELECT id, name, user_id, score FROM user_scores"

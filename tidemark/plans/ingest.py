@@ -245,3 +245,94 @@ SELECT report_id,
   CASE WHEN regexp_full_match(sell['ts_long'], '-?[0-9]+') THEN TRY_CAST(sell['ts_long'] AS BIGINT) END AS sell_ts_long
 FROM r
 """
+
+# Records once per offset, with the text of values that are not valid JSON
+# replaced by NULL (DuckDB evaluates JSON functions before filters apply).
+_M = (
+    "(SELECT msg_offset, kafka_ts, CASE WHEN json_valid(value) THEN value END AS value FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY msg_offset) AS _k FROM order_messages) WHERE _k = 1)"
+)
+
+
+def _jbig(f: str) -> str:
+    return (
+        f"CASE WHEN json_type(value, '$.{f}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(value->>'$.{f}' AS BIGINT) "
+        f"WHEN json_type(value, '$.{f}') = 'VARCHAR' AND regexp_full_match(value->>'$.{f}', '[+-]?[0-9]+') "
+        f"THEN TRY_CAST(value->>'$.{f}' AS BIGINT) END"
+    )
+
+
+def _jstr(f: str) -> str:
+    return f"CASE WHEN json_type(value, '$.{f}') = 'VARCHAR' THEN value->>'$.{f}' END"
+
+
+def _jts(f: str) -> str:
+    return (
+        f"CAST(coalesce(TRY_STRPTIME({_jstr(f)}, '%Y-%m-%d %H:%M:%S.%g'), "
+        f"TRY_STRPTIME({_jstr(f)}, '%Y-%m-%dT%H:%M:%S.%gZ')) AS TIMESTAMP)"
+    )
+
+
+JSON_INGEST_SQL = f"""
+SELECT msg_offset, {_jbig('order_type')} AS order_type, {_jstr('acct_id')} AS acct_id, {_jbig('order_no')} AS order_no,
+       {_jstr('sec_code')} AS sec_code, {_jstr('trade_dir')} AS trade_dir, {_jbig('order_price')} AS order_price,
+       {_jbig('order_vol')} AS order_vol,
+       CASE WHEN json_type(value, '$.pbu') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(value->>'$.pbu' AS DOUBLE) END AS pbu,
+       {_jstr('order_status')} AS order_status, {_jbig('ts_long')} AS ts_long, {_jts('ts_sql')} AS ts_sql, {_jts('ts_iso')} AS ts_iso
+FROM {_M} WHERE {_OBJ}
+"""
+
+JSON_TIMESTAMPS_SQL = f"""
+SELECT msg_offset, {_jts('ts_sql')} AS ts_sql, {_jts('ts_iso')} AS ts_iso,
+       strftime({_jts('ts_iso')}, '%Y-%m-%dT%H:%M:%S.%gZ') AS ts_iso_text
+FROM {_M} WHERE {_OBJ} AND (json_type(value, '$.ts_sql') IS NOT NULL OR json_type(value, '$.ts_iso') IS NOT NULL)
+"""
+
+_CSV_FIELDS = r"""list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+       lambda x: CASE WHEN x LIKE '"%"' AND length(x) >= 2 THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END)"""
+
+CSV_INGEST_SQL = f"""
+WITH v AS (SELECT msg_offset, {_CSV_FIELDS} AS p FROM user_lines)
+SELECT msg_offset,
+       CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS id, p[2] AS first, p[3] AS last,
+       CASE WHEN regexp_full_match(p[4], '[+-]?[0-9]+') THEN TRY_CAST(p[4] AS BIGINT) END AS user_id
+FROM v WHERE len(p) = 4
+"""
+
+_DEC = "'\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'"
+
+RATING_BRIEF_INGEST_SQL = f"""
+WITH l AS (SELECT line_no, string_split(regexp_replace(line, ':+$', ''), ':') AS f FROM rating_lines),
+v AS (SELECT *, len(f) = 8 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+                AND regexp_full_match(f[3], {_DEC}) AS ok FROM l)
+SELECT line_no, CASE WHEN ok THEN CAST(f[1] AS BIGINT) END AS goods_id, CASE WHEN ok THEN f[2] END AS mid,
+       CASE WHEN ok THEN CAST(trim(f[3]) AS DOUBLE) END AS raiting
+FROM v
+"""
+
+GOODS_RATING_SUMMARY_SQL = f"""
+WITH r AS ({RATING_INGEST_SQL}), g AS ({GOODS_INGEST_SQL}),
+a AS (SELECT goodsId AS goods_id, count(*) AS ratings, avg(raiting) AS avg_raiting, sum(buyCounts) AS buys
+      FROM r WHERE goodsId IS NOT NULL GROUP BY goodsId),
+b AS (SELECT goodsId AS goods_id, arg_max_null(description, line_no) AS description, arg_max_null(price, line_no) AS price
+      FROM g WHERE goodsId IS NOT NULL GROUP BY goodsId)
+SELECT a.goods_id, a.ratings, a.avg_raiting, a.buys, b.description, b.price FROM a LEFT JOIN b ON a.goods_id = b.goods_id
+"""
+
+INGEST_QUARANTINE_REPORT_SQL = f"""
+WITH u AS (SELECT {_CSV_FIELDS} AS p FROM user_lines),
+rl AS (SELECT string_split(regexp_replace(line, ':+$', ''), ':') AS f FROM rating_lines),
+gl AS (SELECT string_split(regexp_replace(line, ':+$', ''), ':') AS f FROM goods_lines),
+c AS (
+  SELECT 'order_messages' AS source, coalesce(json_type(value) = 'OBJECT', false) AS ok FROM {_M}
+  UNION ALL
+  SELECT 'user_lines', coalesce(len(p) = 4 AND regexp_full_match(p[1], '[+-]?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL
+         AND (p[4] = '' OR (regexp_full_match(p[4], '[+-]?[0-9]+') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL)), false) FROM u
+  UNION ALL
+  SELECT 'rating_lines', coalesce({_RATING_OK}, false) FROM rl
+  UNION ALL
+  SELECT 'goods_lines', coalesce({_GOODS_OK}, false) FROM gl
+)
+SELECT source, count(*) AS records, count(CASE WHEN ok THEN 1 END) AS accepted, count(CASE WHEN NOT ok THEN 1 END) AS rejected
+FROM c GROUP BY source
+"""

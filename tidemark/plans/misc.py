@@ -62,3 +62,19 @@ SELECT p_partkey, CASE WHEN p_size >= 1 THEN unnest(range(p_size, 0, -1)) END AS
 UNION ALL
 SELECT p_partkey, p_size FROM part WHERE p_size <= 0
 """
+
+NESTED_OUTER_JOINS_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_offset) AS _k FROM trade_confirms) WHERE _k = 1),
+r AS (SELECT DISTINCT ON (report_id) buy['acct_id'] AS acct_id FROM match_reports),
+bought AS (SELECT c.acct_id, 'confirmed_buy' AS feed FROM c LEFT JOIN r ON c.acct_id = r.acct_id WHERE lower(c.trade_dir) = 'b'),
+oa AS (SELECT acct_id, count(*) AS n_orders FROM stock_orders GROUP BY acct_id),
+ca AS (SELECT acct_id, count(*) AS n_confirms FROM c GROUP BY acct_id),
+either AS (
+  SELECT coalesce(oa.acct_id, ca.acct_id) AS acct_id,
+         CASE WHEN oa.n_orders IS NULL THEN 'confirms_only' WHEN ca.n_confirms IS NULL THEN 'orders_only' ELSE 'both' END AS feed
+  FROM oa FULL JOIN ca ON oa.acct_id = ca.acct_id
+),
+derived AS (SELECT * FROM bought UNION SELECT * FROM either),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_offset) AS _k FROM stock_orders) WHERE _k = 1)
+SELECT s.msg_offset, s.order_no, s.acct_id, s.sec_code, d.feed FROM s JOIN derived d ON s.acct_id = d.acct_id
+"""

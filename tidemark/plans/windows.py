@@ -391,3 +391,60 @@ SELECT sec_code, make_timestamp((et - et % 20000) * 1000) AS window_start, count
        max(CASE WHEN regexp_full_match(p, '[0-9]+') THEN TRY_CAST(p AS BIGINT) END) AS max_price
 FROM t WHERE sec_code IS NOT NULL AND et IS NOT NULL GROUP BY ALL
 """
+
+_MATCH_TIME = """CASE WHEN NOT regexp_full_match(t, '[0-9]+') THEN NULL
+                 WHEN length(t) = 10 THEN CAST(t AS BIGINT) * 1000
+                 WHEN length(t) = 13 THEN CAST(t AS BIGINT)
+                 WHEN length(t) > 13 THEN CAST(substr(t, 1, 13) AS BIGINT) END"""
+
+MATCH_REPORT_ACTIVE_KEYS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM match_reports),
+b AS (SELECT buy['sec_code'] AS sec_code, buy['ts_long'] AS t FROM r),
+k AS (SELECT sec_code, {_MATCH_TIME} AS et FROM b)
+SELECT DISTINCT sec_code, make_timestamp((et - et % 20000) * 1000) AS window_start,
+       make_timestamp((et - et % 20000 + 20000) * 1000) AS window_end
+FROM k WHERE sec_code IS NOT NULL AND et IS NOT NULL
+"""
+
+MATCH_REPORT_SELF_TRADES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM match_reports),
+b AS (SELECT buy['sec_code'] AS sec_code, buy['acct_id'] AS a, buy['trade_vol'] AS v, buy['ts_long'] AS t, sell['acct_id'] AS sa FROM r),
+k AS (SELECT sec_code, CAST(make_timestamp(({_MATCH_TIME}) * 1000) AS DATE) AS day, CAST(v AS BIGINT) AS v,
+             coalesce(a = sa, false) AS same
+      FROM b WHERE sec_code IS NOT NULL AND a IS NOT NULL AND regexp_full_match(v, '[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL
+        AND ({_MATCH_TIME}) IS NOT NULL)
+SELECT sec_code, day, count(*) AS reports, sum(v) AS volume, CAST(coalesce(sum(CASE WHEN same THEN v END), 0) AS BIGINT) AS self_volume,
+       CASE WHEN sum(v) <> 0 THEN coalesce(sum(CASE WHEN same THEN v END), 0) / sum(v) END AS self_share
+FROM k GROUP BY sec_code, day
+"""
+
+_MSG = (
+    "(SELECT msg_offset, kafka_ts, CASE WHEN json_valid(value) THEN value END AS value FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY msg_offset) AS _k FROM order_messages) WHERE _k = 1)"
+)
+_OBJ_SQL = "json_valid(value) AND json_type(value) = 'OBJECT'"
+_SEC = "CASE WHEN json_type(value, '$.sec_code') = 'VARCHAR' THEN value->>'$.sec_code' END"
+_PRICE = (
+    "CASE WHEN json_type(value, '$.order_price') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(value->>'$.order_price' AS BIGINT) "
+    "WHEN json_type(value, '$.order_price') = 'VARCHAR' AND regexp_full_match(value->>'$.order_price', '[+-]?[0-9]+') "
+    "THEN TRY_CAST(value->>'$.order_price' AS BIGINT) END"
+)
+
+PROC_WINDOW_MIN_MAX_SQL = f"""
+WITH d AS (SELECT {_SEC} AS sec_code, {_PRICE} AS p, epoch_us(kafka_ts) AS t FROM {_MSG} WHERE {_OBJ_SQL})
+SELECT sec_code, make_timestamp(t - t % 10000000) AS window_start, min(p) AS min_order_price, max(p) AS max_order_price
+FROM d GROUP BY sec_code, t - t % 10000000
+"""
+
+_ISO = (
+    "CAST(coalesce(TRY_STRPTIME(CASE WHEN json_type(value, '$.ts_iso') = 'VARCHAR' THEN value->>'$.ts_iso' END, '%Y-%m-%d %H:%M:%S.%g'), "
+    "TRY_STRPTIME(CASE WHEN json_type(value, '$.ts_iso') = 'VARCHAR' THEN value->>'$.ts_iso' END, '%Y-%m-%dT%H:%M:%S.%gZ')) AS TIMESTAMP)"
+)
+
+WINDOW_PRICE_SUM_SQL = f"""
+WITH d AS (SELECT msg_offset, {_SEC} AS sec_code, {_PRICE} AS p, epoch_us({_ISO}) AS t FROM {_MSG} WHERE {_OBJ_SQL}),
+h AS (SELECT *, max(t) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi FROM d WHERE t IS NOT NULL),
+k AS (SELECT *, t - t % 10000000 AS ws FROM h WHERE hi IS NULL OR t - t % 10000000 + 10000000 > hi - 5000000)
+SELECT sec_code, sum(p) AS sum_order_price, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end
+FROM k GROUP BY sec_code, ws
+"""

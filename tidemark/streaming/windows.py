@@ -20,10 +20,12 @@ EARLY_SCHEMA = "sec_code STRING, window_start TIMESTAMP, window_end TIMESTAMP, o
 
 def windowed_order_sums(orders: DataFrame, seconds: int = 10, delay: str = "5 seconds") -> DataFrame:
     """Order count and price sum per security and event-time window, under a
-    watermark (state for closed windows is dropped)."""
+    watermark (state for closed windows is dropped); redelivered copies of a
+    record are counted once."""
     timed = orders.where(F.col("ts_long").isNotNull()).withColumn("event_ts", F.timestamp_micros("ts_long"))
     return (
         timed.withWatermark("event_ts", delay)
+        .dropDuplicatesWithinWatermark(["msg_offset"])
         .groupBy(F.window("event_ts", f"{seconds} seconds").alias("w"), "sec_code")
         .agg(F.count("*").alias("orders"), F.sum("order_price").alias("sum_order_price"))
         .select("sec_code", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -126,3 +128,15 @@ def print_proc_window_min_max(spark: SparkSession, data_dir: str, every: str | N
     """Print each processing-time window's lowest and highest price."""
     msgs = folder_stream(spark, data_dir, TOPIC_SCHEMA, "order_messages*.parquet")
     drain(start_console(proc_window_min_max_stream(msgs), fresh_work_path(spark, "console_min_max"), "update", every))
+
+
+# --- Reference SQL (DuckDB): one micro-batch, so each window's single update
+# is its final value.
+
+EARLY_WINDOW_RESULTS_SQL = """
+SELECT sec_code, make_timestamp(ts_long - ts_long % 10000000) AS window_start,
+       make_timestamp(ts_long - ts_long % 10000000 + 10000000) AS window_end,
+       count(*) AS orders, sum(order_price) AS sum_order_price, CAST(0 AS BIGINT) AS batch_id
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_offset) AS _k FROM stock_orders) WHERE _k = 1)
+WHERE ts_long IS NOT NULL GROUP BY sec_code, ts_long - ts_long % 10000000
+"""
