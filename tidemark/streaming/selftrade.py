@@ -107,6 +107,9 @@ class ResumableAlerts:
         seen = self._read("seen", prev_id)
         if seen is not None:
             timed = timed.join(seen.select("msg_offset"), "msg_offset", "left_anti")
+        # A micro-batch is bounded by the trigger's limits; keep its decoded
+        # rows for the several passes below instead of decoding them again.
+        timed = timed.persist()
         batch_max = timed.agg(F.max("_et")).first()[0]
         marked = arrival_prior_max(timed, "msg_offset", F.col("_et"), "_hi")
         high = F.greatest(F.col("_hi"), F.lit(prior_hi).cast("bigint"))
@@ -128,6 +131,7 @@ class ResumableAlerts:
         still_open = F.col("window_start") + self.size > F.lit(new_hi).cast("bigint") - self.delay
         open_seen.where(still_open).write.mode("overwrite").parquet(self._snapshot("seen", batch_id))
         self._commit(batch_id, new_hi)
+        timed.unpersist()
 
     def flush(self) -> None:
         """Emit every window still open (end of a bounded input)."""
