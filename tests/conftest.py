@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folder, and a
-comparison of a Spark result with a DuckDB reference query."""
+comparison of a Spark result with the rows a DuckDB statement returns."""
 
 from __future__ import annotations
 

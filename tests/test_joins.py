@@ -9,7 +9,7 @@ def test_order_confirm_join(spark, data_dir):
     assert_matches_sql(pj.order_confirm_join(spark, data_dir), data_dir, pj.ORDER_CONFIRM_JOIN_SQL)
 
 
-def test_changelog_matches_reference_and_nets_to_left_join(spark, data_dir):
+def test_changelog_matches_sql_and_nets_to_left_join(spark, data_dir):
     log = pj.order_confirm_changelog(spark, data_dir)
     assert_matches_sql(log, data_dir, pj.ORDER_CONFIRM_CHANGELOG_SQL)
     cols = ["sec_code", "order_type", "acct_id", "trade_dir", "trade_price", "trade_vol", "ts_long"]

@@ -56,19 +56,19 @@ def test_retraction_undoes_its_insert(spark):
     assert out[0]["alert_percent"] == 1.0
 
 
-def test_self_trade_alert_matches_reference(spark, data_dir):
+def test_self_trade_alert_matches_sql(spark, data_dir):
     assert_matches_sql(sv.self_trade_alert(spark, data_dir), data_dir, sv.SELF_TRADE_ALERTS_SQL)
 
 
-def test_self_trade_windowed_matches_reference(spark, data_dir):
+def test_self_trade_windowed_matches_sql(spark, data_dir):
     assert_matches_sql(sv.self_trade_windowed(spark, data_dir), data_dir, sv.SELF_TRADE_WINDOWED_SQL)
 
 
-def test_daily_report_matches_reference(spark, data_dir):
+def test_daily_report_matches_sql(spark, data_dir):
     assert_matches_sql(sv.daily_self_trade_report(spark, data_dir), data_dir, sv.DAILY_SELF_TRADE_REPORT_SQL)
 
 
-def test_account_ranking_matches_reference(spark, data_dir):
+def test_account_ranking_matches_sql(spark, data_dir):
     assert_matches_sql(
         sv.self_trade_account_ranking(spark, data_dir), data_dir, sv.SELF_TRADE_ACCOUNT_RANKING_SQL
     )

@@ -148,7 +148,7 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_scores", "id", "name", "user_id", "score")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------
 
 _BEST_DIM = """(SELECT channel, dt, arg_max_null(name, (landed_at, name)) AS name FROM channel_dim GROUP BY channel, dt)"""
 

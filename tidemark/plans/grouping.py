@@ -58,7 +58,7 @@ def merge_count_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_maps(entries, ["sec_code"], "entry", "volumes")
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------
 
 GROUP_COLLECT_SQL = """
 SELECT sec_code, CAST(make_timestamp(ts_long) AS DATE) AS day,

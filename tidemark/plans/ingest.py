@@ -180,7 +180,7 @@ def ingest_quarantine_report(spark: SparkSession, data_dir: str, quarantine_path
     )
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------
 
 _OBJ = "json_valid(value) AND json_type(value) = 'OBJECT'"
 

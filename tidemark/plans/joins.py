@@ -264,7 +264,7 @@ def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.union(b).distinct()
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------
 
 _O = once_per_offset_sql("stock_orders")
 _C = once_per_offset_sql("trade_confirms")

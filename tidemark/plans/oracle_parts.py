@@ -1,6 +1,6 @@
 """Shared fragments of the DuckDB SQL that states, independently of Spark,
 what several jobs return. The fragments are plain SQL text; the job modules
-compose them into their reference queries, and the tests run those queries
+compose them into SQL that states each result, and the tests run it
 with DuckDB over the same Parquet tables and compare."""
 
 from __future__ import annotations

@@ -43,7 +43,7 @@ RATIO_COLUMNS = ["order_type", "acct_id", "sec_code", "trade_dir", "order_price"
 
 
 def alert_ratio_from_messages(
-    messages: DataFrame, window_seconds: int = 10, delay_seconds: int = 5
+    messages: DataFrame, window_seconds: int = 10, delay_seconds: int = 5, materialize: bool = False
 ) -> DataFrame:
     """Windowed self-trade alerts from raw JSON order messages.
 
@@ -60,9 +60,12 @@ def alert_ratio_from_messages(
         .drop("ts_raw")
     )
     # The watermark replay reads the decoded rows twice (chunk maxima, then
-    # the rows): checkpoint them once into the shared checkpoint folder so the
-    # JSON is parsed once, and recovery restarts from the decoded rows.
-    timed = timed.checkpoint()
+    # the rows). By default the second read decodes again; ``materialize``
+    # checkpoints the decoded rows once into the shared checkpoint folder
+    # instead, trading a write for the second parse (worth it when decoding
+    # dominates, and recovery then restarts from the decoded rows).
+    if materialize:
+        timed = timed.checkpoint()
     kept = drop_late(
         timed, "msg_offset", F.unix_micros("event_ts"), window_seconds, delay_seconds * 1_000_000,
         dedup_key="msg_offset",
@@ -173,7 +176,7 @@ def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) stating what the jobs above return -------------
+# --- The same results stated in SQL (DuckDB) --------------------------------
 
 
 def _json_bigint(field: str) -> str:

@@ -170,14 +170,15 @@ SUM_MESSAGE_SCHEMA = (
 
 
 def window_price_sums_from_messages(
-    messages: DataFrame, seconds: int = 10, delay_seconds: int = 5
+    messages: DataFrame, seconds: int = 10, delay_seconds: int = 5, materialize: bool = False
 ) -> DataFrame:
     """Price sums per security and window keyed on the ISO text time ``ts_iso``."""
     decoded = decode_orders(
         messages, fields=[("sec_code", "string"), ("order_price", "bigint"), ("ts_iso", "timestamp")]
     ).where(F.col("ts_iso").isNotNull())
-    # Decoded once, read twice by the watermark replay (see self_trade_alert).
-    decoded = decoded.checkpoint()
+    # Read twice by the watermark replay; see alert_ratio_from_messages.
+    if materialize:
+        decoded = decoded.checkpoint()
     kept = drop_late(
         decoded, "msg_offset", F.unix_micros("ts_iso"), seconds, delay_seconds * 1_000_000, dedup_key="msg_offset"
     )
@@ -312,7 +313,7 @@ def match_report_self_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results stated in SQL (DuckDB) --------------------------------
 
 TUMBLE_SUM_SQL = f"""
 SELECT sec_code, {window_start_sql('ts_long', 10)} AS window_start,

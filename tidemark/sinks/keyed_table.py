@@ -13,7 +13,7 @@ and writes the next snapshot; only then is the batch id committed. A batch id
 already committed is skipped, which makes ``foreachBatch`` replays after a
 failure idempotent. Readers always see the last committed snapshot.
 
-The same contract holds for a database table through ``jdbc_upsert`` (stage,
+The same behaviour holds for a database table through ``jdbc_upsert`` (stage,
 then one ``MERGE``), for deployments that keep the keyed table in a database.
 """
 

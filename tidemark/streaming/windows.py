@@ -130,7 +130,7 @@ def print_proc_window_min_max(spark: SparkSession, data_dir: str, every: str | N
     drain(start_console(proc_window_min_max_stream(msgs), fresh_work_path(spark, "console_min_max"), "update", every))
 
 
-# --- Reference SQL (DuckDB): one micro-batch, so each window's single update
+# --- The same results stated in SQL (DuckDB): one micro-batch, so each window's single update
 # is its final value.
 
 EARLY_WINDOW_RESULTS_SQL = """
