@@ -65,3 +65,9 @@ def test_growing_enrich_job_from_data_folder(spark, data_dir):
     from tidemark.streaming.enrich import channel_growing_enrich_stream
 
     assert rows_of(channel_growing_enrich_stream(spark, data_dir)) == rows_of(en.channel_growing_enrich(spark, data_dir))
+
+
+def test_running_ratio_stream_job(spark, data_dir):
+    from tidemark.streaming.running import self_trade_running_stream
+
+    assert rows_of(self_trade_running_stream(spark, data_dir)) == rows_of(pj.self_trade_running(spark, data_dir))

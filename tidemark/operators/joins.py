@@ -149,3 +149,23 @@ def connect(orders: DataFrame, confirms: DataFrame) -> DataFrame:
     return o.unionByName(c, allowMissingColumns=True).select(
         "side", *shared, "sec_code", "order_type", "order_price", "order_vol", "trade_price", "trade_vol"
     )
+
+
+def strip_flag(changes: DataFrame) -> DataFrame:
+    """The changelog without its flag: retractions then read as inserts.
+
+    Only for consumers that ask for it; net rows (``net_rows``) are the
+    default reading of a changelog.
+    """
+    return changes.drop("is_acc")
+
+
+def inserts_only(changes: DataFrame) -> DataFrame:
+    """The insert rows of a changelog."""
+    return changes.where(F.col("is_acc"))
+
+
+def net_rows(changes: DataFrame) -> DataFrame:
+    """Inserts minus retractions, as a multiset (``exceptAll``)."""
+    cols = [c for c in changes.columns if c != "is_acc"]
+    return inserts_only(changes).select(*cols).exceptAll(changes.where(~F.col("is_acc")).select(*cols))

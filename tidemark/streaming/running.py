@@ -14,8 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import connect
 from tidemark.operators.selftrade import ratio_from_partials, self_trade_partials
+from tidemark.plans.job import job
+from tidemark.session import fresh_work_path
 from tidemark.sinks.keyed_table import KeyedTable
+from tidemark.streaming.changelog import CONFIRM_SCHEMA, ORDER_SCHEMA, ChangelogTables
+from tidemark.streaming.ingest import folder_stream
+from tidemark.streaming.runner import run_with_restarts, start_foreach_batch
 
 
 class RunningRatio:
@@ -43,3 +49,22 @@ class RunningRatio:
         if out is None:
             return self.spark.createDataFrame([], "sec_code STRING, alert_percent DOUBLE")
         return out.select("sec_code", "alert_percent")
+
+
+@job
+def self_trade_running_stream(spark: SparkSession, data_dir: str, poll: str | None = None) -> DataFrame:
+    """The running ratio per security, maintained from streamed orders and
+    confirmations: each micro-batch extends the left-join changelog
+    (``ChangelogTables``) and folds that batch's changes into the ratio."""
+    orders = folder_stream(spark, data_dir, ORDER_SCHEMA, "stock_orders*.parquet")
+    confirms = folder_stream(spark, data_dir, CONFIRM_SCHEMA, "trade_confirms*.parquet")
+    root = fresh_work_path(spark, "running_ratio")
+    tables = ChangelogTables(spark, root + "/changelog", root + "/changes", None)
+    ratio = RunningRatio(spark, root + "/ratio")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        tables.process(batch, batch_id)
+        ratio.process(tables.changes(batch_id), batch_id)
+
+    run_with_restarts(lambda: start_foreach_batch(connect(orders, confirms), step, root + "/checkpoint", poll))
+    return ratio.result()
