@@ -47,3 +47,19 @@ def test_nested_roundtrip_twice(spark, data_dir, tmp_path):
     assert a.where("group1 is null").count() == 0
     b = pb.nested_parquet_roundtrip(spark, data_dir, target=target)
     assert rows_of(b) == first
+
+
+def test_json_sink_round_trip_equals_source(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    src = spark.read.parquet(f"{data_dir}/stock_orders.parquet").distinct()
+    out = pb.json_sink(spark, data_dir, target=str(tmp_path / "topic2"))
+    back = out.select(F.from_json("json", src.schema).alias("r")).select("r.*")
+    assert rows_of(back) == rows_of(src)
+
+
+def test_nested_roundtrip_values_unchanged(spark, data_dir, tmp_path):
+    src = spark.read.parquet(f"{data_dir}/user_scores.parquet").select("id", "name", "user_id", "score")
+    out = pb.nested_parquet_roundtrip(spark, data_dir, target=str(tmp_path / "nested2"))
+    flat = out.select("id", "name", "group1.user_id", "group1.score")
+    assert rows_of(flat) == rows_of(src)

@@ -23,17 +23,36 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster: start with many shuffle partitions and let
+# adaptive execution coalesce them to ~256 MB each, split skewed join and
+# aggregation partitions, read files in 256 MB splits, and keep streaming
+# state in RocksDB (spilled to local disk, checkpointed to the shared folder).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(
     app_name: str = "tidemark",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session with the package defaults applied."""
+    """Create (or reuse) a session with the package defaults applied
+    (``cluster`` adds ``CLUSTER_CONF``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if cluster:
+        settings.update(CLUSTER_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
