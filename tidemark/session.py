@@ -24,11 +24,14 @@ DEFAULT_CONF = {
 
 
 # Settings for a large cluster: start with many shuffle partitions and let
-# adaptive execution coalesce them to ~256 MB each, split skewed join and
-# aggregation partitions, read files in 256 MB splits, and keep streaming
+# adaptive execution coalesce them to ~256 MB each (batch), split skewed join
+# and aggregation partitions, read files in 256 MB splits, and keep streaming
 # state in RocksDB (spilled to local disk, checkpointed to the shared folder).
+# A stream fixes its partition count (one state store each) at its first
+# checkpoint, so the initial count is kept moderate; batch jobs reading
+# ~100 TB raise it per job (e.g. to 20000) and let adaptive execution coalesce.
 CLUSTER_CONF = {
-    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.files.maxPartitionBytes": "256m",
