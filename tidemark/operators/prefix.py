@@ -86,8 +86,9 @@ def prefix_aggregates(
     rows = df.withColumn("_chunk", chunk)
     for i, (_, value, _) in enumerate(specs):
         rows = rows.withColumn(f"_val{i}", value)
-    # The one shuffle of the rows: by chunk. The chunk totals, the copy
-    # removal and the running window below all read this same exchange.
+    # The one shuffle of the rows: by chunk. The copy removal, the join with
+    # the chunk prefixes and the running window below need no other exchange;
+    # the chunk totals are a small partial aggregate of their own.
     rows = rows.repartition(*[F.col(c) for c in keys])
     if dedup_key:
         # Rows sharing ``dedup_key`` are copies: removing duplicate rows is

@@ -68,7 +68,7 @@ def alert_ratio_from_messages(
         timed = timed.checkpoint()
     kept = drop_late(
         timed, "msg_offset", F.unix_micros("event_ts"), window_seconds, delay_seconds * 1_000_000,
-        dedup_key="msg_offset",
+        dedup_key="msg_offset", sizing=None if materialize else messages.select("msg_offset"),
     )
     windowed = tumble(kept, "event_ts", window_seconds)
     ratio = self_trade_ratio(windowed, ["sec_code", "window_start", "window_end"])

@@ -180,7 +180,8 @@ def window_price_sums_from_messages(
     if materialize:
         decoded = decoded.checkpoint()
     kept = drop_late(
-        decoded, "msg_offset", F.unix_micros("ts_iso"), seconds, delay_seconds * 1_000_000, dedup_key="msg_offset"
+        decoded, "msg_offset", F.unix_micros("ts_iso"), seconds, delay_seconds * 1_000_000, dedup_key="msg_offset",
+        sizing=None if materialize else messages.select("msg_offset"),
     )
     w = tumble(kept, "ts_iso", seconds)
     return w.groupBy("sec_code", "window_start", "window_end").agg(

@@ -63,6 +63,9 @@ class KeyedTable:
         if merge not in ("replace", "max", "sum"):
             raise ValueError(f"unknown merge mode {merge!r}")
         self.merge = merge
+        # The last committed batch id, once known; this object is the table's
+        # only writer, so it stays valid until the next commit.
+        self._last: int | None = None
 
     @property
     def _commits(self) -> str:
@@ -72,11 +75,14 @@ class KeyedTable:
         return f"{self.path}/v={batch_id:020d}"
 
     def last_batch(self) -> int | None:
+        if self._last is not None:
+            return self._last
         try:
             row = self.spark.read.schema("batch_id BIGINT").json(self._commits).agg(F.max("batch_id")).first()
         except AnalysisException:
             return None
-        return row[0]
+        self._last = row[0]
+        return self._last
 
     def read(self) -> DataFrame | None:
         last = self.last_batch()
@@ -111,6 +117,7 @@ class KeyedTable:
         self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("append").json(
             self._commits
         )
+        self._last = batch_id
         return True
 
     def foreach_batch(self):

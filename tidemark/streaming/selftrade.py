@@ -32,7 +32,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.epochs import epoch_text_to_timestamp
 from tidemark.operators.prefix import arrival_prior_max
@@ -45,6 +44,7 @@ from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.json_orders import decode_orders
 from tidemark.streaming.ingest import TOPIC_SCHEMA, folder_stream
 from tidemark.streaming.runner import run_with_restarts, start_foreach_batch
+from tidemark.streaming.state import BatchState
 
 GROUPS = ["sec_code", "window_start"]
 ALERT_COLUMNS = ["sec_code", "alert_percent", "window_start", "window_end"]
@@ -59,31 +59,20 @@ class ResumableAlerts:
         self.size = window_seconds * 1_000_000
         self.delay = delay_seconds * 1_000_000
         self.sink = KeyedTable(spark, self.root + "/alerts", GROUPS, null_keys=True)
+        self.state = BatchState(spark, self.root)
 
     # -- state -------------------------------------------------------------
     def last_commit(self) -> tuple[int, int | None] | None:
-        try:
-            meta = self.spark.read.schema("batch_id BIGINT, hi BIGINT").json(self.root + "/meta")
-        except AnalysisException:
-            return None
-        row = meta.orderBy(F.col("batch_id").desc()).first()
-        return None if row is None else (row["batch_id"], row["hi"])
+        return self.state.last()
 
     def _snapshot(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/v={batch_id:020d}"
+        return self.state.path(name, batch_id)
 
     def _read(self, name: str, batch_id: int | None) -> DataFrame | None:
-        if batch_id is None:
-            return None
-        try:
-            return self.spark.read.parquet(self._snapshot(name, batch_id))
-        except AnalysisException:
-            return None
+        return self.state.read(name, batch_id)
 
     def _commit(self, batch_id: int, hi: int | None) -> None:
-        self.spark.createDataFrame([(batch_id, hi)], "batch_id BIGINT, hi BIGINT").coalesce(1).write.mode(
-            "append"
-        ).json(self.root + "/meta")
+        self.state.commit(batch_id, hi)
 
     # -- per batch ---------------------------------------------------------
     def _emit(self, partials: DataFrame, sink_batch: int) -> None:

@@ -18,15 +18,20 @@ class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The last commit, once known (this object is the state's only writer).
+        self._last: tuple[int, int | None] | None = None
 
     def last(self) -> tuple[int, int | None] | None:
         """(batch id, high mark) of the last committed batch, if any."""
+        if self._last is not None:
+            return self._last
         try:
             meta = self.spark.read.schema("batch_id BIGINT, hi BIGINT").json(self.root + "/meta")
         except AnalysisException:
             return None
         row = meta.orderBy(F.col("batch_id").desc()).first()
-        return None if row is None else (row["batch_id"], row["hi"])
+        self._last = None if row is None else (row["batch_id"], row["hi"])
+        return self._last
 
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/v={batch_id:020d}"
@@ -47,3 +52,4 @@ class BatchState:
         self.spark.createDataFrame([(batch_id, hi)], "batch_id BIGINT, hi BIGINT").coalesce(1).write.mode(
             "append"
         ).json(self.root + "/meta")
+        self._last = (batch_id, hi)
