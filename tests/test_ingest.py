@@ -94,3 +94,14 @@ def test_quarantine_counts(spark, data_dir):
     for r in rows.values():
         assert r.records == r.accepted + r.rejected and r.rejected > 0
     assert rows["goods_lines"].accepted == ing.goods_ingest(spark, data_dir).where("goodsId is not null").count()
+
+
+def test_strict_csv_fails_on_a_bad_line(spark):
+    import pytest
+
+    # Lines made up for the test.
+    good = spark.createDataFrame([(1, "5,Ann,Lee,7")], "msg_offset long, line string")
+    assert decode_user_csv(good, strict=True).count() == 1
+    bad = spark.createDataFrame([(1, "5,Ann,Lee,7"), (2, "x,y")], "msg_offset long, line string")
+    with pytest.raises(Exception):
+        decode_user_csv(bad, strict=True).collect()

@@ -41,3 +41,16 @@ def epoch_seconds(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp; sessions run in UTC."""
     return F.to_date(ts)
+
+
+def window_aggregate(
+    df: DataFrame, ts: str | Column, seconds: int, keys: list[str], *aggs: Column, with_end: bool = False
+) -> DataFrame:
+    """Caller-defined aggregates per key and tumbling window.
+
+    Built-in aggregates are combined map-side before the shuffle, so the
+    exchange carries one partial row per key, window and task.
+    """
+    windowed = tumble(df, ts, seconds, end="window_end" if with_end else None)
+    group = [*keys, "window_start"] + (["window_end"] if with_end else [])
+    return windowed.groupBy(*group).agg(*aggs)

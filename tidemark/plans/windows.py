@@ -17,7 +17,7 @@ from tidemark.functions.epochs import epoch_text_to_timestamp, micros_to_timesta
 from tidemark.functions.money import int_div
 from tidemark.functions.text import DIGITS, is_blank, parse_long
 from tidemark.operators.lateness import drop_late, with_arrival_high_mark
-from tidemark.operators.windows import tumble, utc_date
+from tidemark.operators.windows import tumble, utc_date, window_aggregate
 from tidemark.plans.oracle_parts import once_per_offset_sql, window_start_sql
 from tidemark.sinks.json_sink import read_json_lines, write_json_lines
 from tidemark.session import fresh_work_path
@@ -228,13 +228,14 @@ IDNAME_TEMPLATE = "IdNamePo{id='%s', name='%s', ts=%s}__start_%s__end_%s"
 
 @job
 def idname_window_tag(
-    spark: SparkSession, data_dir: str, seconds: int = 10, delay_ms: int = 2000
+    spark: SparkSession, data_dir: str, seconds: int = 10, delay_ms: int = 2000, strict: bool = False
 ) -> DataFrame:
     """Comma-separated ``id,name,ts`` lines tagged with their 10 s window.
 
     Blank lines are dropped; the watermark trails the largest earlier time by
     2 s, and a line is late when its window's last millisecond is at or
-    before the watermark.
+    before the watermark. A line without three fields and an integer time is
+    skipped, or with ``strict`` fails the job.
     """
     lines = read_table(spark, data_dir, "idname_lines", "line_no", "line").where(~is_blank(F.col("line")))
     parts = F.split(F.col("line"), ",", 3)
@@ -243,7 +244,14 @@ def idname_window_tag(
         F.get(parts, 0).alias("id"),
         F.get(parts, 1).alias("name"),
         parse_long(F.get(parts, 2)).alias("ts"),
-    ).where(F.col("ts").isNotNull())
+    )
+    if strict:
+        parsed = parsed.withColumn(
+            "ts",
+            F.when(F.col("ts").isNull(), F.raise_error(F.concat(F.lit("bad line "), F.col("line_no").cast("string"))))
+            .otherwise(F.col("ts")),
+        )
+    parsed = parsed.where(F.col("ts").isNotNull())
     kept = drop_late(
         parsed, "line_no", F.col("ts") * 1000, seconds, delay_ms * 1000, margin_micros=1000
     )
@@ -284,9 +292,10 @@ def match_report_window_volume(spark: SparkSession, data_dir: str, seconds: int
         parse_long(_buy("trade_vol"), DIGITS).alias("vol"),
         parse_long(_buy("trade_price"), DIGITS).alias("price"),
     )
-    w = tumble(rows.where(F.col("sec_code").isNotNull() & F.col("ts").isNotNull()), "ts", seconds, end=None)
-    return w.groupBy("sec_code", "window_start").agg(
-        F.count("*").alias("reports"), F.sum("vol").alias("total_vol"), F.max("price").alias("max_price")
+    kept = rows.where(F.col("sec_code").isNotNull() & F.col("ts").isNotNull())
+    return window_aggregate(
+        kept, "ts", seconds, ["sec_code"],
+        F.count("*").alias("reports"), F.sum("vol").alias("total_vol"), F.max("price").alias("max_price"),
     )
 
 

@@ -42,14 +42,25 @@ def csv_fields(line: Column) -> Column:
     )
 
 
-def decode_user_csv(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+def decode_user_csv(
+    df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("msg_offset",), strict: bool = False
+) -> DataFrame:
     """``id, first, last, user_id`` from CSV lines with exactly 4 fields.
 
-    Lines with another field count (blank lines included) give no row. The
-    integers are null unless they are an optional sign and digits. Adds
-    ``valid``: id is an integer and user_id is an integer or empty.
+    Lenient (default): lines with another field count (blank lines included)
+    give no row, and the integers are null unless they are an optional sign
+    and digits. Adds ``valid``: id is an integer and user_id is an integer or
+    empty. ``strict`` fails the job on the first line that is not valid.
     """
     fields = csv_fields(F.col(line_col))
+    if strict:
+        ok = user_csv_accepted(F.col(line_col))
+        df = df.withColumn(
+            line_col,
+            F.when(F.coalesce(ok, F.lit(False)), F.col(line_col)).otherwise(
+                F.raise_error(F.concat(F.lit("malformed CSV line: "), F.col(line_col)))
+            ),
+        )
     four = df.select(*keep, fields.alias("_f")).where(F.size("_f") == 4)
     f = F.col("_f")
     return four.select(
