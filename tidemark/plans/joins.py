@@ -32,17 +32,20 @@ CHANGELOG_SCHEMA = (
 
 
 def orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Orders once per offset, partitioned by ``order_no`` for the join that
+    follows (one shuffle covers copy removal and the join)."""
     cols = columns or tuple(ORDER_COLUMNS)
     if "msg_offset" not in cols:
         cols = ("msg_offset", *cols)
-    return once_per(read_table(spark, data_dir, "stock_orders", *cols), "msg_offset")
+    return once_per(read_table(spark, data_dir, "stock_orders", *cols), "msg_offset", partition_by="order_no")
 
 
 def confirms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Confirmations once per offset, partitioned by ``order_no``."""
     cols = columns or tuple(CONFIRM_COLUMNS)
     if "msg_offset" not in cols:
         cols = ("msg_offset", *cols)
-    return once_per(read_table(spark, data_dir, "trade_confirms", *cols), "msg_offset")
+    return once_per(read_table(spark, data_dir, "trade_confirms", *cols), "msg_offset", partition_by="order_no")
 
 
 @job

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
-def once_per(df: DataFrame, *keys: str, copies: bool = True) -> DataFrame:
+def once_per(df: DataFrame, *keys: str, copies: bool = True, partition_by: str | None = None) -> DataFrame:
     """One row per value of ``keys``.
 
     Used for redelivered records. With ``copies`` (the default) rows sharing
@@ -28,7 +28,13 @@ def once_per(df: DataFrame, *keys: str, copies: bool = True) -> DataFrame:
     is exact: Spark plans it as a hash aggregate on the projected columns,
     partial map-side, then one shuffle. Without the promise, one arbitrary
     row per key is kept (a sort-based aggregate when strings are carried).
+
+    ``partition_by`` names the key of the join that follows: the rows are
+    shuffled once by it, copies are removed inside that partitioning, and the
+    join reuses it instead of shuffling again.
     """
+    if partition_by is not None:
+        df = df.repartition(partition_by)
     has_map = any("map<" in f.dataType.simpleString() for f in df.schema.fields)
     if copies and not has_map:
         return df.distinct()
