@@ -82,15 +82,20 @@ def approx_distinct_accounts_window(
 
 
 @job
-def approx_price_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact count and approximate median / 99th percentile price per security and day."""
+def approx_price_quantiles_daily(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Exact count and approximate median / 99th percentile price per security and day.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group whose
+    rank error is at most n / ``accuracy``: with 1000, exact below a thousand
+    rows and within 0.1% of the rank above, in a few kilobytes per group.
+    """
     orders = _orders(spark, data_dir, "sec_code", "order_price", "ts_long").where(
         F.col("ts_long").isNotNull() & F.col("sec_code").isNotNull() & F.col("order_price").isNotNull()
     )
     dated = orders.withColumn("day", utc_date(micros_to_timestamp(F.col("ts_long"))))
     q = dated.groupBy("sec_code", "day").agg(
         F.count("*").alias("n"),
-        F.percentile_approx("order_price", [0.5, 0.99], 10000).alias("_q"),
+        F.percentile_approx("order_price", [0.5, 0.99], accuracy).alias("_q"),
     )
     return q.select(
         "sec_code",
