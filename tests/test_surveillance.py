@@ -83,3 +83,9 @@ def test_flagship_plan_has_no_python(spark, data_dir):
     plan = sv.self_trade_alert(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_quick_round_trips_matches_sql(spark, data_dir):
+    out = sv.quick_round_trips(spark, data_dir)
+    assert_matches_sql(out, data_dir, sv.QUICK_ROUND_TRIPS_SQL)
+    assert out.count() > 0

@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "self_trade_account_ranking": surveillance.self_trade_account_ranking,
     "signed_turnover": surveillance.signed_turnover,
     "drop_blank_rows": surveillance.drop_blank_rows,
+    "quick_round_trips": surveillance.quick_round_trips,
     # windows
     "tumble_sum": windows.tumble_sum,
     "cancel_share_window": windows.cancel_share_window,

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.epochs import epoch_text_to_timestamp, micros_to_timestamp
-from tidemark.functions.money import order_side, signed_amount, whole_shares
+from tidemark.functions.money import int_div, order_side, signed_amount, whole_shares
 from tidemark.functions.text import not_blank
 from tidemark.operators.lateness import drop_late
+from tidemark.operators.prefix import prefix_aggregates
 from tidemark.operators.selftrade import self_trade_ratio, valid_ratio_row
 from tidemark.operators.windows import epoch_seconds, tumble, utc_date
 from tidemark.plans.oracle_parts import (
@@ -176,6 +177,55 @@ def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def quick_round_trips(spark: SparkSession, data_dir: str, within_seconds: int = 10) -> DataFrame:
+    """Per account, security and UTC day: orders that reverse the account's
+    own opposite-side order in the same security within ``within_seconds``
+    (a buy soon after its sell, or a sell soon after its buy).
+
+    Each order's latest earlier buy and sell times come from a running
+    maximum per (account, security) in time order, cut into one-minute
+    chunks, so no pairs of orders are formed and a busy account is spread
+    over many tasks. Only groups with at least one round trip are reported,
+    with the round trips' signed turnover.
+    """
+    rows = decoded_orders(spark, data_dir, *RATIO_COLUMNS, "ts_long")
+    side = F.lower(F.col("trade_dir"))
+    kept = rows.where(
+        (F.col("order_type") == 0)
+        & F.col("ts_long").isNotNull()
+        & F.col("sec_code").isNotNull()
+        & not_blank(F.col("acct_id"))
+        & side.isin("b", "s")
+    ).withColumn("_side", side)
+    marked = prefix_aggregates(
+        kept,
+        [
+            ("_last_buy", F.when(F.col("_side") == "b", F.col("ts_long")), "max"),
+            ("_last_sell", F.when(F.col("_side") == "s", F.col("ts_long")), "max"),
+        ],
+        order_cols=["ts_long", "msg_offset"],
+        chunk=int_div(F.col("ts_long"), 60_000_000),
+        partition_cols=["acct_id", "sec_code"],
+    )
+    opposite = F.when(F.col("_side") == "b", F.col("_last_sell")).otherwise(F.col("_last_buy"))
+    trip = F.coalesce(F.col("ts_long") - opposite <= within_seconds * 1_000_000, F.lit(False))
+    amount = signed_amount(F.col("order_type"), F.col("order_price"), F.col("order_vol"))
+    return (
+        marked.select(
+            "acct_id", "sec_code", utc_date(micros_to_timestamp(F.col("ts_long"))).alias("day"),
+            trip.alias("_trip"), amount.alias("_amt"),
+        )
+        .groupBy("acct_id", "sec_code", "day")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count(F.when(F.col("_trip"), 1)).alias("round_trips"),
+            F.sum(F.when(F.col("_trip"), F.col("_amt"))).alias("round_trip_amount"),
+        )
+        .where(F.col("round_trips") > 0)
+    )
+
+
 # --- The same results stated in SQL (DuckDB) --------------------------------
 
 
@@ -273,3 +323,27 @@ DROP_BLANK_ROWS_SQL = f"""
 SELECT msg_offset, acct_id, trade_dir FROM {once_per_offset_sql('stock_orders')}
 WHERE {not_blank_sql('acct_id')} AND {not_blank_sql('trade_dir')}
 """
+
+QUICK_ROUND_TRIPS_SQL = f"""
+WITH o AS (
+  SELECT *, lower(trade_dir) AS side FROM {once_per_offset_sql('stock_orders')}
+  WHERE order_type = 0 AND ts_long IS NOT NULL AND sec_code IS NOT NULL AND {not_blank_sql('acct_id')}
+    AND lower(trade_dir) IN ('b', 's')
+),
+m AS (
+  SELECT *,
+    max(CASE WHEN side = 'b' THEN ts_long END) OVER w AS last_buy,
+    max(CASE WHEN side = 's' THEN ts_long END) OVER w AS last_sell
+  FROM o
+  WINDOW w AS (PARTITION BY acct_id, sec_code ORDER BY ts_long, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+t AS (
+  SELECT acct_id, sec_code, CAST(make_timestamp(ts_long) AS DATE) AS day,
+         coalesce(ts_long - CASE WHEN side = 'b' THEN last_sell ELSE last_buy END <= 10000000, false) AS trip,
+         order_price * (order_vol // 1000) AS amt
+  FROM m
+)
+SELECT acct_id, sec_code, day, count(*) AS orders, count(CASE WHEN trip THEN 1 END) AS round_trips,
+       sum(CASE WHEN trip THEN amt END) AS round_trip_amount
+FROM t GROUP BY acct_id, sec_code, day HAVING count(CASE WHEN trip THEN 1 END) > 0
+"""
