@@ -5,7 +5,7 @@ Parquet has no MERGE, so the table is kept as copy-on-write snapshots under
 one folder:
 
 * ``<path>/v=<batch id>/``   the full table after that batch (Parquet);
-* ``<path>/_commits/``        one JSON line per committed batch id.
+* ``<path>/_commits/``        one marker file per committed batch id.
 
 ``upsert`` reduces the batch to its latest row per key (by an order column),
 anti-joins the current snapshot with the batch's keys, appends the batch rows
@@ -23,7 +23,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tidemark.sinks.commit_log import CommitLog
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -77,11 +78,8 @@ class KeyedTable:
     def last_batch(self) -> int | None:
         if self._last is not None:
             return self._last
-        try:
-            row = self.spark.read.schema("batch_id BIGINT").json(self._commits).agg(F.max("batch_id")).first()
-        except AnalysisException:
-            return None
-        self._last = row[0]
+        last = CommitLog(self.spark, self._commits).last()
+        self._last = None if last is None else last[0]
         return self._last
 
     def read(self) -> DataFrame | None:
@@ -114,9 +112,7 @@ class KeyedTable:
             values = [c for c in rows.columns if c not in self.key]
             rows = rows.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])
         rows.write.mode("overwrite").parquet(self._version(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("append").json(
-            self._commits
-        )
+        CommitLog(self.spark, self._commits).commit(batch_id)
         self._last = batch_id
         return True
 

@@ -2,7 +2,7 @@
 
 A job's state is a set of named tables under one folder, each written as a
 snapshot per batch id (``<name>/v=<batch id>``), plus a commit log of
-(batch id, event-time high mark). A batch writes its snapshots first and
+(batch id, event-time high mark) as marker files (``sinks.commit_log``). A batch writes its snapshots first and
 commits last, so a batch re-run after a failure rewrites the same files, and a
 batch id already committed is skipped.
 """
@@ -10,9 +10,10 @@ batch id already committed is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.sinks.commit_log import CommitLog
+
 
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
@@ -23,14 +24,8 @@ class BatchState:
 
     def last(self) -> tuple[int, int | None] | None:
         """(batch id, high mark) of the last committed batch, if any."""
-        if self._last is not None:
-            return self._last
-        try:
-            meta = self.spark.read.schema("batch_id BIGINT, hi BIGINT").json(self.root + "/meta")
-        except AnalysisException:
-            return None
-        row = meta.orderBy(F.col("batch_id").desc()).first()
-        self._last = None if row is None else (row["batch_id"], row["hi"])
+        if self._last is None:
+            self._last = CommitLog(self.spark, self.root + "/meta").last()
         return self._last
 
     def path(self, name: str, batch_id: int) -> str:
@@ -49,7 +44,5 @@ class BatchState:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
     def commit(self, batch_id: int, hi: int | None) -> None:
-        self.spark.createDataFrame([(batch_id, hi)], "batch_id BIGINT, hi BIGINT").coalesce(1).write.mode(
-            "append"
-        ).json(self.root + "/meta")
+        CommitLog(self.spark, self.root + "/meta").commit(batch_id, hi)
         self._last = (batch_id, hi)
