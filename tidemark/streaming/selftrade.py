@@ -201,3 +201,37 @@ def watermarked_alerts(messages: DataFrame, window_seconds: int = 10, delay_seco
         F.col("window.start").alias("window_start"),
         epoch_seconds(F.col("window.end")).alias("window_end"),
     )
+
+
+def run_alerts_from_topic(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    state_root: str,
+    checkpoint: str,
+    trigger_every: str = "30 seconds",
+    starting_offsets: str = "latest",
+    options: dict | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> ResumableAlerts:
+    """Run the alert job continuously on a Kafka topic.
+
+    Source offsets and state are checkpointed every ``trigger_every``; a
+    failure restarts the query from the checkpoint (3 times, 10 s apart).
+    The topic's single partition order is its offset order, which is what the
+    per-record watermark replay needs; ``max_offsets_per_trigger`` bounds a
+    micro-batch.
+    """
+    from tidemark.sources.topics import read_topic
+
+    job_state = ResumableAlerts(spark, state_root)
+    opts = dict(options or {})
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+
+    def start():
+        stream = read_topic(spark, bootstrap_servers, topic, starting_offsets, opts).select("msg_offset", "value")
+        return start_foreach_batch(stream, job_state.process, checkpoint, trigger_every)
+
+    run_with_restarts(start)
+    return job_state
