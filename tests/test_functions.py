@@ -71,3 +71,40 @@ def test_routes_for_p1(spark):
     assert route_all(df, [("s1", F.col("sec_code") == "SEC00001")]).count() == 0
     routed = route_first(df, [("p1", F.lower("sec_code") == "p1"), ("p2", F.lower("sec_code") == "p1")])
     assert sorted(r.route for r in routed.collect()) == ["main", "p1"]
+
+
+def test_coerce_columns(spark):
+    from tidemark.functions.columns import coerce_columns
+
+    df = spark.createDataFrame([(" 12 ", "TRUE", "x", "2.5", "\t"), ("", "yes", None, "n/a", "abc")], "a string, b string, c string, d string, e string")
+    out = coerce_columns(df, {"a": "long", "b": "boolean", "c": "varchar", "d": "double", "e": "decimal"}).collect()
+    assert tuple(out[0]) == (12, True, "x", 2.5, "\t")
+    assert tuple(out[1]) == (None, False, None, None, "abc")
+
+
+def test_unpack_and_render(spark):
+    from tidemark.functions.columns import render, unpack
+
+    df = spark.createDataFrame([([1, 2], "x", None)], "arr array<int>, s string, n long")
+    row = df.select(*unpack(F.col("arr"), ["a", "b", "c"]), render("%s|%s", F.col("s"), F.col("n")).alias("line")).first()
+    assert (row.a, row.b, row.c, row.line) == (1, 2, None, "x|null")
+
+
+def test_values_upsert_and_stream_to_table(spark, tmp_path):
+    from tidemark.sinks.keyed_table import values_upsert
+    from tidemark.streaming.ingest import stream_to_table
+    from tidemark.streaming.runner import drain
+
+    table = KeyedTable(spark, str(tmp_path / "k"), ["id"])
+    schema = "id int, first string, last string, score double"
+    values_upsert(table, [(1, "a", "b", 1.1), (2, "a", "b", 1.2)], schema, 0)
+    values_upsert(table, [(1, "a", "b", 1.1), (2, "a", "b", 1.2)], schema, 1)
+    assert table.read().count() == 2
+    src = str(tmp_path / "src")
+    table.read().write.parquet(src)
+    stream = spark.readStream.schema(schema).parquet(src)
+    name = "copied_values_" + tmp_path.name.replace("-", "_")
+    drain(stream_to_table(stream, name, str(tmp_path / "ck")))
+    # A restart from the same checkpoint writes nothing twice.
+    drain(stream_to_table(spark.readStream.schema(schema).parquet(src), name, str(tmp_path / "ck")))
+    assert spark.table(name).count() == 2

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.epochs import epoch_text_to_timestamp, micros_to_timestamp
 from tidemark.functions.money import int_div
-from tidemark.functions.text import DIGITS, is_blank, parse_long
+from tidemark.functions.text import DIGITS, parse_long
 from tidemark.operators.lateness import drop_late, with_arrival_high_mark
 from tidemark.operators.windows import tumble, utc_date, window_aggregate
 from tidemark.plans.oracle_parts import once_per_offset_sql, window_start_sql
 from tidemark.sinks.json_sink import read_json_lines, write_json_lines
 from tidemark.session import fresh_work_path
+from tidemark.functions.columns import render
 from tidemark.sources.json_orders import decode_orders
+from tidemark.sources.lines import decode_comma_events
 from tidemark.sources.tables import once_per, read_table
 from tidemark.plans.job import job
 
@@ -242,29 +244,14 @@ def idname_window_tag(
     before the watermark. A line without three fields and an integer time is
     skipped, or with ``strict`` fails the job.
     """
-    lines = read_table(spark, data_dir, "idname_lines", "line_no", "line").where(~is_blank(F.col("line")))
-    parts = F.split(F.col("line"), ",", 3)
-    parsed = lines.select(
-        "line_no",
-        F.get(parts, 0).alias("id"),
-        F.get(parts, 1).alias("name"),
-        parse_long(F.get(parts, 2)).alias("ts"),
-    )
-    if strict:
-        parsed = parsed.withColumn(
-            "ts",
-            F.when(F.col("ts").isNull(), F.raise_error(F.concat(F.lit("bad line "), F.col("line_no").cast("string"))))
-            .otherwise(F.col("ts")),
-        )
-    parsed = parsed.where(F.col("ts").isNotNull())
+    lines = read_table(spark, data_dir, "idname_lines", "line_no", "line")
+    parsed = decode_comma_events(lines, strict=strict)
     kept = drop_late(
         parsed, "line_no", F.col("ts") * 1000, seconds, delay_ms * 1000, margin_micros=1000
     )
     size = seconds * 1000
     start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size))
-    rendered = F.format_string(
-        IDNAME_TEMPLATE, F.col("id"), F.col("name"), F.col("ts"), start, start + size
-    )
+    rendered = render(IDNAME_TEMPLATE, F.col("id"), F.col("name"), F.col("ts"), start, start + size)
     return kept.select("line_no", "id", rendered.alias("rendered"))
 
 

@@ -125,6 +125,11 @@ class KeyedTable:
         return apply
 
 
+def values_upsert(table: "KeyedTable", rows: list[tuple], schema: str, batch_id: int) -> bool:
+    """Upsert literal rows (an ``INSERT ... VALUES``) into a keyed table."""
+    return table.upsert(table.spark.createDataFrame(rows, schema), batch_id)
+
+
 def jdbc_upsert(
     batch: DataFrame,
     url: str,

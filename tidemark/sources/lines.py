@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import (
     INTEGER_TEXT,
+    is_blank,
     is_decimal_text,
     is_integer_text,
     parse_double,
@@ -139,3 +140,20 @@ def decode_goods(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
         F.when(ok, field(f, 1)).alias("description"),
         F.when(ok, parse_double(field(f, 2))).alias("price"),
     )
+
+
+def decode_comma_events(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_no",),
+                        strict: bool = False) -> DataFrame:
+    """``id, name, ts`` (epoch milliseconds) from comma lines; blank lines are
+    dropped. A line without three fields and an integer time is skipped, or
+    with ``strict`` fails the job."""
+    parts = F.split(F.col(line_col), ",", 3)
+    parsed = df.where(~is_blank(F.col(line_col))).select(
+        *keep, F.get(parts, 0).alias("id"), F.get(parts, 1).alias("name"), parse_long(F.get(parts, 2)).alias("ts")
+    )
+    if strict:
+        parsed = parsed.withColumn(
+            "ts",
+            F.when(F.col("ts").isNull(), F.raise_error(F.lit("malformed comma line"))).otherwise(F.col("ts")),
+        )
+    return parsed.where(F.col("ts").isNotNull())
