@@ -70,6 +70,7 @@ JOBS: dict[str, Job] = {
     "nested_totals": grouping.nested_totals,
     "merge_count_maps": grouping.merge_count_maps,
     "price_rise_rule": rules_jobs.price_rise_rule,
+    "cancel_heavy_accounts": rules_jobs.cancel_heavy_accounts,
     "countdown_iteration": misc.countdown_iteration,
     # enrichment and sinks
     "channel_partition_enrich": enrichment.channel_partition_enrich,
