@@ -59,3 +59,27 @@ def test_volume_carry_stream_matches_batch_on_one_batch(spark, data_dir, tmp_pat
     emitted = rows_of(got)
     assert len(emitted) > 0
     assert set(emitted) <= set(rows_of(exact))
+
+
+def test_emit_all_stream_releases_closed_windows(spark, data_dir, tmp_path):
+    src = spark.read.parquet(f"{data_dir}/stock_orders.parquet").dropDuplicates(["msg_offset"])
+    folder = str(tmp_path / "in")
+    lo, hi = src.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    step = (hi - lo) // 3 + 1
+    for i in range(3):
+        part = src.where((F.col("msg_offset") >= lo + i * step) & (F.col("msg_offset") < lo + (i + 1) * step))
+        part.coalesce(1).write.parquet(os.path.join(folder, f"stock_orders-{i}"))
+    orders = spark.readStream.schema(ORDER_SCHEMA).option("maxFilesPerTrigger", "1").parquet(folder + "/*")
+    q = (
+        sw.emit_all_stream(orders)
+        .writeStream.outputMode("append").format("memory").queryName("emit_all_stream")
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    drain(q)
+    got = rows_of(spark.table("emit_all_stream"))
+    # Windows closed by the watermark are released whole; each row once.
+    assert len(got) > 0 and len(got) == len(set(got))
+    every = set(rows_of(src.where("ts_long is not null").select(
+        "msg_offset", F.window(F.timestamp_micros("ts_long"), "3 seconds").start.alias("window_start"),
+        "order_no", "sec_code", "order_type")))
+    assert set(got) <= every

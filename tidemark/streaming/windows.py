@@ -79,6 +79,25 @@ def early_window_results(spark: SparkSession, data_dir: str, every: str | None =
     return spark.read.parquet(target)
 
 
+def emit_all_stream(orders: DataFrame, seconds: int = 3, delay: str = "5 seconds", buckets: int = 16) -> DataFrame:
+    """Every order of a global window, emitted once the watermark closes the
+    window (late orders are dropped by the watermark).
+
+    The window has no key, so rows are spread over ``buckets`` hash buckets
+    of the offset: each (window, bucket) holds its rows in state and releases
+    them together in append mode.
+    """
+    timed = orders.where(F.col("ts_long").isNotNull()).withColumn("event_ts", F.timestamp_micros("ts_long"))
+    held = (
+        timed.withWatermark("event_ts", delay)
+        .groupBy(F.window("event_ts", f"{seconds} seconds").alias("w"), F.pmod(F.hash("msg_offset"), F.lit(buckets)).alias("_b"))
+        .agg(F.collect_list(F.struct("msg_offset", "order_no", "sec_code", "order_type")).alias("_rows"))
+    )
+    return held.select(F.col("w.start").alias("window_start"), F.inline("_rows")).select(
+        "msg_offset", "window_start", "order_no", "sec_code", "order_type"
+    )
+
+
 def start_console(df: DataFrame, checkpoint: str, mode: str = "update", every: str | None = None) -> StreamingQuery:
     """Print a stream's rows to the console sink (for inspection)."""
     writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false").option(
