@@ -82,36 +82,39 @@ def prefix_aggregates(
     if dedup_key and any(a == "sum" for _, _, a in specs):
         raise ValueError("dedup_key applies to max / min prefixes only")
     pcols = list(partition_cols)
-    keys = [*pcols, "_chunk"]
     rows = df.withColumn("_chunk", chunk)
+    # The partition columns travel as one struct key: struct equality treats
+    # null fields as equal, so null groups stay groups and the join below is
+    # a plain equi-join on the same columns the rows are partitioned by.
+    if pcols:
+        rows = rows.withColumn("_pk", F.struct(*[F.col(c) for c in pcols]))
+    group = ["_pk"] if pcols else []
+    keys = [*group, "_chunk"]
     for i, (_, value, _) in enumerate(specs):
         rows = rows.withColumn(f"_val{i}", value)
-    # The one shuffle of the rows: by chunk. The copy removal, the join with
-    # the chunk prefixes and the running window below need no other exchange;
-    # the chunk totals are a small partial aggregate of their own.
+
+    # Chunk totals straight from the input: a partial aggregate map-side, so
+    # its shuffle carries one row per chunk and task.
+    totals = rows.groupBy(*keys).agg(
+        *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
+    )
+    # The one shuffle of the rows: by key and chunk. The copy removal, the
+    # join with the chunk prefixes and the running window need no other.
     rows = rows.repartition(*[F.col(c) for c in keys])
     if dedup_key:
         # Rows sharing ``dedup_key`` are copies: removing duplicate rows is
         # exact, and the chunk partitioning already clusters them.
         rows = rows.distinct()
 
-    totals = rows.groupBy(*keys).agg(
-        *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
-    )
-    before_chunk = Window.partitionBy(*pcols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before_chunk = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         *keys,
         *[_AGGS[a](f"_ctot{i}").over(before_chunk).alias(f"_cpre{i}") for i, (_, _, a) in enumerate(specs)],
     )
-
-    if broadcast_prefix:
-        joined = rows.join(F.broadcast(prefix), keys, "left")
-    else:
-        cond = [rows[c].eqNullSafe(prefix[c]) for c in keys]
-        joined = rows.join(prefix, cond, "left").drop(*[prefix[c] for c in keys])
+    joined = rows.join(F.broadcast(prefix) if broadcast_prefix else prefix, keys, "left")
 
     frame_end = 0 if inclusive else -1
-    within = Window.partitionBy(*pcols, "_chunk").orderBy(*order_cols).rowsBetween(
+    within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, frame_end
     )
     out = joined
@@ -127,7 +130,7 @@ def prefix_aggregates(
         else:
             combined = F.least(pre, cur)
         out = out.withColumn(name, combined)
-    drops = ["_chunk"] + [f"_val{i}" for i in range(len(specs))] + [f"_cpre{i}" for i in range(len(specs))]
+    drops = [*keys] + [f"_val{i}" for i in range(len(specs))] + [f"_cpre{i}" for i in range(len(specs))]
     return out.drop(*drops)
 
 
