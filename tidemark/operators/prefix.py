@@ -76,11 +76,8 @@ def prefix_aggregates(
     prefixes; set it only when that table is bounded by construction (a global
     order cut by ``global_chunks`` has at most ``MAX_CHUNKS`` rows).
     ``dedup_key`` names a key whose rows are identical copies; they are
-    dropped inside the same shuffle (max / min only: copies do not change
-    the chunk maxima computed alongside).
+    dropped inside the same shuffle, before anything is aggregated.
     """
-    if dedup_key and any(a == "sum" for _, _, a in specs):
-        raise ValueError("dedup_key applies to max / min prefixes only")
     pcols = list(partition_cols)
     rows = df.withColumn("_chunk", chunk)
     # The partition columns travel as one struct key: struct equality treats
@@ -93,18 +90,25 @@ def prefix_aggregates(
     for i, (_, value, _) in enumerate(specs):
         rows = rows.withColumn(f"_val{i}", value)
 
-    # Chunk totals straight from the input: a partial aggregate map-side, so
-    # its shuffle carries one row per chunk and task.
-    totals = rows.groupBy(*keys).agg(
-        *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
-    )
-    # The one shuffle of the rows: by key and chunk. The copy removal, the
-    # join with the chunk prefixes and the running window need no other.
-    rows = rows.repartition(*[F.col(c) for c in keys])
+    shuffled = rows.repartition(*[F.col(c) for c in keys])
     if dedup_key:
-        # Rows sharing ``dedup_key`` are copies: removing duplicate rows is
-        # exact, and the chunk partitioning already clusters them.
-        rows = rows.distinct()
+        # Rows sharing ``dedup_key`` are copies: removing duplicate rows right
+        # after the shuffle by key and chunk is exact.
+        shuffled = shuffled.distinct()
+    if dedup_key and any(a == "sum" for _, _, a in specs):
+        # Sums must not see copies: take the chunk totals after the duplicate
+        # removal. It keeps every column, so Spark reuses the rows' exchange.
+        totals = shuffled.groupBy(*keys).agg(
+            *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
+        )
+    else:
+        # Maxima and minima ignore copies: take the chunk totals straight from
+        # the input, a partial aggregate map-side whose shuffle carries one
+        # row per chunk and task.
+        totals = rows.groupBy(*keys).agg(
+            *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
+        )
+    rows = shuffled
 
     before_chunk = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(

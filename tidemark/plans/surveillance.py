@@ -189,7 +189,7 @@ def quick_round_trips(spark: SparkSession, data_dir: str, within_seconds: int =
     over many tasks. Only groups with at least one round trip are reported,
     with the round trips' signed turnover.
     """
-    rows = decoded_orders(spark, data_dir, *RATIO_COLUMNS, "ts_long")
+    rows = read_table(spark, data_dir, "stock_orders", "msg_offset", *RATIO_COLUMNS, "ts_long")
     side = F.lower(F.col("trade_dir"))
     kept = rows.where(
         (F.col("order_type") == 0)
@@ -207,6 +207,7 @@ def quick_round_trips(spark: SparkSession, data_dir: str, within_seconds: int =
         order_cols=["ts_long", "msg_offset"],
         chunk=int_div(F.col("ts_long"), 60_000_000),
         partition_cols=["acct_id", "sec_code"],
+        dedup_key="msg_offset",
     )
     opposite = F.when(F.col("_side") == "b", F.col("_last_sell")).otherwise(F.col("_last_buy"))
     trip = F.coalesce(F.col("ts_long") - opposite <= within_seconds * 1_000_000, F.lit(False))
