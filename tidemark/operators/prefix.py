@@ -5,8 +5,10 @@ running keyed-state counters are prefix aggregates. A plain
 ``Window.orderBy(...)`` over a whole table moves every row into one task; these
 operators instead cut the order into chunks, aggregate each chunk, take the
 prefix over the (small) table of chunk totals, and finish with a running window
-inside each chunk. Only two shuffles touch the rows: none of them sends a key's
-whole history, or the whole table, to one task.
+inside each chunk. The rows are shuffled once, by key and chunk (copies of
+redelivered records are dropped inside that shuffle); the chunk totals travel
+as map-side partial aggregates or reuse that exchange. No task receives a
+key's whole history or the whole table.
 """
 
 from __future__ import annotations
