@@ -83,3 +83,24 @@ def test_crash_after_writes_restarts_cleanly(spark, data_dir, tmp_path):
     )
     assert crashed == [1]
     assert rows_of(job.alerts()) == rows_of(sv.self_trade_alert(spark, data_dir))
+
+
+def test_watermarked_alerts_stream(spark, data_dir, tmp_path):
+    from tidemark.streaming.ingest import TOPIC_SCHEMA
+    from tidemark.streaming.runner import drain
+
+    msgs = spark.read.parquet(f"{data_dir}/order_messages.parquet")
+    folder = str(tmp_path / "topic")
+    _write_ranges(spark, msgs, folder, "order_messages", _bounds(msgs, 3))
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(folder)
+    q = (
+        st.watermarked_alerts(stream.select("msg_offset", "value"))
+        .writeStream.outputMode("append").format("memory").queryName("wm_alerts")
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    drain(q)
+    got = spark.table("wm_alerts").collect()
+    # Windows closed by Spark's watermark are emitted once each; lateness is
+    # judged per micro-batch, so values are not compared with the batch job.
+    keys = [(r.sec_code, r.window_start) for r in got]
+    assert len(got) > 0 and len(keys) == len(set(keys))

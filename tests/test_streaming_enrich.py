@@ -71,3 +71,18 @@ def test_running_ratio_stream_job(spark, data_dir):
     from tidemark.streaming.running import self_trade_running_stream
 
     assert rows_of(self_trade_running_stream(spark, data_dir)) == rows_of(pj.self_trade_running(spark, data_dir))
+
+
+def test_refreshing_lookup_sees_partitions_after_ttl(spark, data_dir, tmp_path):
+    dims = spark.read.parquet(f"{data_dir}/channel_dim.parquet")
+    folder = str(tmp_path / "dim")
+    dims.where("dt < '2026-03-04'").write.partitionBy("dt").parquet(folder)
+    out = KeyedTable(spark, str(tmp_path / "out"), ["id"], order="msg_offset")
+    lookup = RefreshingLookup(spark, folder, out, ttl_seconds=0)
+    hits = spark.read.parquet(f"{data_dir}/channel_hits.parquet").where("goods_id is not null and dt >= '2026-03-04'")
+    lookup.process(hits, 0)
+    before = out.read().where("name is not null").count()
+    # A later partition lands; with an expired time-to-live the next batch sees it.
+    dims.where("dt >= '2026-03-04'").write.mode("append").partitionBy("dt").parquet(folder)
+    lookup.process(hits, 1)
+    assert out.read().where("name is not null").count() > before
