@@ -108,3 +108,24 @@ def test_values_upsert_and_stream_to_table(spark, tmp_path):
     # A restart from the same checkpoint writes nothing twice.
     drain(stream_to_table(spark.readStream.schema(schema).parquet(src), name, str(tmp_path / "ck")))
     assert spark.table(name).count() == 2
+
+
+def test_merge_statement():
+    from tidemark.sinks.keyed_table import merge_statement
+
+    sql = merge_statement("scored_users", "scored_users_staging", ["id"], ["id", "first", "score"])
+    assert sql == (
+        "MERGE INTO scored_users t USING scored_users_staging s ON t.id = s.id "
+        "WHEN MATCHED THEN UPDATE SET first = s.first, score = s.score "
+        "WHEN NOT MATCHED THEN INSERT (id, first, score) VALUES (s.id, s.first, s.score)"
+    )
+
+
+def test_json_value_binds_columns_by_position(spark):
+    import json
+
+    from tidemark.sinks.json_sink import json_value
+
+    df = spark.createDataFrame([(1, None)], "a long, b string")
+    text = df.select(json_value(df, ["a", "b"], ["order_no", "acct_id"]).alias("j")).first().j
+    assert json.loads(text) == {"order_no": 1, "acct_id": None}

@@ -130,6 +130,17 @@ def values_upsert(table: "KeyedTable", rows: list[tuple], schema: str, batch_id:
     return table.upsert(table.spark.createDataFrame(rows, schema), batch_id)
 
 
+def merge_statement(table: str, staging: str, key: Sequence[str], columns: Sequence[str]) -> str:
+    """The SQL ``MERGE`` that upserts a staging table into ``table`` by ``key``."""
+    on = " AND ".join(f"t.{k} = s.{k}" for k in key)
+    sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in key)
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON {on} "
+        f"WHEN MATCHED THEN UPDATE SET {sets} "
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join('s.' + c for c in columns)})"
+    )
+
+
 def jdbc_upsert(
     batch: DataFrame,
     url: str,
@@ -144,14 +155,7 @@ def jdbc_upsert(
     rows = latest_per_key(batch, key, order) if order else batch
     staging = f"{table}_staging"
     rows.write.mode("overwrite").jdbc(url, staging, properties=props)
-    cols = rows.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in key)
-    sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in key)
-    merge = (
-        f"MERGE INTO {table} t USING {staging} s ON {on} "
-        f"WHEN MATCHED THEN UPDATE SET {sets} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
-    )
+    merge = merge_statement(table, staging, key, rows.columns)
     jvm = batch.sparkSession.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
