@@ -76,6 +76,11 @@ def channel_lookup_enrich(spark: SparkSession, data_dir: str, table_path_: str |
     dim = channel_dimension(spark, data_dir)
     looked = as_of_lookup(hits, "proc_ts", dim, "landed_at", DIM_KEYS, "name", "name")
     rows = looked.select("msg_offset", F.col("goods_id").alias("id"), "channel", F.col("dt").alias("pv"), "name")
+    # The per-message rows are written once; the keyed upsert and the result
+    # both read them instead of repeating the lookup.
+    written = fresh_work_path(spark, "channel_lookup_rows")
+    rows.write.parquet(written)
+    rows = spark.read.parquet(written)
     table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "channel_lookup"), ["id"], order="msg_offset")
     table.upsert(rows.where(F.col("id").isNotNull()), 0)
     return rows
