@@ -105,3 +105,12 @@ def test_strict_csv_fails_on_a_bad_line(spark):
     bad = spark.createDataFrame([(1, "5,Ann,Lee,7"), (2, "x,y")], "msg_offset long, line string")
     with pytest.raises(Exception):
         decode_user_csv(bad, strict=True).collect()
+
+
+def test_quarantine_keeps_rejects_with_their_text(spark, data_dir, tmp_path):
+    target = str(tmp_path / "q")
+    counts = {r.source: r.rejected for r in ing.ingest_quarantine_report(spark, data_dir, quarantine_path=target).collect()}
+    rejects = ing.quarantined(spark, target)
+    got = {r.source: r.n for r in rejects.groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert got == {k: v for k, v in counts.items() if v}
+    assert rejects.where("offset is null").count() == 0

@@ -163,23 +163,39 @@ def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [msgs, users, ratings, goods])
 
 
+# The classified-records table (partition columns last, as they are read back).
+QUARANTINE_SCHEMA = "offset BIGINT, raw STRING, source STRING, accepted BOOLEAN"
+
+
 @job
 def ingest_quarantine_report(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Per source: records, accepted and rejected counts.
 
-    Rejected records are written to a quarantine table (Parquet, partitioned
-    by source) with their offset or line number and raw text.
+    The sources are classified in one pass and written once, partitioned by
+    source and acceptance, with the raw text kept only for rejected records:
+    the ``accepted=false`` partitions are the quarantine table (source, offset
+    or line number, raw text). The counts are read from what was written.
     """
-    classified = classify_records(spark, data_dir)
+    classified = classify_records(spark, data_dir).withColumn(
+        "raw", F.when(~F.col("accepted"), F.col("raw"))
+    )
     target = quarantine_path or fresh_work_path(spark, "quarantine")
-    classified.where(~F.col("accepted")).drop("accepted").write.mode("append").partitionBy("source").parquet(target)
-    return classified.groupBy("source").agg(
+    classified.write.mode("append").partitionBy("source", "accepted").parquet(target)
+    written = spark.read.schema(QUARANTINE_SCHEMA).parquet(target)
+    return written.groupBy("source").agg(
         F.count("*").alias("records"),
         F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
         F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
     )
 
 
+def quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The rejected records kept aside by ``ingest_quarantine_report``."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).where(~F.col("accepted")).select(
+        "source", "offset", "raw"
+    )
+
+
 # --- The same results stated in SQL (DuckDB) --------------------------------
 
 _OBJ = "json_valid(value) AND json_type(value) = 'OBJECT'"
