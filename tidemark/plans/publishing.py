@@ -36,6 +36,10 @@ def json_sink(spark: SparkSession, data_dir: str, target: str | None = None, bat
     return back.select(F.get_json_object("value", "$.msg_offset").cast("bigint").alias("msg_offset"), F.col("value").alias("json"))
 
 
+# The page-view table as written (the partition column last).
+PAGE_VIEW_SCHEMA = "msg_offset BIGINT, channel STRING, goods_id BIGINT, proc_ts TIMESTAMP, dt STRING"
+
+
 @job
 def partition_commit(spark: SparkSession, data_dir: str, target: str | None = None, delay_days: int = 1) -> DataFrame:
     """Page views written into day partitions named by ``dt`` (null is its own
@@ -44,11 +48,10 @@ def partition_commit(spark: SparkSession, data_dir: str, target: str | None = No
     hits = read_table(spark, data_dir, "channel_hits", "msg_offset", "channel", "goods_id", "dt", "proc_ts")
     target = target or fresh_work_path(spark, "page_views")
     hits.write.mode("append").partitionBy("dt").parquet(target)
-    status = commit_status(hits, "dt", "proc_ts", delay_days)
+    written = spark.read.schema(PAGE_VIEW_SCHEMA).parquet(target)
+    status = commit_status(written, "dt", "proc_ts", delay_days)
     table = "page_views_" + uuid.uuid4().hex[:12]
-    register_partitioned_table(
-        spark, table, "msg_offset BIGINT, channel STRING, goods_id BIGINT, proc_ts TIMESTAMP, dt STRING", "dt", target
-    )
+    register_partitioned_table(spark, table, PAGE_VIEW_SCHEMA, "dt", target)
     # The committed partitions are few (one per day): their names come to the
     # driver to publish markers and catalog entries.
     for row in status.where("committed").select("dt").collect():
