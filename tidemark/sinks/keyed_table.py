@@ -9,7 +9,8 @@ one folder:
 
 ``upsert`` reduces the batch to its latest row per key (by an order column),
 anti-joins the current snapshot with the batch's keys, appends the batch rows
-and writes the next snapshot; only then is the batch id committed. A batch id
+and writes the next snapshot; only then is the batch id committed, and the
+snapshot it replaces is removed if this object wrote it in this run. A batch id
 already committed is skipped, which makes ``foreachBatch`` replays after a
 failure idempotent. Readers always see the last committed snapshot.
 
@@ -67,6 +68,9 @@ class KeyedTable:
         # The last committed batch id, once known; this object is the table's
         # only writer, so it stays valid until the next commit.
         self._last: int | None = None
+        # Versions this object wrote in this run; a version is removed once a
+        # newer one is committed (never a version from another run).
+        self._written: list[str] = []
 
     @property
     def _commits(self) -> str:
@@ -114,8 +118,18 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self._version(batch_id))
         CommitLog(self.spark, self._commits).commit(batch_id)
         self._last = batch_id
+        self._retire()
+        self._written.append(self._version(batch_id))
         return True
 
+    def _retire(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._written:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self._written = []
+
     def foreach_batch(self):
         """A ``foreachBatch`` callback upserting each micro-batch."""
 

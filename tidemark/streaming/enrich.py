@@ -30,6 +30,7 @@ from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.files import CHANNEL_DIM_SCHEMA
 from tidemark.streaming.ingest import folder_stream
 from tidemark.streaming.runner import run_with_restarts, start_foreach_batch
+from tidemark.streaming.state import BatchState
 
 FACT_SCHEMA = "msg_offset BIGINT, channel STRING, goods_id BIGINT, dt STRING, proc_ts TIMESTAMP"
 DIM_KEYS = ["channel", "dt"]
@@ -48,11 +49,13 @@ class GrowingEnricher:
     def __init__(self, spark: SparkSession, state_root: str):
         root = state_root.rstrip("/")
         self.spark = spark
+        self.staging = BatchState(spark, root + "/staging")
         self.facts = KeyedTable(spark, root + "/facts", ["goods_id"], order="msg_offset", merge="max")
         self.dims = KeyedTable(spark, root + "/dims", DIM_KEYS, order="_rank", merge="max")
         self.output = KeyedTable(spark, root + "/output", ["id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.staging.stage(batch, batch_id)
         new_facts = batch.where((F.col("kind") == "fact") & F.col("goods_id").isNotNull()).select(
             "goods_id", "msg_offset", "channel", "dt"
         )
@@ -71,6 +74,7 @@ class GrowingEnricher:
             F.col("goods_id").alias("id"), "channel", F.col("dt").alias("pv"), "name"
         )
         self.output.upsert(enriched, batch_id)
+        self.staging.commit(batch_id, None)
 
     def result(self) -> DataFrame:
         out = self.output.read()

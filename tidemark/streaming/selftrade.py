@@ -90,6 +90,7 @@ class ResumableAlerts:
         if last is not None and batch_id <= last[0]:
             return
         prev_id, prior_hi = (last if last is not None else (None, None))
+        batch = self.state.stage(batch.select("msg_offset", "value"), batch_id)
         decoded = decode_orders(batch, fields=RATIO_FIELDS, with_raw_ts=True)
         timed = decoded.withColumn(
             "_et", F.unix_micros(epoch_text_to_timestamp(F.col("ts_raw"), digits_only=True))
@@ -113,15 +114,15 @@ class ResumableAlerts:
         merged = fresh if previous is None else merge_partials(previous.unionByName(fresh), GROUPS)
         closes = F.col("window_start") + self.size <= F.lit(new_hi).cast("bigint") - self.delay
         self._emit(merged.where(closes), batch_id)
-        merged.where(~closes).write.mode("overwrite").parquet(self._snapshot("partials", batch_id))
+        self.state.write("partials", batch_id, merged.where(~closes))
 
         open_seen = kept.select("msg_offset", "window_start")
         if seen is not None:
             open_seen = seen.unionByName(open_seen)
         still_open = F.col("window_start") + self.size > F.lit(new_hi).cast("bigint") - self.delay
-        open_seen.where(still_open).write.mode("overwrite").parquet(self._snapshot("seen", batch_id))
-        self._commit(batch_id, new_hi)
+        self.state.write("seen", batch_id, open_seen.where(still_open))
         timed.unpersist()
+        self._commit(batch_id, new_hi)
 
     def flush(self) -> None:
         """Emit every window still open (end of a bounded input)."""

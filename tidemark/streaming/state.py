@@ -21,6 +21,9 @@ class BatchState:
         self.root = root.rstrip("/")
         # The last commit, once known (this object is the state's only writer).
         self._last: tuple[int, int | None] | None = None
+        # Folders this object wrote in this run, by name: only these are ever
+        # removed, once a later commit has superseded them.
+        self._written: dict[str, list[str]] = {}
 
     def last(self) -> tuple[int, int | None] | None:
         """(batch id, high mark) of the last committed batch, if any."""
@@ -41,8 +44,41 @@ class BatchState:
             return None
 
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        path = self.path(name, batch_id)
+        df.write.mode("overwrite").parquet(path)
+        self._written.setdefault(name, []).append(path)
+
+    def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write a micro-batch once under the state folder and read it back in
+        the job's own session.
+
+        Spark plans micro-batches without adaptive execution; continuing from
+        the staged copy lets the batch's joins and aggregations coalesce
+        their shuffles, and a re-run batch reads the same rows.
+        """
+        path = self.path("_staged", batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        self._written.setdefault("_staged", []).append(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
 
     def commit(self, batch_id: int, hi: int | None) -> None:
         CommitLog(self.spark, self.root + "/meta").commit(batch_id, hi)
         self._last = (batch_id, hi)
+        self._retire(batch_id)
+
+    def _retire(self, batch_id: int) -> None:
+        """Remove what this object wrote in this run and the commit of
+        ``batch_id`` made obsolete: staged input up to it, and snapshots
+        older than its own."""
+        current = {name: self.path(name, batch_id) for name in self._written}
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name, paths in self._written.items():
+            keep = []
+            for path in paths:
+                if name != "_staged" and path == current[name]:
+                    keep.append(path)
+                    continue
+                p = jvm.org.apache.hadoop.fs.Path(path)
+                p.getFileSystem(conf).delete(p, True)
+            self._written[name] = keep
