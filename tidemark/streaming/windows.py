@@ -13,7 +13,7 @@ from tidemark.session import fresh_work_path
 from tidemark.sources.json_orders import decode_orders
 from tidemark.streaming.changelog import ORDER_SCHEMA
 from tidemark.streaming.ingest import TOPIC_SCHEMA, folder_stream
-from tidemark.streaming.runner import drain
+from tidemark.streaming.runner import drain, stream_session
 
 EARLY_SCHEMA = "sec_code STRING, window_start TIMESTAMP, window_end TIMESTAMP, orders BIGINT, sum_order_price BIGINT"
 
@@ -68,11 +68,13 @@ def final_values(updates: DataFrame) -> DataFrame:
 
 
 @job
-def early_window_results(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
+def early_window_results(
+    spark: SparkSession, data_dir: str, every: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Partial per-window sums emitted at every trigger (each second when
     ``every`` is "1 second") before the window closes, then the final value;
     the result is every emitted update with its batch id."""
-    orders = folder_stream(spark, data_dir, ORDER_SCHEMA, "stock_orders*.parquet")
+    orders = folder_stream(stream_session(spark, state_partitions), data_dir, ORDER_SCHEMA, "stock_orders*.parquet")
     target = fresh_work_path(spark, "early_results", "out")
     checkpoint = fresh_work_path(spark, "early_results", "checkpoint")
     drain(start_early_results(orders, target, checkpoint, every))
