@@ -90,7 +90,10 @@ class ResumableAlerts:
         if last is not None and batch_id <= last[0]:
             return
         prev_id, prior_hi = (last if last is not None else (None, None))
-        batch = self.state.stage(batch.select("msg_offset", "value"), batch_id)
+        raw = batch.select("msg_offset", "value")
+        staged = self.state.stage(raw, batch_id)
+        keep = staged is raw
+        batch = staged
         decoded = decode_orders(batch, fields=RATIO_FIELDS, with_raw_ts=True)
         timed = decoded.withColumn(
             "_et", F.unix_micros(epoch_text_to_timestamp(F.col("ts_raw"), digits_only=True))
@@ -98,9 +101,10 @@ class ResumableAlerts:
         seen = self._read("seen", prev_id)
         if seen is not None:
             timed = timed.join(seen.select("msg_offset"), "msg_offset", "left_anti")
-        # A micro-batch is bounded by the trigger's limits; keep its decoded
-        # rows for the several passes below instead of decoding them again.
-        timed = timed.persist()
+        if keep:
+            # An unstaged micro-batch is bounded by the trigger's limits; keep
+            # its decoded rows for the passes below instead of decoding again.
+            timed = timed.persist()
         batch_max = timed.agg(F.max("_et")).first()[0]
         marked = arrival_prior_max(timed, "msg_offset", F.col("_et"), "_hi")
         high = F.greatest(F.col("_hi"), F.lit(prior_hi).cast("bigint"))
@@ -121,7 +125,8 @@ class ResumableAlerts:
             open_seen = seen.unionByName(open_seen)
         still_open = F.col("window_start") + self.size > F.lit(new_hi).cast("bigint") - self.delay
         self.state.write("seen", batch_id, open_seen.where(still_open))
-        timed.unpersist()
+        if keep:
+            timed.unpersist()
         self._commit(batch_id, new_hi)
 
     def flush(self) -> None:

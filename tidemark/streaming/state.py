@@ -49,13 +49,18 @@ class BatchState:
         self._written.setdefault(name, []).append(path)
 
     def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write a micro-batch once under the state folder and read it back in
-        the job's own session.
+        """The micro-batch, written once under the state folder and read back
+        in the job's own session when that pays.
 
-        Spark plans micro-batches without adaptive execution; continuing from
-        the staged copy lets the batch's joins and aggregations coalesce
-        their shuffles, and a re-run batch reads the same rows.
+        Spark plans micro-batches without adaptive execution, so their joins
+        and aggregations use ``spark.sql.shuffle.partitions`` as is. When that
+        is well above the cluster's parallelism (many near-empty tasks), the
+        staged copy lets adaptive execution coalesce the batch's shuffles;
+        otherwise the batch is used as it is.
         """
+        partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        if partitions <= 2 * self.spark.sparkContext.defaultParallelism:
+            return batch
         path = self.path("_staged", batch_id)
         batch.write.mode("overwrite").parquet(path)
         self._written.setdefault("_staged", []).append(path)
