@@ -53,7 +53,7 @@ def partition_commit(spark: SparkSession, data_dir: str, target: str | None = No
     table = "page_views_" + uuid.uuid4().hex[:12]
     register_partitioned_table(spark, table, PAGE_VIEW_SCHEMA, "dt", target)
     # The committed partitions are few (one per day): their names come to the
-    # driver to publish markers and catalog entries.
+    # Spark driver to publish markers and catalog entries.
     for row in status.where("committed").select("dt").collect():
         write_success_marker(spark, partition_folder(target, "dt", row["dt"]))
         add_partition(spark, table, "dt", row["dt"])
