@@ -13,6 +13,7 @@ BATCH_JOBS = [
     surveillance.self_trade_windowed,
     surveillance.daily_self_trade_report,
     surveillance.self_trade_account_ranking,
+    surveillance.quick_round_trips,
     windows.tumble_sum,
     windows.volume_window_carry,
     windows.late_order_audit,
@@ -27,6 +28,8 @@ BATCH_JOBS = [
     joins.order_confirm_window_pairs,
     joins.order_confirm_cogroup,
     joins.fill_ratio_by_account,
+    joins.self_trade_running,
+    joins.order_dedup,
     grouping.group_collect,
     grouping.nested_totals,
     grouping.merge_count_maps,
