@@ -83,3 +83,16 @@ def test_emit_all_stream_releases_closed_windows(spark, data_dir, tmp_path):
         "msg_offset", F.window(F.timestamp_micros("ts_long"), "3 seconds").start.alias("window_start"),
         "order_no", "sec_code", "order_type")))
     assert set(got) <= every
+
+
+def test_idname_lines_stream_renders_closed_windows(spark, data_dir, tmp_path):
+    lines = spark.readStream.schema("line_no BIGINT, line STRING").option("pathGlobFilter", "idname_lines*.parquet").parquet(data_dir)
+    q = (
+        sw.idname_lines_stream(lines).writeStream.outputMode("append").format("memory").queryName("idname_stream")
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    drain(q)
+    got = {r.line_no: r.rendered for r in spark.table("idname_stream").collect()}
+    batch = {r.line_no: r.rendered for r in wn.idname_window_tag(spark, data_dir).collect()}
+    # One micro-batch: nothing is late yet, so every emitted line renders as in batch where batch kept it.
+    assert got and all(got[k] == batch[k] for k in got if k in batch)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.text import is_blank, parse_long
+from tidemark.functions.columns import render
+from tidemark.plans.windows import IDNAME_TEMPLATE
+from tidemark.sources.lines import decode_comma_events
 from tidemark.plans.job import job
 from tidemark.session import fresh_work_path
 from tidemark.sources.json_orders import decode_orders
@@ -134,14 +136,33 @@ def volume_carry_stream(orders: DataFrame, seconds: int = 10, delay: str = "2 se
 
 
 def idname_lines_stream(lines: DataFrame, seconds: int = 10, delay: str = "2 seconds") -> DataFrame:
-    """Comma lines tagged with their window bounds under a 2 s watermark."""
-    parts = F.split(F.col("line"), ",", 3)
-    parsed = lines.where(~is_blank(F.col("line"))).select(
-        "line_no", F.get(parts, 0).alias("id"), F.get(parts, 1).alias("name"), parse_long(F.get(parts, 2)).alias("ts")
-    ).where(F.col("ts").isNotNull())
-    return parsed.withColumn("event_ts", F.timestamp_millis("ts")).withWatermark("event_ts", delay).withColumn(
-        "w", F.window("event_ts", f"{seconds} seconds")
+    """Comma lines rendered with their window bounds (epoch milliseconds),
+    released when a 2 s watermark closes the window (late lines dropped)."""
+    parsed = decode_comma_events(lines)
+    timed = parsed.withColumn("event_ts", F.timestamp_millis("ts")).withWatermark("event_ts", delay)
+    held = timed.groupBy(F.window("event_ts", f"{seconds} seconds").alias("w"), "id").agg(
+        F.collect_list(F.struct("line_no", "name", "ts")).alias("_rows")
     )
+    rows = held.select("id", F.col("w"), F.inline("_rows"))
+    start = F.unix_millis(F.col("w.start"))
+    end = F.unix_millis(F.col("w.end"))
+    return rows.select(
+        "line_no", "id", render(IDNAME_TEMPLATE, F.col("id"), F.col("name"), F.col("ts"), start, end).alias("rendered")
+    )
+
+
+@job
+def print_volume_window_carry(spark: SparkSession, data_dir: str, every: str | None = None) -> None:
+    """Print each closed window's volume and carried first record."""
+    orders = folder_stream(stream_session(spark), data_dir, ORDER_SCHEMA, "stock_orders*.parquet")
+    drain(start_console(volume_carry_stream(orders), fresh_work_path(spark, "console_carry"), "append", every))
+
+
+@job
+def print_idname_lines(spark: SparkSession, data_dir: str, every: str | None = None) -> None:
+    """Print each comma line with its window bounds once its window closes."""
+    lines = folder_stream(stream_session(spark), data_dir, "line_no BIGINT, line STRING", "idname_lines*.parquet")
+    drain(start_console(idname_lines_stream(lines), fresh_work_path(spark, "console_idname"), "append", every))
 
 
 @job
