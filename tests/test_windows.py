@@ -85,3 +85,15 @@ def test_window_price_sum_job_round_trip(spark, data_dir):
     a = sorted(map(tuple, direct.select(*key, "sum_order_price", "window_end").collect()), key=repr)
     b = sorted(map(tuple, published.select(*key, "sum_order_price", "window_end").collect()), key=repr)
     assert a == b and len(a) > 0
+
+
+def test_hll_option_is_close_on_larger_groups(spark, data_dir):
+    exact = {(r.sec_code, r.window_start): r.approx_accounts for r in wn.approx_distinct_accounts_window(spark, data_dir).collect()}
+    sketch = {
+        (r.sec_code, r.window_start): r.approx_accounts
+        for r in wn.approx_distinct_accounts_window(spark, data_dir, method="hll").collect()
+    }
+    assert exact.keys() == sketch.keys()
+    big = [k for k, n in exact.items() if n >= 10]
+    assert big
+    assert all(abs(sketch[k] - exact[k]) <= 0.05 * exact[k] for k in big)
