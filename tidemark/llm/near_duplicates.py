@@ -19,8 +19,9 @@ members that are still apart meet each other, under the sketch's bound.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,13 @@ from tidemark.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BAND_RATIO = 1.5
-# Differences fall on segments at random. With this many segments expected to
-# stay untouched, the chance that none does is below 1e-9, so large sets need
-# fewer segments than differences.
+# Up to this many differences a set has more segments than differences. Beyond,
+# it has fewer: differences fall on segments at random, and with this many
+# segments expected to stay untouched, the chance that none does is below 1e-9.
+COUNTED_DIFFERENCES = 110
 UNTOUCHED = 24
 # Segments shared by more groups than this are common passages, not copies.
-COMMON = 50
+COMMON = 20
 
 
 @lru_cache(maxsize=None)
@@ -50,7 +52,7 @@ def band_plan(band: int, percent: int) -> tuple[int, int]:
     largest = math.ceil(BAND_RATIO ** (band + 1)) - 1
     differences = 2 * largest * (100 - percent) // (100 + percent)
     segments = differences + differences // 4 + 4
-    while segments > 40 and (segments - 1) * math.exp(-differences / (segments - 1)) >= UNTOUCHED:
+    while differences > COUNTED_DIFFERENCES and (segments - 1) * math.exp(-differences / (segments - 1)) >= UNTOUCHED:
         segments -= 1
     return differences, segments
 
@@ -78,7 +80,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.nda
         starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
         keys.append(mixed(np.bitwise_xor.reduceat(values, starts) + segment[starts] * MULTIPLIER ^ salt))
         spare = len(starts) - differences - 1
-        if spare < 0 and segments > differences:
+        if spare < 0 and differences <= COUNTED_DIFFERENCES:
             # Too many empty segments: single shingles find partners of the same kind.
             keys.append(mixed(values ^ ~salt))
             spare = 0
@@ -172,6 +174,52 @@ def both_ends(pairs: DataFrame, of_nodes: DataFrame) -> DataFrame:
     )
 
 
+def merge_by_pivots(members: DataFrame, test: Callable[[DataFrame], DataFrame], links: DataFrame | None) -> DataFrame | None:
+    """``links`` and those that connect further groups of segments' members.
+
+    Each round compares every member with one of its segment, chosen anew, if
+    the two are still apart. Rounds end when they hardly connect any more;
+    ``pairs_across`` then finds whatever is left.
+    """
+    by_key = Window.partitionBy("key")
+    most = 0
+    for turn in count():
+        labels = None if links is None else connected_components(links)
+        pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).over(by_key)
+        apart = with_labels(members, labels).withColumn("pivot", pivot).where("component <> pivot.component")
+        found = staged(test(apart.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()), "found")
+        size = found.count()
+        if size:
+            links = found if links is None else links.union(found)
+        most = max(most, size)
+        if 20 * size <= most:
+            return links
+
+
+def pairs_across(
+    members: DataFrame, sketches: DataFrame, links: DataFrame | None, allowed: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Pairs that share a segment, are not connected by ``links``, and whose
+    sketches allow a link.
+
+    A segment common to many groups is a shared passage. A document leaves it
+    out as long as it keeps enough other segments to meet every partner.
+    """
+    by_key = Window.partitionBy("key")
+    grouped = with_labels(members, None if links is None else connected_components(links))
+    ends = grouped.withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key))
+    unsettled = ends.where("low <> high").drop("low", "high")
+    common = unsettled.groupBy("key").agg((F.approx_count_distinct("component") > COMMON).alias("common"))
+    dropped = F.sum(F.col("common").cast("int")).over(Window.partitionBy("node"))
+    kept = unsettled.join(common, "key").withColumn("dropped", dropped).where("not common or dropped > spare")
+    kept = staged(kept.select("key", "node", "component").join(sketches.drop("doc_id"), "node"), "unsettled")
+    x, y = (kept.select("key", F.struct("node", "component", "n", "sketch").alias(c)) for c in "xy")
+    apart = (F.col("x.component") < F.col("y.component")) & allowed(F.col("x"), F.col("y"))
+    return x.join(y, (x["key"] == y["key"]) & apart).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")
+    ).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -199,46 +247,29 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         sizes = F.least(x["n"], y["n"]) * 100 >= F.greatest(x["n"], y["n"]) * percent
         return sizes & near
 
-    # Compare members with one of their segment; repeat with others while groups merge.
-    links, labels, turn, apart = None, None, 0, -1
-    while True:
-        grouped = with_labels(members, labels)
-        first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).over(by_key)
-        tries = grouped.withColumn("first", first).where("component <> first.component")
-        tries = tries.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
-        near = both_ends(tries, sketches).where(allowed(F.col("x"), F.col("y")))
-        found = staged(near.select("a", "b"), "near")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels, turn = connected_components(links), turn + 1
-        left = found.count()
-        if apart >= 0 and 2 * left > apart:
-            break
-        apart = left
-
-    def across(labels: DataFrame | None, within: DataFrame | None) -> DataFrame:
-        """Near pairs that share a segment but no group yet."""
-        return across_groups(members, sketches, labels, within, allowed)
-
-    rest = staged(across(labels, None), "rest")
-    links = rest if links is None else links.union(rest)
-    loose = connected_components(links)
-
-    # The sketches only bound the distance: compare the sets themselves.
+    def near(pairs: DataFrame) -> DataFrame:
+        return both_ends(pairs, sketches).where(allowed(F.col("x"), F.col("y"))).select("a", "b")
+
+    found = merge_by_pivots(members, near, None)
+    rest = staged(pairs_across(members, sketches, found, allowed), "rest")
+    candidates = staged(rest if found is None else found.union(rest).distinct(), "candidates")
+    loose = connected_components(candidates)
+
+    # The sketches only bound the distance: compare the sets themselves, for
+    # documents that the candidates connect.
     chosen = sketches.join(loose, "node").select("node", "doc_id")
     sets = staged(shingle_sets(docs.join(chosen, "doc_id").select("node", "text"), words), "sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("x.shingles", "y.shingles"))
         union = F.size("x.shingles") + F.size("y.shingles") - common
-        return staged(both_ends(pairs, sets).where(100 * common >= percent * union).select("a", "b"), "links")
+        return both_ends(pairs, sets).where(100 * common >= percent * union).select("a", "b")
 
-    sure = linked(links.distinct())
-    exact = connected_components(sure)
-    more = linked(across(exact, loose))
-    if not more.isEmpty():
-        exact = connected_components(sure.union(more))
+    inside = members.join(loose, "node").select("node", F.xxhash64("key", "component").alias("key"), "spare")
+    inside = staged(inside, "inside")
+    sure = merge_by_pivots(inside, lambda pairs: linked(near(pairs)), staged(linked(candidates), "links"))
+    more = staged(linked(pairs_across(inside, sketches, sure, allowed)), "links")
+    exact = connected_components(sure.union(more))
 
     placed = with_labels(signed.where("n > 0").select("doc_id", "n", "node"), exact)
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -246,33 +277,6 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     return placed.union(signed.where("n = 0").select("doc_id", "n", "doc_id"))
 
 
-def across_groups(members, sketches, labels, within, allowed) -> DataFrame:
-    """Pairs that share a segment, lie in different groups of ``labels`` (and in
-    the same group of ``within``), and whose sketches allow a link.
-
-    A segment common to many groups is a shared passage. A document leaves it
-    out as long as it keeps enough other segments to meet every partner.
-    """
-    grouped = with_labels(members, labels)
-    if within is not None:
-        inside = within.select("node", F.col("component").alias("outer"))
-        grouped = grouped.join(inside, "node").withColumn("key", F.xxhash64("key", "outer")).drop("outer")
-    by_key = Window.partitionBy("key")
-    open_keys = grouped.withColumn("low", F.min("component").over(by_key)).withColumn(
-        "high", F.max("component").over(by_key)
-    ).where("low <> high")
-    counted = open_keys.groupBy("key").agg(F.approx_count_distinct("component").alias("groups"))
-    open_keys = open_keys.join(counted, "key").withColumn("common", F.col("groups") > COMMON)
-    dropped = F.sum(F.col("common").cast("int")).over(Window.partitionBy("node"))
-    kept = open_keys.withColumn("dropped", dropped).where("not common or dropped > spare")
-    kept = staged(kept.select("key", "node", "component").join(sketches.drop("doc_id"), "node"), "open")
-    x, y = (kept.select("key", F.struct("node", "component", "n", "sketch").alias(c)) for c in "xy")
-    apart = (F.col("x.component") < F.col("y.component")) & allowed(F.col("x"), F.col("y"))
-    return x.join(y, (x["key"] == y["key"]) & apart).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")
-    ).distinct()
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents", "doc_id", "text"))
