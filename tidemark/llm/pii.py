@@ -37,6 +37,9 @@ ANY = "|".join(PATTERNS.values())
 # Every pattern needs one of these, so one quick scan settles most texts.
 HINT = "[0-9@]"
 
+# For trying things out. Pseudonyms made with a key that others know can be undone.
+DEFAULT_KEY = "change-me"
+
 ROUNDS = 8
 # Dates from 1900-01-01 are permuted among the 250 * 292 days that follow.
 FIRST_DAY, DATE_HIGH, DATE_LOW = "1900-01-01", 250, 292
@@ -181,6 +184,6 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.withColumn(text, F.when(t.rlike(HINT) & t.rlike(ANY), bind(found, replace)).otherwise(t))
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Every document's text with pseudonyms in place of personal data."""
     return pseudonymize(read_table(spark, data_dir, "documents", "doc_id", "text"), key)
