@@ -182,7 +182,7 @@ def merge_by_pivots(members: DataFrame, test: Callable[[DataFrame], DataFrame],
     ``pairs_across`` then finds whatever is left.
     """
     by_key = Window.partitionBy("key")
-    most = 0
+    most = 0 if links is None else links.count()
     for turn in count():
         labels = None if links is None else connected_components(links)
         pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).over(by_key)
@@ -192,7 +192,7 @@ def merge_by_pivots(members: DataFrame, test: Callable[[DataFrame], DataFrame],
         if size:
             links = found if links is None else links.union(found)
         most = max(most, size)
-        if 20 * size <= most:
+        if 10 * size <= most:
             return links
 
 
