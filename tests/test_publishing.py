@@ -7,12 +7,12 @@ from tidemark.plans import publishing as pb
 
 def test_json_sink_members_and_nulls(spark, data_dir, tmp_path):
     target = str(tmp_path / "topic")
-    out = pb.json_sink(spark, data_dir, target=target)
+    out = pb.json_sink(spark, data_dir, target=target, batch_id=1)
     n = spark.read.parquet(f"{data_dir}/stock_orders.parquet").select("msg_offset").distinct().count()
     assert out.count() == n
     sample = [json.loads(r.json) for r in out.limit(200).collect()]
     # Re-publishing the same batch replaces it: still one row per offset.
-    again = pb.json_sink(spark, data_dir, target=target)
+    again = pb.json_sink(spark, data_dir, target=target, batch_id=1)
     assert again.count() == n
     assert all(len(obj) == 13 for obj in sample)
     assert any(v is None for obj in sample for v in obj.values())
@@ -63,3 +63,19 @@ def test_nested_roundtrip_values_unchanged(spark, data_dir, tmp_path):
     out = pb.nested_parquet_roundtrip(spark, data_dir, target=str(tmp_path / "nested2"))
     flat = out.select("id", "name", "group1.user_id", "group1.score")
     assert rows_of(flat) == rows_of(src)
+
+
+def test_repeated_runs_add_up_and_replays_do_not(spark, data_dir, small_dir, tmp_path):
+    from tidemark.plans import enrichment, publishing
+
+    target = str(tmp_path / "topic")
+    first = publishing.json_sink(spark, small_dir, target).count()
+    both = publishing.json_sink(spark, data_dir, target, batch_id=5).count()
+    assert both > first
+    assert publishing.json_sink(spark, data_dir, target, batch_id=5).count() == both
+
+    table = str(tmp_path / "table")
+    goods = {r.goods_id for r in enrichment.keyed_upsert(spark, small_dir, table).collect()}
+    later = {r.goods_id for r in enrichment.keyed_upsert(spark, data_dir, table).collect()}
+    own = {r.goods_id for r in enrichment.keyed_upsert(spark, data_dir).collect()}
+    assert later == goods | own

@@ -63,6 +63,16 @@ def test_redelivered_copy_in_later_batch_counts_once(spark, tmp_path):
     assert len(got) == 1 and got[0].alert_percent == 1.0
 
 
+def test_drained_runs_resume_without_losing_alerts(spark, data_dir, tmp_path):
+    msgs = spark.read.parquet(f"{data_dir}/order_messages.parquet")
+    folder = str(tmp_path / "topic")
+    bounds = _bounds(msgs, 3)
+    for i in range(3):
+        _write_ranges(spark, msgs, folder, f"order_messages{i}", bounds[i : i + 1])
+        job = st.run_resumable_alerts(spark, folder, str(tmp_path / "state"), str(tmp_path / "ck"))
+    assert rows_of(job.alerts()) == rows_of(sv.self_trade_alert(spark, data_dir))
+
+
 def test_crash_after_writes_restarts_cleanly(spark, data_dir, tmp_path):
     msgs = spark.read.parquet(f"{data_dir}/order_messages.parquet")
     folder = str(tmp_path / "topic")

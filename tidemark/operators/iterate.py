@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +27,13 @@ def feedback_iterate(
     value: str,
     step: Callable[[Column], Column],
     keep: Callable[[Column], Column],
-    max_rounds: int = 1000,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """All emitted rows: the seeds, then ``step`` applied to each fed-back
     value for as long as ``keep`` holds."""
     emitted = [seeds]
     frontier = seeds
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         frontier = frontier.withColumn(value, step(F.col(value))).where(keep(F.col(value)))
         if i % checkpoint_every == 0:
             frontier = frontier.checkpoint()

@@ -13,6 +13,7 @@ to them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,17 @@ def route_first(
     return df.select(F.explode(F.filter(names, lambda n: n.isNotNull())).alias(route_col), *df.columns)
 
 
-def write_routes(df: DataFrame, path: str, route_col: str, batch_id: int) -> None:
-    """Write each route to its own folder ``<path>/<route_col>=<route>``,
-    replacing only this batch's files (dynamic partition overwrite)."""
+def new_batch_id() -> int:
+    """An id that no earlier batch has."""
+    return uuid.uuid4().int >> 65
+
+
+def write_routes(df: DataFrame, path: str, route_col: str, batch_id: int | None = None) -> None:
+    """Write each route to its own folder ``<path>/<route_col>=<route>``.
+
+    Without a batch id the rows are added; with one they replace only that
+    batch's files (dynamic partition overwrite), as a replay should."""
+    batch_id = new_batch_id() if batch_id is None else batch_id
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")

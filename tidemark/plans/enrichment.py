@@ -42,8 +42,8 @@ def _enrich_and_upsert(spark: SparkSession, facts: DataFrame, dim: DataFrame, ta
     enriched = facts.join(_named(dim), DIM_KEYS, "left").select(
         F.col("goods_id").alias("id"), "channel", F.col("dt").alias("pv"), "name", "msg_offset"
     )
-    table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "channel_enriched"), ["id"], order="msg_offset")
-    table.upsert(enriched, 0)
+    table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "channel_enriched"), ["id"], order="msg_offset", merge="max")
+    table.upsert(enriched)
     return table.read().select("id", "channel", "pv", "name")
 
 
@@ -81,8 +81,8 @@ def channel_lookup_enrich(spark: SparkSession, data_dir: str, table_path_: str |
     written = fresh_work_path(spark, "channel_lookup_rows")
     rows.write.parquet(written)
     rows = spark.read.parquet(written)
-    table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "channel_lookup"), ["id"], order="msg_offset")
-    table.upsert(rows.where(F.col("id").isNotNull()), 0)
+    table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "channel_lookup"), ["id"], order="msg_offset", merge="max")
+    table.upsert(rows.where(F.col("id").isNotNull()))
     return rows
 
 
@@ -110,16 +110,16 @@ def keyed_upsert(spark: SparkSession, data_dir: str, table_path_: str | None = N
     hits = read_table(spark, data_dir, "channel_hits", "goods_id", "msg_offset", "channel", "dt", "proc_ts").where(
         F.col("goods_id").isNotNull()
     )
-    table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "keyed_upsert"), ["goods_id"], order="msg_offset")
+    table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "keyed_upsert"), ["goods_id"], order="msg_offset", merge="max")
     if batches <= 1:
-        table.upsert(hits, 0)
+        table.upsert(hits)
     else:
         bounds = hits.agg(F.min("msg_offset"), F.max("msg_offset")).first()
         lo, hi = bounds[0], bounds[1]
         step = (hi - lo) // batches + 1
         for b in range(batches):
             part = hits.where((F.col("msg_offset") >= lo + b * step) & (F.col("msg_offset") < lo + (b + 1) * step))
-            table.upsert(part, b)
+            table.upsert(part)
     return table.read().select("goods_id", "msg_offset", "channel", "dt", "proc_ts")
 
 
@@ -137,8 +137,8 @@ def user_score_upsert(spark: SparkSession, data_dir: str, table_path_: str | Non
     dim = read_table(spark, data_dir, "user_scores", "id", "user_id", "score").where(F.col("user_id").isNotNull())
     scores = dim.groupBy("user_id").agg(F.max_by("score", "id").alias("score"))
     scored = latest.join(scores, "user_id", "left").select("id", "first", "last", "score", "msg_offset")
-    table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "user_scores_upserted"), ["id"], order="msg_offset")
-    table.upsert(scored, 0)
+    table = KeyedTable(spark, table_path_ or fresh_work_path(spark, "user_scores_upserted"), ["id"], order="msg_offset", merge="max")
+    table.upsert(scored)
     return table.read().select("id", "first", "last", "score")
 
 

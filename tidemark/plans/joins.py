@@ -152,11 +152,17 @@ def _net_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Sinks of the multi-insert and the exact security code each one takes.
+def _ddl(df: DataFrame) -> str:
+    """The columns of ``df`` as a schema to read them back with, which also
+    holds when nothing was written."""
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+
+
 MULTI_SINK_ROUTES = [("side_output_01", "SEC00001"), ("side_output_02", "SEC00002")]
 
 
 @job
-def sec_route_multi_sink(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int = 0) -> DataFrame:
+def sec_route_multi_sink(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int | None = None) -> DataFrame:
     """Route the net join rows to two sinks by exact security code.
 
     One pass writes both sinks (one folder each); the result is their content.
@@ -165,11 +171,12 @@ def sec_route_multi_sink(spark: SparkSession, data_dir: str, target: str | None
     routed = route_all(rows, [(name, F.col("sec_code") == code) for name, code in MULTI_SINK_ROUTES])
     target = target or fresh_work_path(spark, "multi_sink")
     write_routes(routed, target, "sink", batch_id)
-    return spark.read.parquet(target).select("sink", "sec_code", "order_type")
+    schema = f"{_ddl(routed.drop('sink'))}, sink STRING, batch_id BIGINT"
+    return spark.read.schema(schema).parquet(target).select("sink", "sec_code", "order_type")
 
 
 @job
-def sec_side_output(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int = 0) -> DataFrame:
+def sec_side_output(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int | None = None) -> DataFrame:
     """Every net join row to 'main'; the first case-insensitive security match
     also to side output 'p1' (sec_code, order_type) or 'p2' (sec_code, order_no)."""
     rows = _net_join_rows(spark, data_dir).withColumnRenamed("confirm_order_no", "order_no")
@@ -183,7 +190,8 @@ def sec_side_output(spark: SparkSession, data_dir: str, target: str | None = Non
     )
     target = target or fresh_work_path(spark, "side_outputs")
     write_routes(shaped, target, "route", batch_id)
-    return spark.read.parquet(target).select("route", "sec_code", "order_type", "order_no")
+    schema = f"{_ddl(shaped.drop('route'))}, route STRING, batch_id BIGINT"
+    return spark.read.schema(schema).parquet(target).select("route", "sec_code", "order_type", "order_no")
 
 
 @job

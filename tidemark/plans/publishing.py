@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.joins import ORDER_COLUMNS
+from tidemark.operators.routing import new_batch_id
 from tidemark.session import fresh_work_path
 from tidemark.sinks.json_sink import json_value
 from tidemark.sinks.partitions import (
@@ -24,13 +25,13 @@ from tidemark.plans.job import job
 
 
 @job
-def json_sink(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int = 0) -> DataFrame:
+def json_sink(spark: SparkSession, data_dir: str, target: str | None = None, batch_id: int | None = None) -> DataFrame:
     """Order rows appended to a topic folder as JSON objects, null members
-    written explicitly; re-running a batch id replaces that batch's files, so
-    each row lands once. The result is the published topic, read back."""
+    written explicitly; every run adds a new batch, while a given batch id replaces
+    that batch's files, so a replay lands once. The result is the published topic, read back."""
     rows = once_per(read_table(spark, data_dir, "stock_orders", *ORDER_COLUMNS), "msg_offset")
     target = target or fresh_work_path(spark, "order_topic_json")
-    out = rows.select(json_value(rows).alias("value"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    out = rows.select(json_value(rows).alias("value"), F.lit(new_batch_id() if batch_id is None else batch_id).cast("bigint").alias("batch_id"))
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(target)
     back = spark.read.text(target)
     return back.select(F.get_json_object("value", "$.msg_offset").cast("bigint").alias("msg_offset"), F.col("value").alias("json"))

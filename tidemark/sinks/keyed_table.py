@@ -92,9 +92,13 @@ class KeyedTable:
             return None
         return self.spark.read.parquet(self._version(last))
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> bool:
-        """Apply one batch; returns False when the batch was already applied."""
+    def upsert(self, batch: DataFrame, batch_id: int | None = None) -> bool:
+        """Apply one batch; returns False when the batch was already applied.
+
+        Without a batch id the batch is a new one; an id marks a possible replay."""
         last = self.last_batch()
+        if batch_id is None:
+            batch_id = 0 if last is None else last + 1
         if last is not None and batch_id <= last:
             return False
         rows = batch if self.null_keys else batch.where(" AND ".join(f"`{k}` IS NOT NULL" for k in self.key))
@@ -108,7 +112,10 @@ class KeyedTable:
                 cond = [current[k].eqNullSafe(keys[k]) for k in self.key]
                 rows = current.join(keys, cond, "left_anti").unionByName(rows)
             elif self.merge == "max":
-                rows = latest_per_key(current.unionByName(rows), self.key, self.order)
+                # At equal order the batch wins over the stored row.
+                both = current.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
+                both = both.withColumn("_turn", F.struct(self.order, "_new"))
+                rows = latest_per_key(both, self.key, "_turn").drop("_turn", "_new")
             else:
                 values = [c for c in current.columns if c not in self.key]
                 rows = current.unionByName(rows).groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])

@@ -61,6 +61,7 @@ class ResumableAlerts:
         self.delay = delay_seconds * 1_000_000
         self.sink = KeyedTable(spark, self.root + "/alerts", GROUPS, null_keys=True)
         self.state = BatchState(spark, self.root)
+        self.shows_open = False
 
     # -- state -------------------------------------------------------------
     def last_commit(self) -> tuple[int, int | None] | None:
@@ -76,14 +77,13 @@ class ResumableAlerts:
         self.state.commit(batch_id, hi)
 
     # -- per batch ---------------------------------------------------------
-    def _emit(self, partials: DataFrame, sink_batch: int) -> None:
-        alerts = ratio_from_partials(partials, GROUPS).select(
+    def _alerts_of(self, partials: DataFrame) -> DataFrame:
+        return ratio_from_partials(partials, GROUPS).select(
             "sec_code",
             "alert_percent",
             F.timestamp_micros("window_start").alias("window_start"),
             epoch_seconds(F.timestamp_micros(F.col("window_start") + self.size)).alias("window_end"),
         )
-        self.sink.upsert(alerts, sink_batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last = self.last_commit()
@@ -117,7 +117,7 @@ class ResumableAlerts:
         previous = self._read("partials", prev_id)
         merged = fresh if previous is None else merge_partials(previous.unionByName(fresh), GROUPS)
         closes = F.col("window_start") + self.size <= F.lit(new_hi).cast("bigint") - self.delay
-        self._emit(merged.where(closes), batch_id)
+        self.sink.upsert(self._alerts_of(merged.where(closes)), batch_id)
         self.state.write("partials", batch_id, merged.where(~closes))
 
         open_seen = kept.select("msg_offset", "window_start")
@@ -130,22 +130,23 @@ class ResumableAlerts:
         self._commit(batch_id, new_hi)
 
     def flush(self) -> None:
-        """Emit every window still open (end of a bounded input)."""
-        last = self.last_commit()
-        if last is None:
-            return
-        partials = self._read("partials", last[0])
-        if partials is not None:
-            sink_last = self.sink.last_batch()
-            self._emit(partials, (sink_last if sink_last is not None else last[0]) + 1)
+        """Show windows still open as well (end of a bounded input).
+
+        They stay in the job's state and are not written to the sink, so later
+        input can still change them.
+        """
+        self.shows_open = True
 
     def alerts(self) -> DataFrame:
         out = self.sink.read()
         if out is None:
-            return self.spark.createDataFrame(
+            out = self.spark.createDataFrame(
                 [], "sec_code STRING, alert_percent DOUBLE, window_start TIMESTAMP, window_end DOUBLE"
             )
-        return out.select(*ALERT_COLUMNS)
+        out = out.select(*ALERT_COLUMNS)
+        last = self.last_commit() if self.shows_open else None
+        partials = None if last is None else self._read("partials", last[0])
+        return out if partials is None else out.unionByName(self._alerts_of(partials).select(*ALERT_COLUMNS))
 
 
 def run_resumable_alerts(
@@ -164,7 +165,7 @@ def run_resumable_alerts(
 
     Checkpoints source offsets and state every ``trigger_every`` (e.g.
     "30 seconds"); with the default ``availableNow`` trigger it stops once
-    the folder is drained and, with ``flush``, emits the windows still open.
+    the folder is drained and, with ``flush``, the result shows the windows still open.
     A failed run restarts from the checkpoint up to ``restarts`` times,
     ``restart_delay_seconds`` apart."""
     job_state = ResumableAlerts(spark, state_root)
