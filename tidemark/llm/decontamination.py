@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.llm.common import staged
 from tidemark.llm.shingles import ngram_hashes, word_hashes
@@ -98,11 +99,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_types = {c: t for c, t in [*docs.dtypes, *items.dtypes] if c in ("doc_id", "item_id")}
     schema = f"doc_id {id_types['doc_id']}, item_id {id_types['item_id']}, score double, end_word long"
-    found = [_leaks_of_block(docs, block, min_score, schema) for block in item_blocks(items)]
+    item_type = to_arrow_type(items.schema["item_id"].dataType)
+    found = [_leaks_of_block(docs, block, min_score, schema, item_type) for block in item_blocks(items)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
-def _leaks_of_block(docs: DataFrame, block: list[tuple[int, np.ndarray]], min_score: float, schema: str) -> DataFrame:
+def _leaks_of_block(
+    docs: DataFrame, block: list[tuple[int, np.ndarray]], min_score: float, schema: str, item_type: pa.DataType
+) -> DataFrame:
     own = [np.unique(ngram_hashes(words, min(SEED_WORDS, len(words)))) for _, words in block]
     grams = np.unique(np.concatenate(own))
     frequency = count_grams(docs, grams)
@@ -132,7 +136,9 @@ def _leaks_of_block(docs: DataFrame, block: list[tuple[int, np.ndarray]], min_sc
                     if score >= min_score * len(item):
                         rows.append((doc_id.as_py(), item_id, score / len(item), end))
             if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["doc_id", "item_id", "score", "end_word"])
+                types = [batch.schema.field(0).type, item_type, pa.float64(), pa.int64()]
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
+                yield pa.record_batch(columns, names=["doc_id", "item_id", "score", "end_word"])
 
     return docs.mapInArrow(align, schema)
 
