@@ -22,6 +22,7 @@ from tidemark.sources.tables import read_table
 
 WINDOW = 20
 ANCHOR_WORDS = 8
+BATCH_WINDOWS = 500_000
 
 
 def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +61,20 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, seeds in zip(batch.column(0), batch.column(1), batch.column(2)):
+            rows, starts, hashes, held = [], [], [], 0
+            for k, (text, seeds) in enumerate(zip(batch.column(1), batch.column(2))):
                 words = word_hashes(text.as_py())
                 _, value = window_anchors(words, window)
-                seeded = np.isin(value, np.array(seeds.values).view(np.uint64))
-                start = np.flatnonzero(seeded)
-                hashes = ngram_hashes(words, window)[start].view(np.int64)
-                ids = pa.repeat(doc_id, len(start))
-                yield pa.record_batch([ids, pa.array(start, pa.int32()), pa.array(hashes)], names=["doc_id", "start", "hash"])
+                start = np.flatnonzero(np.isin(value, np.array(seeds.values).view(np.uint64)))
+                rows.append(np.full(len(start), k))
+                starts.append(start)
+                hashes.append(ngram_hashes(words, window)[start].view(np.int64))
+                held += len(start)
+                if held > BATCH_WINDOWS or k + 1 == len(batch):
+                    ids = batch.column(0).take(pa.array(np.concatenate(rows), pa.int64()))
+                    columns = [ids, pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(hashes))]
+                    yield pa.record_batch(columns, names=["doc_id", "start", "hash"])
+                    rows, starts, hashes, held = [], [], [], 0
 
     windows = docs.join(seeds, "doc_id").select("doc_id", "text", "seeds").mapInArrow(
         extend, f"doc_id {doc_type}, start int, hash long"
