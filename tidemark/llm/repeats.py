@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.llm.common import staged
 from tidemark.llm.shingles import ngram_hashes, word_hashes
 from tidemark.sources.tables import read_table
 
@@ -45,19 +46,25 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, values = [], []
+            rows, values, times = [], [], []
             for k, text in enumerate(batch.column(1)):
                 place, value = window_anchors(word_hashes(text.as_py()), window)
                 fresh = np.flatnonzero(np.r_[True, place[1:] != place[:-1]]) if len(place) else place
-                ids.append(np.full(len(fresh), k))
-                values.append(value[fresh].view(np.int64))
-            at = pa.array(np.concatenate(ids) if ids else [], pa.int64())
-            found = pa.array(np.concatenate(values) if values else [], pa.int64())
-            yield pa.record_batch([batch.column(0).take(at), found], names=["doc_id", "anchor"])
-
-    places = docs.mapInArrow(anchors, f"doc_id {doc_type}, anchor long")
-    repeated = places.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1")
-    seeds = repeated.groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
+                found, found_times = np.unique(value[fresh], return_counts=True)
+                rows.append(np.full(len(found), k))
+                values.append(found.view(np.int64))
+                times.append(found_times)
+            if rows:
+                ids = batch.column(0).take(pa.array(np.concatenate(rows), pa.int64()))
+                columns = [ids, pa.array(np.concatenate(values)), pa.array(np.concatenate(times), pa.int64())]
+                yield pa.record_batch(columns, names=["doc_id", "anchor", "times"])
+
+    # An anchor or window of a common passage has very many rows. They are
+    # counted before the shuffle and joined with one row for each value, a join
+    # that Spark splits over tasks.
+    anchored = staged(docs.mapInArrow(anchors, f"doc_id {doc_type}, anchor long, times long"), "anchors")
+    repeated = anchored.groupBy("anchor").agg(F.sum("times").alias("total")).where("total > 1").select("anchor")
+    seeds = anchored.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,19 +83,19 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     yield pa.record_batch(columns, names=["doc_id", "start", "hash"])
                     rows, starts, hashes, held = [], [], [], 0
 
-    windows = docs.join(seeds, "doc_id").select("doc_id", "text", "seeds").mapInArrow(
-        extend, f"doc_id {doc_type}, start int, hash long"
-    )
+    seeded = docs.join(seeds, "doc_id").select("doc_id", "text", "seeds")
+    windows = staged(seeded.mapInArrow(extend, f"doc_id {doc_type}, start int, hash long"), "windows")
     place = F.struct("doc_id", "start")
-    first = F.min(place).over(Window.partitionBy("hash"))
-    later = windows.withColumn("first", first).where(place != F.col("first"))
+    first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    later = windows.join(first, "hash").where(place != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words joined
     by one space. Windows are judged on the input, not on what is left. Null
-    and blank texts have no words."""
+    and blank texts have no words. A ``doc_id`` should name one text: rows that
+    repeat it are not compared with each other."""
     starts = find_repeats(docs, window)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -101,6 +108,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 edges = np.zeros(len(words) + 1, np.int64)
                 if starts.is_valid:
                     at = np.array(starts.values)
+                    at = at[at + window <= len(words)]
                     edges[at] += 1
                     edges[at + window] -= 1
                     covered = np.cumsum(edges[:-1]) > 0
