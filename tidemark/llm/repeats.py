@@ -61,10 +61,12 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     # An anchor or window of a common passage has very many rows. They are
     # counted before the shuffle and joined with one row for each value, a join
-    # that Spark splits over tasks.
-    anchored = staged(docs.mapInArrow(anchors, f"doc_id {doc_type}, anchor long, times long"), "anchors")
-    repeated = anchored.groupBy("anchor").agg(F.sum("times").alias("total")).where("total > 1").select("anchor")
-    seeds = anchored.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
+    # that Spark splits over tasks as both its sides come straight from files.
+    anchored = docs.mapInArrow(anchors, f"doc_id {doc_type}, anchor long, times long")
+    totals = anchored.groupBy("anchor").agg(F.sum("times").alias("total"))
+    repeated = staged(totals.where("total > 1").select("anchor"), "anchors")
+    seeds = anchored.select("doc_id", "anchor").join(repeated, "anchor")
+    seeds = seeds.groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,19 +77,28 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 start = np.flatnonzero(np.isin(value, np.array(seeds.values).view(np.uint64)))
                 rows.append(np.full(len(start), k))
                 starts.append(start)
-                hashes.append(ngram_hashes(words, window)[start].view(np.int64))
+                found = ngram_hashes(words, window)[start].view(np.int64)
+                again = np.ones(len(found), bool)
+                again[np.unique(found, return_index=True)[1]] = False
+                hashes.append(np.ma.array(found, mask=again))
                 held += len(start)
                 if held > BATCH_WINDOWS or k + 1 == len(batch):
                     ids = batch.column(0).take(pa.array(np.concatenate(rows), pa.int64()))
-                    columns = [ids, pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(hashes))]
+                    found = np.ma.concatenate(hashes)
+                    found = pa.array(found.data, mask=np.ma.getmaskarray(found))
+                    columns = [ids, pa.array(np.concatenate(starts), pa.int32()), found]
                     yield pa.record_batch(columns, names=["doc_id", "start", "hash"])
                     rows, starts, hashes, held = [], [], [], 0
 
+    # A window without a hash repeats an earlier one of its own document.
     seeded = docs.join(seeds, "doc_id").select("doc_id", "text", "seeds")
     windows = staged(seeded.mapInArrow(extend, f"doc_id {doc_type}, start int, hash long"), "windows")
-    place = F.struct("doc_id", "start")
-    first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(first, "hash").where(place != F.col("first"))
+    owners = windows.where("hash IS NOT NULL").groupBy("hash").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
+    shared = staged(owners.where("first < last").select("hash", "first"), "shared_windows")
+    later = windows.join(shared, "hash").where("first < doc_id").select("doc_id", "start")
+    later = later.union(windows.where("hash IS NULL").select("doc_id", "start"))
     return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
