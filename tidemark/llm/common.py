@@ -33,5 +33,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     files instead of repeating the work."""
     spark: SparkSession = df.sparkSession
     path = fresh_work_path(spark, "llm", name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
