@@ -129,3 +129,9 @@ def test_json_value_binds_columns_by_position(spark):
     df = spark.createDataFrame([(1, None)], "a long, b string")
     text = df.select(json_value(df, ["a", "b"], ["order_no", "acct_id"]).alias("j")).first().j
     assert json.loads(text) == {"order_no": 1, "acct_id": None}
+
+
+def test_digits_followed_by_a_line_break_are_no_number(spark):
+    # Made-up texts.
+    df = spark.createDataFrame([("5",), ("5\n",), ("5\r",), ("-7",)], "t string")
+    assert [r[0] for r in df.select(parse_long(F.col("t"))).collect()] == [5, None, None, -7]

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, rows_of
 from tidemark.plans import ingest as ing
 from tidemark.sources.json_orders import decode_orders
 from tidemark.sources.lines import decode_goods, decode_ratings, decode_user_csv
@@ -114,3 +114,12 @@ def test_quarantine_keeps_rejects_with_their_text(spark, data_dir, tmp_path):
     got = {r.source: r.n for r in rejects.groupBy("source").agg(F.count("*").alias("n")).collect()}
     assert got == {k: v for k, v in counts.items() if v}
     assert rejects.where("offset is null").count() == 0
+
+
+def test_pruned_scan_reads_only_the_days_asked_for(spark, data_dir, tmp_path):
+    from_file = ing.partition_pruned_scan(spark, data_dir)
+    assert_matches_sql(from_file, data_dir, ing.PARTITION_PRUNED_SCAN_SQL)
+    spark.read.parquet(f"{data_dir}/channel_dim.parquet").write.partitionBy("dt").parquet(str(tmp_path / "channel_dim.parquet"))
+    from_folder = ing.partition_pruned_scan(spark, str(tmp_path))
+    assert "PartitionFilters: [isnotnull(dt" in from_folder._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(from_folder) == rows_of(from_file)

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by decimal digits only, no spaces.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An optional sign followed by decimal digits only: no spaces, no line break at the end.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An optional minus followed by decimal digits only, no spaces.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 # Digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # A decimal number: optional sign, digits, optional fraction and exponent,
 # surrounding white space allowed.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"

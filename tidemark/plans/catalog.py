@@ -20,6 +20,7 @@ JOBS: dict[str, Job] = {
     "daily_self_trade_report": surveillance.daily_self_trade_report,
     "self_trade_account_ranking": surveillance.self_trade_account_ranking,
     "signed_turnover": surveillance.signed_turnover,
+    "partition_pruned_scan": ingest.partition_pruned_scan,
     "drop_blank_rows": surveillance.drop_blank_rows,
     "quick_round_trips": surveillance.quick_round_trips,
     # windows

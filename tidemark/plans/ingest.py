@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.epochs import epoch_text_to_timestamp
 from tidemark.functions.text import SIGNED_DIGITS, parse_long
 from tidemark.session import fresh_work_path
+from tidemark.sources.files import CHANNEL_DIM_SCHEMA, read_day_partitions
 from tidemark.sources.json_orders import (
     ORDER_FIELDS,
     decode_orders,
@@ -352,3 +353,23 @@ c AS (
 SELECT source, count(*) AS records, count(CASE WHEN ok THEN 1 END) AS accepted, count(CASE WHEN NOT ok THEN 1 END) AS rejected
 FROM c GROUP BY source
 """
+
+
+# The days that the pruned scan of the channel dimension reads.
+FIRST_DAY, LAST_DAY = "2026-03-02", "2026-03-06"
+
+
+@job
+def partition_pruned_scan(
+    spark: SparkSession, data_dir: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
+) -> DataFrame:
+    """The channel dimension of some days. Where the table is a folder of
+    ``dt=<day>`` partitions only theirs are read; in one file the day filter is
+    pushed to the scan."""
+    rows = read_day_partitions(spark, f"{data_dir}/channel_dim.parquet", CHANNEL_DIM_SCHEMA, first_day, last_day)
+    return rows.select("channel", "name", "dt", "landed_at")
+
+
+PARTITION_PRUNED_SCAN_SQL = f"""
+SELECT channel, name, dt, landed_at FROM channel_dim WHERE dt BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}'
+"""

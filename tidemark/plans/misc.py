@@ -27,19 +27,20 @@ def nested_outer_joins(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The derived table is the union (without duplicates) of
     * a filtered left join: buy-side confirmations left-joined to the trade
-      reports whose buy account matches (accounts that bought, with the
-      report volume when one exists), and
+      reports whose buy account matches (accounts that bought), and
     * a full outer join of orders' and confirmations' per-account counts
       (accounts seen on either feed).
     Each source order row is matched to the derived rows of its account.
     """
     confirms = once_per(read_table(spark, data_dir, "trade_confirms", "msg_offset", "acct_id", "trade_dir"), "msg_offset")
-    reports = once_per(read_table(spark, data_dir, "match_reports", "report_id", "buy"), "report_id").select(
-        F.try_element_at(F.col("buy"), F.lit("acct_id")).alias("acct_id"),
-        F.try_element_at(F.col("buy"), F.lit("trade_vol")).alias("report_vol"),
-    )
+    # The derived table has one row per account, so each side is reduced to that before the join.
+    reports = read_table(spark, data_dir, "match_reports", "buy").select(
+        F.try_element_at(F.col("buy"), F.lit("acct_id")).alias("acct_id")
+    ).distinct()
     bought = (
         confirms.where(F.lower(F.col("trade_dir")) == "b")
+        .select("acct_id")
+        .distinct()
         .join(reports, "acct_id", "left")
         .select("acct_id", F.lit("confirmed_buy").alias("feed"))
     )

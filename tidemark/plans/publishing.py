@@ -70,8 +70,12 @@ APPEND_DAY = "2026-03-03"
 def static_partition_insert(spark: SparkSession, data_dir: str, table: str | None = None, location: str | None = None) -> DataFrame:
     """Replace archive partition day=2026-03-02 with that day's orders and
     append the 2026-03-03 orders into partition day=2026-03-03."""
-    src = once_per(read_table(spark, data_dir, "stock_orders", "msg_offset", "order_no", "order_price", "ts_long"), "msg_offset")
-    src = src.where(F.col("ts_long").isNotNull()).withColumn("_day", F.date_format(F.timestamp_micros("ts_long"), "yyyy-MM-dd"))
+    orders = read_table(spark, data_dir, "stock_orders", "msg_offset", "order_no", "order_price", "ts_long")
+    # A range of plain numbers reaches the Parquet scan, unlike a test on formatted days.
+    start = F.unix_micros(F.lit(OVERWRITE_DAY).cast("timestamp"))
+    end = F.unix_micros(F.date_add(F.lit(APPEND_DAY).cast("date"), 1).cast("timestamp"))
+    src = once_per(orders.where((F.col("ts_long") >= start) & (F.col("ts_long") < end)), "msg_offset")
+    src = src.withColumn("_day", F.date_format(F.timestamp_micros("ts_long"), "yyyy-MM-dd"))
     view = "archive_source_" + uuid.uuid4().hex[:12]
     src.createOrReplaceTempView(view)
     table = table or "order_archive_" + uuid.uuid4().hex[:12]

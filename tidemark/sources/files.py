@@ -36,20 +36,6 @@ def read_visible(dim: DataFrame, as_of: str, landed_col: str = "landed_at") -> D
     return dim.where(F.col(landed_col) <= F.to_timestamp(F.lit(as_of)))
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stream of the rows of each new Parquet file dropped into ``path``.
-
-    The file source remembers the files it has read in the query's checkpoint,
-    so each file is read exactly once, also across restarts.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def stream_new_partitions(
     spark: SparkSession, path: str, schema: str, start_day: str, day_col: str = "dt"
 ) -> DataFrame:
