@@ -12,8 +12,8 @@ A second parity sketch, in which every shingle flips one bit, filters the
 candidates by its Hamming distance before the sets themselves are compared.
 
 Members of a large group of copies are not paired with each other. Each
-segment's members are compared with one of them, and groups merge; only
-members that are still apart meet each other, under the sketch's bound.
+segment's members are compared with a few of them, which connects most groups;
+only members of groups that are still apart then meet, under the sketch's bound.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +41,8 @@ BAND_RATIO = 1.5
 # segments expected to stay untouched, the chance that none does is below 1e-9.
 COUNTED_DIFFERENCES = 110
 UNTOUCHED = 24
+# Directions in which a segment's members are searched for pivots.
+PIVOTS = (0, -1, 0x3333333333333333, 0x5555555555555555)
 # Segments shared by more groups than this are common passages, not copies.
 COMMON = 20
 
@@ -159,10 +160,8 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sets, "node long, shingles array<long>")
 
 
-def with_labels(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+def with_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
     """``members`` with the group that each node belongs to so far."""
-    if labels is None:
-        return members.withColumn("component", F.col("node"))
     return members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
@@ -174,49 +173,42 @@ def both_ends(pairs: DataFrame, of_nodes: DataFrame) -> DataFrame:
     )
 
 
-def merge_by_pivots(members: DataFrame, test: Callable[[DataFrame], DataFrame], links: DataFrame | None) -> DataFrame | None:
-    """``links`` and those that connect further groups of segments' members.
-
-    Each round compares every member with one of its segment, chosen anew, if
-    the two are still apart. Rounds end when they hardly connect any more;
-    ``pairs_across`` then finds whatever is left.
-    """
-    by_key = Window.partitionBy("key")
-    most = 0 if links is None else links.count()
-    for turn in count():
-        labels = None if links is None else connected_components(links)
-        pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).over(by_key)
-        apart = with_labels(members, labels).withColumn("pivot", pivot).where("component <> pivot.component")
-        found = staged(test(apart.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()), "found")
-        size = found.count()
-        if size:
-            links = found if links is None else links.union(found)
-        most = max(most, size)
-        if 10 * size <= most:
-            return links
+def pivot_pairs(members: DataFrame) -> DataFrame:
+    """Every member of a segment with a few of its members, the pivots: those
+    nearest to each of ``PIVOTS``. The segments that a group of copies shares
+    mostly have the same ones, so a document gets few partners."""
+    nearest = [F.min(F.col("node").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)) for p in PIVOTS]
+    pivots = members.groupBy("key").agg(F.array_distinct(F.array(*nearest)).alias("pivots"))
+    pairs = members.join(pivots, "key").select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
+    return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
 def pairs_across(
-    members: DataFrame, sketches: DataFrame, links: DataFrame | None, allowed: Callable[[Column, Column], Column]
+    members: DataFrame, sketches: DataFrame, labels: DataFrame, allowed: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Pairs that share a segment, are not connected by ``links``, and whose
-    sketches allow a link.
+    """Pairs that share a segment, belong to different groups, and whose
+    sketches allow a link; ``to_a`` and ``to_b`` are their groups.
 
     A segment common to many groups is a shared passage. A document leaves it
     out as long as it keeps enough other segments to meet every partner.
     """
-    by_key = Window.partitionBy("key")
-    grouped = with_labels(members, None if links is None else connected_components(links))
-    ends = grouped.withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key))
-    unsettled = ends.where("low <> high").drop("low", "high")
-    common = unsettled.groupBy("key").agg((F.approx_count_distinct("component") > COMMON).alias("common"))
+    grouped = staged(with_labels(members, labels), "grouped")
+    several = grouped.groupBy("key").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        (F.approx_count_distinct("component") > COMMON).alias("common"),
+    ).where("low <> high")
     dropped = F.sum(F.col("common").cast("int")).over(Window.partitionBy("node"))
-    kept = unsettled.join(common, "key").withColumn("dropped", dropped).where("not common or dropped > spare")
-    kept = staged(kept.select("key", "node", "component").join(sketches.drop("doc_id"), "node"), "unsettled")
-    x, y = (kept.select("key", F.struct("node", "component", "n", "sketch").alias(c)) for c in "xy")
-    apart = (F.col("x.component") < F.col("y.component")) & allowed(F.col("x"), F.col("y"))
+    kept = grouped.join(several, "key").withColumn("dropped", dropped).where("not common or dropped > spare")
+    kept = staged(kept.select("key", "low", "node", "component").join(sketches.drop("doc_id"), "node"), "unsettled")
+    x, y = (kept.select("key", "low", F.struct("node", "component", "n", "sketch").alias(c)) for c in "xy")
+    # A large group nearly always has the lowest number, so its members are
+    # compared with the others of the segment only, not among themselves.
+    x = x.where("x.component > low")
+    apart = (F.col("x.component") > F.col("y.component")) & allowed(F.col("x"), F.col("y"))
     return x.join(y, (x["key"] == y["key"]) & apart).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+        F.col("x.component").alias("to_a"), F.col("y.component").alias("to_b"),
     ).distinct()
 
 
@@ -247,31 +239,32 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         sizes = F.least(x["n"], y["n"]) * 100 >= F.greatest(x["n"], y["n"]) * percent
         return sizes & near
 
-    def near(pairs: DataFrame) -> DataFrame:
-        return both_ends(pairs, sketches).where(allowed(F.col("x"), F.col("y"))).select("a", "b")
+    def sets_of(pairs: DataFrame, known: DataFrame | None) -> DataFrame:
+        """The sets of all documents in ``pairs``, besides the ``known`` ones."""
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        if known is not None:
+            nodes = nodes.join(known, "node", "left_anti")
+        chosen = sketches.join(nodes, "node").select("node", "doc_id")
+        sets = staged(shingle_sets(docs.join(chosen, "doc_id").select("node", "text"), words), "sets")
+        return sets if known is None else known.union(sets)
 
-    found = merge_by_pivots(members, near, None)
-    rest = staged(pairs_across(members, sketches, found, allowed), "rest")
-    candidates = staged(rest if found is None else found.union(rest).distinct(), "candidates")
-    loose = connected_components(candidates)
-
-    # The sketches only bound the distance: compare the sets themselves, for
-    # documents that the candidates connect.
-    chosen = sketches.join(loose, "node").select("node", "doc_id")
-    sets = staged(shingle_sets(docs.join(chosen, "doc_id").select("node", "text"), words), "sets")
-
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("x.shingles", "y.shingles"))
         union = F.size("x.shingles") + F.size("y.shingles") - common
-        return both_ends(pairs, sets).where(100 * common >= percent * union).select("a", "b")
+        return both_ends(pairs, sets).where(100 * common >= percent * union).select(pairs.columns)
+
+    # The sketches only bound the distance; the sets themselves decide.
+    close = both_ends(pivot_pairs(members), sketches).where(allowed(F.col("x"), F.col("y"))).select("a", "b")
+    close = staged(close, "close")
+    sets = sets_of(close, None)
+    groups = connected_components(linked(close, sets))
 
-    inside = members.join(loose, "node").select("node", F.xxhash64("key", "component").alias("key"), "spare")
-    inside = staged(inside, "inside")
-    sure = merge_by_pivots(inside, lambda pairs: linked(near(pairs)), staged(linked(candidates), "links"))
-    more = staged(linked(pairs_across(inside, sketches, sure, allowed)), "links")
-    exact = connected_components(sure.union(more))
+    rest = staged(pairs_across(members, sketches, groups, allowed), "rest")
+    across = linked(rest, sets_of(rest, sets)).select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+    merged = connected_components(across)
 
-    placed = with_labels(signed.where("n > 0").select("doc_id", "n", "node"), exact)
+    placed = with_labels(signed.where("n > 0").select("doc_id", "n", "node"), groups)
+    placed = with_labels(placed.select("doc_id", "n", F.col("component").alias("node")), merged)
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     placed = placed.join(smallest, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     return placed.union(signed.where("n = 0").select("doc_id", "n", "doc_id"))
