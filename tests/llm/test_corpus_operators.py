@@ -171,6 +171,34 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     assert decontamination.find_leaks(empty, items).count() == decontamination.find_leaks(docs, items.where("false")).count() == 0
 
 
+def test_every_copy_above_the_score_is_found(spark):
+    """Copies with 10 to 25 % of their words edited, against aligning everything."""
+    r = random.Random(6)
+    vocabulary = ["".join(r.choices("mnopqrst", k=4)) for _ in range(60)]
+    items = [r.choices(vocabulary, k=n) for n in (2, 3, 4, 6, 9, 14, 25, 40) for _ in range(3)]
+    texts = [r.choices(vocabulary, k=80) for _ in range(20)]
+    for item in items:
+        for share in (0.1, 0.15, 0.2, 0.25):
+            edits = [lambda w: [r.choice(vocabulary)], lambda w: [], lambda w: [w, r.choice(vocabulary)]]
+            copy = [x for w in item for x in (r.choice(edits)(w) if r.random() < share else [w])]
+            texts.append(r.choices(vocabulary, k=15) + copy + r.choices(vocabulary, k=15))
+    # A word put in after every second one leaves no three words together.
+    texts.append([x for i, w in enumerate(items[-1]) for x in ([w, "new"] if i % 2 else [w])])
+    expected = set()
+    for i, text in enumerate(texts):
+        for k, item in enumerate(items):
+            plain = [decontamination.plain_words(" ".join(words)) for words in (item, text)]
+            score, _ = decontamination.local_alignment(*plain)
+            if score >= 0.5 * len(item) and score >= min(3, len(item)):
+                expected.add((i, k, score / len(item)))
+    docs, asked = (
+        spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], f"{key} int, text string")
+        for rows, key in ((texts, "doc_id"), (items, "item_id"))
+    )
+    got = [tuple(x)[:3] for x in decontamination.find_leaks(docs, asked).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_pseudonyms_keep_formats_and_links(spark, docs):
     # Invented personal data and credentials.
     texts = [

@@ -1,10 +1,11 @@
 """Finds training documents that contain benchmark items, also edited ones.
 
-Word trigrams of the items are counted over the whole corpus. Each item's
-rarest half are its seeds: common phrases of the language seed nothing, while
-an item that leaked into many documents keeps seeds. Documents that hold seeds
-of an item are aligned with it word by word (Smith-Waterman), which tolerates
-replaced, missing and added words.
+A document contains an item if the two align well word by word (Smith-Waterman),
+which tolerates replaced, missing and added words. An alignment of score s keeps
+at least s - 1 of the item's word pairs, as every edit parts at most one pair
+more than it costs. So an item can do without its s - 2 most common pairs: each
+copy still holds one of the others, the seeds. Only documents with a seed, and
+with s - 1 pairs of the item close together, are aligned.
 
 The items are a query set: they are sent to the documents in blocks of bounded
 size, so neither their number nor the corpus is limited.
@@ -12,6 +13,7 @@ size, so neither their number nor the corpus is limited.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -26,8 +28,10 @@ from tidemark.llm.common import staged
 from tidemark.llm.shingles import ngram_hashes, word_hashes
 from tidemark.sources.tables import read_table
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 MIN_SCORE = 0.5
+# Fewer matching words than this are no evidence, however short the item.
+MIN_WORDS = 3
 BLOCK_BYTES = 16 << 20
 PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
@@ -54,6 +58,19 @@ def local_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def needed_score(words: int, min_score: float) -> int:
+    """The least alignment score that counts as a copy of an item of ``words`` words."""
+    return max(math.ceil(min_score * words), min(words, MIN_WORDS))
+
+
+def rarest_pairs(pairs: np.ndarray, frequency: np.ndarray, needed: int) -> np.ndarray:
+    """The seeds of an item: its distinct ``pairs`` without the most common
+    ones, which take up at most ``needed`` - 2 places in the item."""
+    found, at, times = np.unique(pairs, return_index=True, return_counts=True)
+    order = np.argsort(-frequency[at], kind="stable")
+    return found[order[np.cumsum(times[order]) > needed - 2]]
+
+
 def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
     """(item_id, words) of all items that have words, in blocks of bounded size."""
     block, size = [], 0
@@ -93,8 +110,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     that contains a benchmark item.
 
     ``score`` is the alignment's score divided by the item's words: 1 for a
-    verbatim copy, whatever its case and punctuation. Items of fewer words than
-    a seed must occur verbatim. Null and blank texts match nothing.
+    verbatim copy, whatever its case and punctuation. Every copy that scores at
+    least ``min_score`` is found; items of up to ``MIN_WORDS`` words must occur
+    verbatim. Null and blank texts match nothing.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_types = {c: t for c, t in [*docs.dtypes, *items.dtypes] if c in ("doc_id", "item_id")}
@@ -107,16 +125,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
 def _leaks_of_block(
     docs: DataFrame, block: list[tuple[int, np.ndarray]], min_score: float, schema: str, item_type: pa.DataType
 ) -> DataFrame:
-    own = [np.unique(ngram_hashes(words, min(SEED_WORDS, len(words)))) for _, words in block]
+    own = [ngram_hashes(words, min(SEED_WORDS, len(words))) for _, words in block]
+    needed = [needed_score(len(words), min_score) for _, words in block]
     grams = np.unique(np.concatenate(own))
     frequency = count_grams(docs, grams)
     seeds = defaultdict(list)
-    for i, item_grams in enumerate(own):
-        order = np.argsort(frequency[np.searchsorted(grams, item_grams)], kind="stable")
-        for gram in item_grams[order[: max(8, len(order) // 2)]]:
-            seeds[int(gram)].append(i)
+    for i, pairs in enumerate(own):
+        for pair in rarest_pairs(pairs, frequency[np.searchsorted(grams, pairs)], needed[i]):
+            seeds[int(pair)].append(i)
     keys = np.array(sorted(seeds), np.uint64)
-    short = sorted({len(words) for _, words in block if len(words) < SEED_WORDS})
+    own = [np.unique(pairs) for pairs in own]
+    sizes = sorted({min(SEED_WORDS, len(words)) for _, words in block})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,16 +143,16 @@ def _leaks_of_block(
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 words = plain_words(text.as_py())
                 places = defaultdict(list)
-                for n in [*short, SEED_WORDS]:
-                    own = ngram_hashes(words, n)
-                    at = np.searchsorted(keys, own).clip(max=len(keys) - 1)
-                    for place in np.flatnonzero(keys[at] == own):
-                        for i in seeds[int(own[place])]:
+                for n in sizes:
+                    pairs = ngram_hashes(words, n)
+                    at = np.searchsorted(keys, pairs).clip(max=len(keys) - 1)
+                    for place in np.flatnonzero(keys[at] == pairs):
+                        for i in seeds[int(pairs[place])]:
                             places[i].append(place)
                 for i, hits in places.items():
                     item_id, item = block[i]
-                    score, end = best_alignment(item, words, sorted(hits))
-                    if score >= min_score * len(item):
+                    score, end = best_alignment(item, own[i], words, hits, needed[i])
+                    if score >= needed[i]:
                         rows.append((doc_id.as_py(), item_id, score / len(item), end))
             if rows:
                 types = [batch.schema.field(0).type, item_type, pa.float64(), pa.int64()]
@@ -143,21 +162,35 @@ def _leaks_of_block(
     return docs.mapInArrow(align, schema)
 
 
-def best_alignment(item: np.ndarray, words: np.ndarray, hits: list[int]) -> tuple[int, int]:
-    """The best alignment near the seeds: hits closer than the item's length
-    share a stretch of text, and lone hits of a long item are no evidence."""
+def best_alignment(
+    item: np.ndarray, pairs: np.ndarray, words: np.ndarray, hits: list[int], needed: int
+) -> tuple[int, int]:
+    """The best alignment near the seeds found at ``hits`` (rising), if any
+    scores ``needed``. ``pairs`` are the item's distinct word pairs, sorted.
+
+    Such an alignment spans at most ``reach`` words of the text: the item's, and
+    as many added ones as its score can bear."""
+    reach = 2 * len(item) - needed
     best, first = (0, 0), 0
     for k in range(1, len(hits) + 1):
-        if k < len(hits) and hits[k] - hits[k - 1] <= len(item):
+        if k < len(hits) and hits[k] - hits[k - 1] <= reach:
             continue
-        if k - first > 1 or len(item) < 3 * SEED_WORDS:
-            start = max(0, hits[first] - len(item))
-            score, end = local_alignment(item, words[start : hits[k - 1] + 2 * len(item)])
+        start = max(0, hits[first] - reach)
+        near = words[start : hits[k - 1] + reach + 1]
+        if len(item) < SEED_WORDS or holds_pairs(near, pairs, needed - 1, reach):
+            score, end = local_alignment(item, near)
             best = max(best, (score, start + end))
         first = k
     return best
 
 
+def holds_pairs(words: np.ndarray, pairs: np.ndarray, count: int, reach: int) -> bool:
+    """Whether ``reach`` words in a row hold ``count`` of the sorted ``pairs``."""
+    own = ngram_hashes(words, SEED_WORDS)
+    found = np.flatnonzero(pairs[np.searchsorted(pairs, own).clip(max=len(pairs) - 1)] == own)
+    return bool((found[count - 1 :] - found[: max(0, len(found) - count + 1)] < reach).any())
+
+
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without a benchmark item."""
     leaks = staged(find_leaks(docs, items).select("doc_id").distinct(), "leaks")
