@@ -255,6 +255,15 @@ def test_url_rules_and_reputation(spark):
     }
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    urls = [*["http://a.bad.net/"] * 200, *["http://a.good.net/"] * 400, "http://new.bad.net/", "http://new.good.net/", "http://other.net/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    outcomes = spark.createDataFrame([(i, int(i < 200)) for i in range(600)], "page_id int, bad int")
+    got = {r.host: r.verdict for r in url_reputation.judge_urls(pages, outcomes).collect()}
+    assert got == {"a.bad.net": "block", "a.good.net": "allow", "new.bad.net": "block", "new.good.net": "allow", "other.net": "allow"}
+    assert url_reputation.judge_urls(pages, outcomes.where("false")).where("verdict = 'block'").count() == 0
+
+
 def test_main_text_model_on_unseen_pages(spark):
     model, right, total = main_text.default_model(), 0, 0
     for page in labelled_pages(200, seed=77):

@@ -67,12 +67,13 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 def host_reputation(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES) -> DataFrame:
     """Posterior bad rate of every host in ``outcomes`` (host, bad 0 or 1).
 
-    Returns ``host``, ``pages``, ``rate`` and ``lower``, the rate less
-    ``DEVIATIONS`` standard deviations of its beta posterior. Rows without a
-    host or an outcome are left out.
+    Returns ``host``, its labelled ``pages``, ``rate`` and ``lower``, the rate
+    less ``DEVIATIONS`` standard deviations of its beta posterior. A null
+    ``bad`` is a page without a label: a host with no others has the rate of its
+    domain or suffix. Rows without a host are left out.
     """
-    hosts = outcomes.where("host <> '' and bad is not null").groupBy("host").agg(
-        F.count("*").alias("pages"), F.sum("bad").alias("bad_pages")
+    hosts = outcomes.where("host <> ''").groupBy("host").agg(
+        F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_pages")
     )
     hosts = hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
 
@@ -83,7 +84,7 @@ def host_reputation(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES) -> Da
     def shrunk(bad: str, pages: str, prior: Column) -> Column:
         return (F.col(bad) + prior * prior_pages) / (F.col(pages) + prior_pages)
 
-    total = hosts.agg(F.sum("bad_pages") / F.sum("pages")).first()[0] or 0.0
+    total = hosts.agg(F.try_divide(F.sum("bad_pages"), F.sum("pages"))).first()[0] or 0.0
     domains = totals("suffix", "domain").join(totals("suffix"), "suffix")
     prior = shrunk("domain_bad", "domain_pages", shrunk("suffix_bad", "suffix_pages", F.lit(total)))
     rated = hosts.join(domains.select("domain", "suffix", prior.alias("prior")), ["suffix", "domain"])
@@ -98,10 +99,10 @@ def judge_urls(
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
     ``outcomes`` (page_id, bad) are the labelled pages. Hosts without labelled
-    pages are allowed, as are urls without a host.
+    pages are judged by their domain or suffix; urls without a host are allowed.
     """
     located = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    labelled = located.select("page_id", "host").join(outcomes.select("page_id", "bad"), "page_id")
+    labelled = located.select("page_id", "host").join(outcomes.select("page_id", "bad"), "page_id", "left")
     blocked = host_reputation(labelled).where(F.col("lower") > max_bad_rate).select("host", F.lit(BLOCK).alias("by_host"))
     judged = located.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     return judged.join(blocked, "host", "left").select(
