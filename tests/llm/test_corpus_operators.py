@@ -264,6 +264,16 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert url_reputation.judge_urls(pages, outcomes.where("false")).where("verdict = 'block'").count() == 0
 
 
+def test_pages_have_the_labels_of_the_documents_they_show(spark, tmp_path):
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    pages = [(i, f"http://{'bad' if i < 50 else 'good'}.net/en/{199 - i}{ends[i % 5]}") for i in range(200)]
+    labels = [(i, 1, int(i >= 150)) for i in range(200)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {(r.host, r.verdict) for r in url_reputation.url_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {("bad.net", "block"), ("good.net", "allow")}
+
+
 def test_main_text_model_on_unseen_pages(spark):
     model, right, total = main_text.default_model(), 0, 0
     for page in labelled_pages(200, seed=77):

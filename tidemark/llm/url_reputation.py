@@ -111,10 +111,17 @@ def judge_urls(
     )
 
 
+def shown_document(url: Column) -> Column:
+    """The doc_id of the document that a page shows: the number that ends its
+    path, as in ``/en/12``, ``/en/12/`` and ``/en/12.html``; null without one."""
+    return F.regexp_extract(url_path(url), r"/(\d+)(?:/|\.html)?$", 1).try_cast("long")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on every page's url. A labelled page counts as bad when it is
-    toxic or of low quality."""
+    """Verdict on every page's url. A page counts as bad when the document it
+    shows is labelled toxic or of low quality."""
+    pages = read_table(spark, data_dir, "pages", "page_id", "url")
     labels = read_table(spark, data_dir, "labels")
     bad = ((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    return judge_urls(read_table(spark, data_dir, "pages", "page_id", "url"), outcomes)
+    shown = pages.select("page_id", shown_document(F.col("url")).alias("doc_id"))
+    return judge_urls(pages, shown.join(labels.select("doc_id", bad.alias("bad")), "doc_id"))
