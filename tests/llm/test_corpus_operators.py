@@ -219,6 +219,23 @@ def test_pseudonyms_keep_formats_and_links(spark, docs):
     assert sorted(pii.pseudonymize(docs, "key").collect(), key=str) == sorted(docs.collect(), key=str)
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Invented card numbers, codes and dates.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = [
+        f"{spaced} 12/27", f"{card} 123", f"room 25 {card}", f"2345 6789 {spaced}", f"{spaced} 5500-0000-0000-0004 7",
+        f"{spaced} 1.5", f"25 3782 822463 10005 1234", "41111111 11111111 12345", f"{card} 2001-02-28", f"{card} 12@mail.example.com",
+    ]
+    secrets = ["1111 1111", "11111111", "0000-0000", "822463", "2001-02-28", "12@mail"]
+    numbers = ["2001 2002 2003 2004 2005 2006 2008", "4111111111111112 123", "3." + "14159" * 2000, "77 " * 2000]
+    frame = spark.createDataFrame(list(enumerate(texts + numbers)), "doc_id int, text string")
+    got = [r.text for r in sorted(pii.pseudonymize(frame, "key").collect())]
+    assert [t for t in got[: len(texts)] if any(s in t for s in secrets)] == []
+    assert got[len(texts) :] == numbers
+    assert got[0].endswith(" 12/27") and got[1].endswith(" 123") and got[2].startswith("room 25 ")
+    assert got[0][:19].replace(" ", "") == got[1][:16] == got[2][8:]
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     long = "<p>" + "word " * 400 + "</p>"
     noise = "\x1f\x8b\x08 not a record " * 90

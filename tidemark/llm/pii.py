@@ -31,8 +31,17 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
     r"|(?<![\w(])(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\d-])",
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])",
-    "card": r"(?<![\d.])[2-6](?:[ -]?\d){12,18}(?![\d]|\.\d)",
 }
+# Numbers in a row, up to the next personal data of another kind. Cards are
+# looked for inside, as other numbers may stand beside them.
+NUMBER = r"\d{1,19}+(?!\d|\.\d)"
+OTHERS = "|".join(PATTERNS[name] for name in ("mail", "address", "date", "phone", "social"))
+PATTERNS["card"] = rf"(?<![\d.])(?=[2-6](?:[ -]?\d){{12}}){NUMBER}(?:[ -](?!{OTHERS}){NUMBER})*+"
+# A card in a usual grouping with an issuer's first digits, and any other.
+ISSUER = r"(?:2[2-7]|3[04-9]|4\d|5[0-8]|6\d)"
+USUAL_CARD = rf"^{ISSUER}(?:\d{{11,17}}|\d\d([ -])(?:\d{{4}}\1\d{{4}}\1\d{{4}}|\d{{6}}\1\d{{4,5}}))(?!\d)"
+OTHER_CARD = r"^[2-6](?:[ -]?\d){12,18}(?!\d)"
+CARD_CHARS = 2 * 19
 ANY = "|".join(PATTERNS.values())
 # Every pattern needs one of these, so one quick scan settles most texts.
 HINT = "[0-9@]"
@@ -103,15 +112,57 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(places, term), F.lit(0), lambda total, d: total + d)
 
 
-def card_pseudonym(found: Column, key: str) -> Column:
-    """Another valid card number in the same grouping; an invalid one stays."""
+def is_card(found: Column) -> Column:
+    """Whether the digits of ``found``, if any, have a valid checksum."""
+    digits = F.regexp_replace(found, r"\D", "")
+    return F.when(found == "", False).otherwise(bind(digits, luhn_sum) % 10 == 0)
+
+
+def card_pseudonym(card: Column, key: str) -> Column:
+    """Another valid card number in the same grouping."""
 
     def of(digits: Column) -> Column:
         body = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
         new = bind(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-        return F.when(luhn_sum(digits) % 10 == 0, bind(new, lambda n: refilled(found, n))).otherwise(found)
+        return bind(new, lambda n: refilled(card, n))
+
+    return bind(F.regexp_replace(card, r"\D", ""), of)
+
+
+def cards_replaced(numbers: Column, key: str) -> Column:
+    """``numbers`` in a row with pseudonyms for the valid cards among them.
+
+    Usual groupings are tried from every number. Other ones are tried from the
+    first number and then from where the last try ended, as every try has a
+    chance of one in ten to take plain numbers for a card.
+    """
+
+    def step(acc: Column, i: Column) -> Column:
+        rest = F.substr(numbers, i, F.lit(CARD_CHARS))
+        other = F.when(i >= acc["tried"], F.regexp_extract(rest, OTHER_CARD, 0)).otherwise("")
+
+        def walked(tries: Column) -> Column:
+            def told(cards: Column) -> Column:
+                card = F.get(cards, F.lit(0))
+                new = F.coalesce(card_pseudonym(card, key), F.substr(numbers, i, F.lit(1)))
+                return F.struct(
+                    F.concat(acc["text"], new).alias("text"),
+                    (i + F.coalesce(F.length(card), F.lit(1))).alias("next"),
+                    F.greatest(acc["tried"], i + F.length(F.coalesce(card, tries[1]))).alias("tried"),
+                )
+
+            return bind(F.filter(tries, is_card), told)
+
+        # Cards begin where a number does.
+        begins = F.substr(F.concat(F.lit(" "), numbers), i, F.lit(2)).rlike("^[ -][2-6]")
+        plain = F.struct(
+            F.concat(acc["text"], F.substr(numbers, i, F.lit(1))).alias("text"), (i + 1).alias("next"), acc["tried"].alias("tried")
+        )
+        tries = F.array(F.regexp_extract(rest, USUAL_CARD, 0), other)
+        return F.when(i < acc["next"], acc).when(begins, bind(tries, walked)).otherwise(plain)
 
-    return bind(F.regexp_replace(found, r"\D", ""), of)
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"), F.lit(1).alias("tried"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(numbers)), start, step)["text"]
 
 
 def phone_pseudonym(found: Column, key: str) -> Column:
@@ -160,7 +211,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(kind("date"), date_pseudonym(found, key))
         .when(kind("phone"), phone_pseudonym(found, key))
         .when(kind("social"), refilled(found, permuted_digits(F.regexp_replace(found, r"\D", ""), key)))
-        .otherwise(card_pseudonym(found, key))
+        .otherwise(cards_replaced(found, key))
     )
 
 
