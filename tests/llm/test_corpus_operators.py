@@ -145,6 +145,16 @@ def test_packing_fills_every_sequence_without_gaps(docs, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_pieces_keep_their_places_when_read_in_another_order(spark):
+    rows = [(i % 50, i // 50, 5 + i % 3, bytes([i % 7])) for i in range(400)]
+    schema = "doc_id int, piece int, length long, ids binary"
+    placed = [
+        sorted(map(tuple, packing.pack_pieces(spark.createDataFrame(order, schema), 64).collect()))
+        for order in (rows, rows[::-1])
+    ]
+    assert placed[0] == placed[1]
+
+
 def test_layouts_hold_every_piece_once():
     r = random.Random(3)
     for _ in range(300):

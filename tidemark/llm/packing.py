@@ -201,7 +201,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = 1
         "slot_length long, first long, last long, copies long, first_sequence long, slot_offset long",
     )
     # Number the pieces of each length: within groups of about group_rows, plus
-    # what the groups before hold.
+    # what the groups before hold. The rows' own order numbers them, so a task
+    # that is repeated after a lost executor gives every piece the same place.
     spread = max(1, -(-max(counts.values(), default=0) // group_rows))
     rows = pieces.select(
         F.struct("*").alias("row"), F.col("length").alias("n"),
@@ -211,7 +212,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = 1
     groups = rows.groupBy("n", "part").count().select(
         "n", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")
     )
-    number = F.row_number().over(Window.partitionBy("n", "part").orderBy(F.lit(0))) - 1
+    number = F.row_number().over(Window.partitionBy("n", "part").orderBy("row")) - 1
     numbered = rows.withColumn("number", number).join(groups, ["n", "part"])
     rank = F.col("before") + F.col("number")
     # One row per length and slot: bounded by the capacity, whatever the corpus.
