@@ -1,10 +1,12 @@
 """Removes passages that already occurred earlier in the corpus.
 
-Seed and extend: every window of ``WINDOW`` words contains an anchor, the
-smallest of its shorter word runs, and equal windows contain the same one. An
-anchor that occurs twice is a seed. The text around seeds is then compared
-window by window in both directions; runs of repeated windows form the maximal
-repeats, and their words are removed wherever the passage is not the first.
+Every window of ``WINDOW`` words contains an anchor, the smallest of its shorter
+word runs, and equal windows contain the same one. An anchor that occurs twice
+is a seed. The windows around seeds are hashed, and those with equal hashes are
+repeats; their words are removed wherever the window is not the first.
+
+Matches are not extended pair by pair: a passage common to many documents would
+have a match for each two of them. The repeated windows cover the same words.
 """
 
 from __future__ import annotations
