@@ -11,8 +11,8 @@ joins the next band if a larger partner could lie there.
 A second parity sketch, in which every shingle flips one bit, filters the
 candidates by its Hamming distance before the sets themselves are compared.
 
-Members of a large group of copies are not paired with each other. Each
-segment's members are compared with a few of them, which connects most groups;
+Members of a large group of copies are not paired with each other. Each document
+is compared with the few it shares most segments with, which connects most groups;
 only members of groups that are still apart then meet, under the sketch's bound.
 """
 
@@ -41,8 +41,8 @@ BAND_RATIO = 1.5
 # segments expected to stay untouched, the chance that none does is below 1e-9.
 COUNTED_DIFFERENCES = 110
 UNTOUCHED = 24
-# Directions in which a segment's members are searched for pivots.
-PIVOTS = (0, -1, 0x3333333333333333, 0x5555555555555555)
+# With how many members of its segments a document is compared first.
+PIVOTS = 3
 # Segments shared by more groups than this are common passages, not copies.
 COMMON = 20
 
@@ -174,12 +174,19 @@ def both_ends(pairs: DataFrame, of_nodes: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
-    """Every member of a segment with a few of its members, the pivots: those
-    nearest to each of ``PIVOTS``. The segments that a group of copies shares
-    mostly have the same ones, so a document gets few partners."""
-    nearest = [F.min(F.col("node").bitwiseXOR(F.lit(p))).bitwiseXOR(F.lit(p)) for p in PIVOTS]
-    pivots = members.groupBy("key").agg(F.array_distinct(F.array(*nearest)).alias("pivots"))
-    pairs = members.join(pivots, "key").select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
+    """Every node with a few others, its pivots.
+
+    Each segment names a few of its members: the one with the greatest
+    ``weight``, which is close to most others of its group, and two more. Of
+    those that its segments name, a node keeps the ones that come up most often,
+    as they differ from it the least. So a node has a few partners, however many
+    segments and copies it has."""
+    central = F.max_by("node", "weight")
+    named = members.groupBy("key").agg(F.array_distinct(F.array(central, F.min("node"), F.max("node"))).alias("pivots"))
+    shared = members.join(named, "key").select("node", F.explode("pivots").alias("pivot")).where("node <> pivot")
+    closest = Window.partitionBy("node").orderBy(F.desc("count"), "pivot")
+    pairs = shared.groupBy("node", "pivot").count().withColumn("place", F.row_number().over(closest))
+    pairs = pairs.where(F.col("place") <= PIVOTS)
     return pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
@@ -192,7 +199,7 @@ def pairs_across(
     A segment common to many groups is a shared passage. A document leaves it
     out as long as it keeps enough other segments to meet every partner.
     """
-    grouped = staged(with_labels(members, labels), "grouped")
+    grouped = staged(with_labels(members.drop("weight"), labels), "grouped")
     several = grouped.groupBy("key").agg(
         F.min("component").alias("low"),
         F.max("component").alias("high"),
@@ -231,8 +238,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         "node", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("spares").alias("spare")))
     ).toDF("node", "key", "spare")
     by_key = Window.partitionBy("key")
-    members = rows.withColumn("low", F.min("node").over(by_key)).withColumn("high", F.max("node").over(by_key))
-    members = staged(members.where("low <> high").select("key", "node", "spare").distinct(), "members")
+    members = rows.withColumns({
+        "low": F.min("node").over(by_key), "high": F.max("node").over(by_key), "size": F.count("node").over(by_key)
+    })
+    members = members.where("low <> high").select("key", "node", "spare", "size").distinct()
+    # A node's weight: with how many others it shares segments.
+    weight = F.sum("size").over(Window.partitionBy("node"))
+    members = staged(members.select("key", "node", "spare", weight.alias("weight")), "members")
 
     def allowed(x: Column, y: Column) -> Column:
         near = sketch_distance(x["sketch"], y["sketch"]) * (100 + percent) <= (x["n"] + y["n"]) * (100 - percent)
@@ -276,6 +288,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id."""
-    groups = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group: the one with the smallest doc_id, where null
+    is the smallest. Of repeated rows, and of documents that share both id and
+    text, one stays; documents that share only their id are told apart."""
+    named = F.struct("doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), named.alias("id"))
+    groups = near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("id"))
+    kept = rows.join(first, "id", "left_semi").withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    return kept.where("copy = 1").select("row.*")
