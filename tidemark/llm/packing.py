@@ -40,79 +40,96 @@ BYTE_LEVEL_SPLIT = (
 BATCH_BYTES = 16 << 20
 
 
-@lru_cache(maxsize=1)
-def byte_level_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+@lru_cache(maxsize=2)
+def byte_level_encoder(tokenizer_json: str, plain: bool = False) -> Callable[[str], bytes]:
     """A function from text to token ids (little-endian 32-bit).
 
     Takes the ``tokenizers`` file of a byte-level BPE vocabulary, whose ids
     rise in merge order, and runs it on tiktoken, which gives the same ids in a
-    fraction of the time. Special tokens in a text are ordinary text.
+    fraction of the time. Names of special tokens in a text become those
+    tokens, or with ``plain`` stay ordinary text.
     """
     import tiktoken
 
     # In the file a token is written with one printable character per byte:
     # printable Latin-1 bytes stand for themselves, the others follow from 256.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in plain}
-    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printable}
+    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(printable))}
     tokenizer = json.loads(tokenizer_json)
-    special = {t["content"] for t in tokenizer["added_tokens"]}
+    special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
     ranks = {
         bytes(map(byte_of.__getitem__, token)): rank
         for token, rank in tokenizer["model"]["vocab"].items()
         if token not in special
     }
-    encoding = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(text: str) -> bytes:
-        return np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        if plain or not any(name in text for name in special):
+            ids = encoding.encode_ordinary(text)
+        else:
+            ids = encoding.encode(text, allowed_special="all")
+        return np.array(ids, dtype="<u4").tobytes()
 
     return encode
 
 
+def piece_cuts(total: int, capacity: int) -> list[int]:
+    """Where ``total`` ids are cut: only above the capacity, the first piece
+    takes the remainder and the others are full."""
+    first = total % capacity or min(total, capacity)
+    return [0, *range(first, total + 1, capacity)]
+
+
 def tokenize_documents(
     docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end: int = END_OF_TEXT,
-    key: str = "doc_id", text: str = "text",
+    key: str = "doc_id", text: str = "text", plain: bool = False,
 ) -> DataFrame:
     """Token ids of every document, in pieces of at most ``capacity``.
 
-    A document's ids end with ``end``; a null text counts as empty. Only longer
-    documents are cut: the first piece takes the remainder, the others are
-    full. Returns the key, ``piece`` (from 0), ``start``, ``length`` and
-    ``ids`` (little-endian 32-bit integers).
+    A document's ids end with ``end``; a null text counts as empty. Returns the
+    key, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian
+    32-bit integers). ``plain`` is that of ``byte_level_encoder``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
     source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key_type = source.schema["key"].dataType.simpleString()
-    names = ["key", "piece", "start", "length", "ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_json)
+        encoder = byte_level_encoder(tokenizer_json, plain)
         closing = end.to_bytes(4, "little")
-        for batch in batches:
-            rows, held = [], 0
+
+        def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
             for k, t in zip(batch.column(0), batch.column(1)):
                 ids = encoder(t.as_py()) + closing
-                total = len(ids) // 4
-                first = total % capacity or min(total, capacity)
-                cuts = [0, *range(first, total + 1, capacity)]
-                k = k.as_py()
-                rows += [(k, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                held += len(ids)
-                if held > BATCH_BYTES:
-                    yield pa.record_batch(_columns(rows, batch.schema.field(0).type), names=names)
-                    rows, held = [], 0
-            if rows:
-                yield pa.record_batch(_columns(rows, batch.schema.field(0).type), names=names)
+                cuts = piece_cuts(len(ids) // 4, capacity)
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    yield k.as_py(), i, a, b - a, ids[4 * a : 4 * b]
+
+        for batch in batches:
+            yield from in_batches(rows(batch), pieces_schema(batch.schema.field(0).type))
+
+    def pieces_schema(key_type: pa.DataType) -> pa.Schema:
+        types = [key_type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        return pa.schema(list(zip(["key", "piece", "start", "length", "ids"], types)))
 
     pieces = source.mapInArrow(encode, f"key {key_type}, piece int, start long, length long, ids binary")
     return pieces.withColumnRenamed("key", key)
 
 
-def _columns(rows: list[tuple], key_type: pa.DataType) -> list[pa.Array]:
-    types = [key_type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-    return [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Record batches of at most about ``BATCH_BYTES``; a row's last value is its ids."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1])
+        if size > BATCH_BYTES:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
 Layout = list[tuple[int, int]]
@@ -227,13 +244,55 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_rows: int = 1
     )
 
 
+def place_texts(texts: DataFrame, tokenizer_file: str, capacity: int, end: int) -> DataFrame:
+    """The ids of ``texts`` (``doc_id``, ``text``, ``places``), a row for every
+    place (``piece``, ``sequence_id``, ``offset``) that a piece of them takes."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    doc_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = byte_level_encoder(tokenizer_json, True)
+        closing = end.to_bytes(4, "little")
+
+        def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+            for doc_id, text, places in zip(*batch.columns):
+                ids = encoder(text.as_py()) + closing
+                cuts = piece_cuts(len(ids) // 4, capacity)
+                for place in places.as_py():
+                    a, b = cuts[place["piece"]], cuts[place["piece"] + 1]
+                    yield place["sequence_id"], place["offset"], doc_id.as_py(), b - a, ids[4 * a : 4 * b]
+
+        for batch in batches:
+            types = [pa.int64(), pa.int64(), batch.schema.field(0).type, pa.int64(), pa.binary()]
+            names = ["sequence_id", "offset", "doc_id", "length", "ids"]
+            yield from in_batches(rows(batch), pa.schema(list(zip(names, types))))
+
+    return texts.select("doc_id", "text", "places").mapInArrow(
+        encode, f"sequence_id long, offset long, doc_id {doc_type}, length long, ids binary"
+    )
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
     """Training sequences: ``sequence_id``, ``input_ids`` and, for masking
-    attention and tracing, the ``doc_ids`` and ``lengths`` of their pieces."""
-    pieces = staged(tokenize_documents(docs, tokenizer_file, capacity, end), "pieces")
-    placed = pack_pieces(pieces.select("doc_id", "piece", "length", "ids"), capacity)
+    attention and tracing, the ``doc_ids`` and ``lengths`` of their pieces.
+
+    Texts are tokenized twice, first for their lengths, which decide the places,
+    then to fill them: ids take more room than texts, and so are moved only once.
+    Names of special tokens in a text are ordinary text. A null text is an empty
+    document; a repeated row is packed as often as it comes.
+    """
+    text = F.coalesce("text", F.lit(""))
+    known = F.concat(F.col("doc_id").isNotNull().cast("string"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    texts = docs.select("doc_id", text.alias("text"), F.md5(F.concat_ws("\n", known, text)).alias("key"))
+    pieces = tokenize_documents(texts, tokenizer_file, capacity, end, key="key", plain=True)
+    placed = pack_pieces(staged(pieces.select("key", "piece", "length"), "lengths"), capacity)
+    places = placed.groupBy("key").agg(F.collect_list(F.struct("piece", "sequence_id", "offset")).alias("places"))
+    # A repeated row is tokenized once, for the places of all its copies.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    texts = texts.withColumn("copy", copy).where("copy = 1").join(places, "key")
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return placed.groupBy("sequence_id").agg(parts.alias("p")).select(
+    return place_texts(texts, tokenizer_file, capacity, end).groupBy("sequence_id").agg(parts.alias("p")).select(
         "sequence_id",
         F.col("p.doc_id").alias("doc_ids"),
         F.col("p.length").alias("lengths"),
