@@ -1,7 +1,9 @@
 """Corpus operators against brute force, on small texts made up for the tests."""
 
 import random
+import re
 import struct
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -145,6 +147,40 @@ def test_packing_fills_every_sequence_without_gaps(docs, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_placed_pieces_hold_the_tokenizer_ids(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    r = random.Random(4)
+    texts = [None, "", "a<|endoftext|> b <|endoftext|>", "<|endoftext", *(" ".join(r.choices("abcdefgh", k=n)) for n in (700, 2047, 2048, 5000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected, tokens = {}, 0
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        tokens += len(ids)
+        first = len(ids) % 1024 or 1024
+        cuts = [0, *range(first, len(ids) + 1, 1024)]
+        for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            expected[i, piece] = (a, b - a, zlib.crc32(struct.pack(f"<{b - a}I", *ids[a:b])))
+    rows = packing.packed_pieces(spark, str(tmp_path)).collect()
+    assert {(x.doc_id, x.piece): (x.start, x.length, x.ids_crc32) for x in rows} == expected
+    filled = defaultdict(list)
+    for x in rows:
+        filled[x.sequence_id].append((x.offset, x.length))
+    for parts in filled.values():
+        parts.sort()
+        assert [a for a, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
+    assert len(filled) == -(-tokens // 1024)
+
+
+def test_repeated_documents_are_packed_as_often_as_they_come(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, None), (1, "d")], "doc_id int, text string")
+    packed = packing.pack_documents(docs, packing.default_tokenizer(), capacity=8).collect()
+    assert Counter(i for row in packed for i in row.doc_ids) == {1: 3, None: 2}
+    assert sorted(sum(row.lengths) for row in packed) == [7, 8]
+
+
 def test_pieces_keep_their_places_when_read_in_another_order(spark):
     rows = [(i % 50, i // 50, 5 + i % 3, bytes([i % 7])) for i in range(400)]
     schema = "doc_id int, piece int, length long, ids binary"
@@ -192,14 +228,14 @@ def test_every_copy_above_the_score_is_found(spark):
             edits = [lambda w: [r.choice(vocabulary)], lambda w: [], lambda w: [w, r.choice(vocabulary)]]
             copy = [x for w in item for x in (r.choice(edits)(w) if r.random() < share else [w])]
             texts.append(r.choices(vocabulary, k=15) + copy + r.choices(vocabulary, k=15))
-    # A word put in after every second one leaves no three words together.
-    texts.append([x for i, w in enumerate(items[-1]) for x in ([w, "new"] if i % 2 else [w])])
+    # A word put in after every third one leaves few words together.
+    texts.append([x for i, w in enumerate(items[-1]) for x in ([w, "new"] if i % 3 == 2 else [w])])
     expected = set()
     for i, text in enumerate(texts):
         for k, item in enumerate(items):
             plain = [decontamination.plain_words(" ".join(words)) for words in (item, text)]
             score, _ = decontamination.local_alignment(*plain)
-            if score >= 0.5 * len(item) and score >= min(3, len(item)):
+            if score >= 0.5 * len(item) and score >= min(8, len(item)):
                 expected.add((i, k, score / len(item)))
     docs, asked = (
         spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], f"{key} int, text string")
@@ -209,6 +245,24 @@ def test_every_copy_above_the_score_is_found(spark):
     assert len(got) == len(expected) and set(got) == expected
 
 
+def test_common_turns_of_phrase_are_no_leak(spark):
+    asked = spark.createDataFrame([(1, "What is the name of the river that crosses Paris?")], "item_id int, text string")
+    texts = ["Tell me what is the name of the shop.", "Q: what is the name of the river that crosses paris", "what's the name of the river that crosses Paris? The Seine"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(docs, asked).collect()} == {1, 2}
+
+
+def test_prose_that_opens_like_a_notice_stays(spark):
+    lines = [
+        "Subscribers to the theory hold that light bends.", "Terms of office lasted four years in most of the towns.",
+        "Follow users around a museum and they stop at doors.", "Copyright law was written by people who printed books and wished to go on printing them.",
+        *[f"Sentence number {i} tells of {word} and then of nothing else." for i, word in enumerate("ships storms whales islands sailors".split())],
+    ]
+    notices = ["Subscribe now!", "Follow us.", "Terms of use.", "Copyright 2020 Nobody.", "(c) Nobody, 2020."]
+    docs = spark.createDataFrame([(1, "\n".join(lines + notices))], "doc_id int, text string")
+    assert quality.clean_documents(docs).first().text.split("\n") == lines
+
+
 def test_pseudonyms_keep_formats_and_links(spark, docs):
     # Invented personal data and credentials.
     texts = [
@@ -229,6 +283,27 @@ def test_pseudonyms_keep_formats_and_links(spark, docs):
     assert sorted(pii.pseudonymize(docs, "key").collect(), key=str) == sorted(docs.collect(), key=str)
 
 
+def test_pseudonyms_are_valid_values_of_their_kind(spark):
+    # Invented card, social-security and phone numbers.
+    def checked(body):
+        total = sum(sum(divmod(int(x) * (2 - i % 2), 10)) for i, x in enumerate(reversed(body)))
+        return body + str(-total % 10)
+
+    r = random.Random(8)
+    cards = {checked(r.choice(["4", "51", "37", "62"]) + "".join(r.choices("0123456789", k=13)))[:16] for _ in range(300)}
+    cards = {c for c in cards if sum(sum(divmod(int(x) * (1 + i % 2), 10)) for i, x in enumerate(reversed(c))) % 10 == 0}
+    social = {f"{r.choice([1, 665, 667, 899, r.randint(1, 665)]):03}-{r.randint(1, 99):02}-{r.randint(1, 9999):04}" for _ in range(300)}
+    phones = {f"({r.randint(200, 999)}) {r.randint(200, 999)}-{r.randint(0, 9999):04}" for _ in range(300)}
+    for kind, values in (("card", cards), ("social", social), ("phone", phones)):
+        frame = spark.createDataFrame([(v,) for v in sorted(values)], "text string")
+        pattern = re.compile(pii.PATTERNS[kind].replace("(?i:", "(?:"))
+        new = [x.text for x in pii.pseudonymize(frame, "key").collect()]
+        assert len(set(new)) == len(values) and all(pattern.fullmatch(x) for x in new)
+        assert len(values & set(new)) < 5
+        again = {x.text for x in pii.pseudonymize(spark.createDataFrame([(v,) for v in new], "text string"), "key").collect()}
+        assert len(again & set(new)) < 5, "a pseudonym is itself recognised"
+
+
 def test_cards_beside_other_numbers_are_replaced(spark):
     # Invented card numbers, codes and dates.
     card, spaced = "4111111111111111", "4111 1111 1111 1111"

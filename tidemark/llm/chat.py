@@ -52,8 +52,9 @@ def chat_texts(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     Turns are written in ChatML. Unknown roles and null ones become ``user``, a
     null text is empty. A conversation is one part; only those longer than
     ``part_chars`` are continued in further ones, so no row grows without limit.
+    Turns without a conv_id belong to no conversation and are left out.
     """
-    prefixes = staged(rolling_prefixes(turns), "prefixes")
+    prefixes = staged(rolling_prefixes(turns.where("conv_id IS NOT NULL")), "prefixes")
     role = F.when(F.lower("role").isin(ROLES), F.lower("role")).otherwise("user")
     line = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"))
     before = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)

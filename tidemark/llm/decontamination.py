@@ -30,8 +30,9 @@ from tidemark.sources.tables import read_table
 
 SEED_WORDS = 2
 MIN_SCORE = 0.5
-# Fewer matching words than this are no evidence, however short the item.
-MIN_WORDS = 3
+# Fewer matching words than this are no evidence, however short the item: unrelated
+# texts share turns of phrase such as "what is the name of the".
+MIN_WORDS = 8
 BLOCK_BYTES = 16 << 20
 PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
@@ -111,8 +112,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
 
     ``score`` is the alignment's score divided by the item's words: 1 for a
     verbatim copy, whatever its case and punctuation. Every copy that scores at
-    least ``min_score`` is found; items of up to ``MIN_WORDS`` words must occur
-    verbatim. Null and blank texts match nothing.
+    least ``min_score``, and ``MIN_WORDS`` words, is found; shorter items must
+    occur verbatim. Null and blank texts match nothing.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_types = {c: t for c, t in [*docs.dtypes, *items.dtypes] if c in ("doc_id", "item_id")}

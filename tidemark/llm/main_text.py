@@ -80,6 +80,11 @@ class BlockParser(HTMLParser):
             self.end_block()
             if tag == "body" and self.unseen:
                 self.pop_to(0)  # a head that was never closed
+            if tag in BLOCK_TAGS and self.unseen == 1:
+                for depth, (open_tag, _, _) in enumerate(self.stack):
+                    if open_tag == "head":
+                        self.pop_to(depth)
+                        break
             for depth in range(len(self.stack) - 1, -1, -1):
                 open_tag = self.stack[depth][0]
                 if open_tag == "p" or (open_tag == tag and tag in ENDS_ITSELF):

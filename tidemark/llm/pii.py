@@ -72,6 +72,25 @@ def feistel(high: Column, low: Column, high_size: Column, low_size: Column, key:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn)
 
 
+def permuted_social(found: Column, key: str) -> Column:
+    """Another social-security number: areas 001 to 899 without 666, groups
+    from 01 and serial numbers from 0001."""
+
+    def of(part: Column) -> Column:
+        area, group, serial = (part[i].cast("int") for i in range(3))
+        return feistel(
+            area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1,
+            F.lit(898), F.lit(99 * 9999), key, F.lit("social"),
+        )
+
+    def written(pair: Column) -> Column:
+        area = pair["high"] + F.when(pair["high"] >= 665, 2).otherwise(1)
+        numbers = (area, 3), (F.floor(pair["low"] / 9999) + 1, 2), (pair["low"] % 9999 + 1, 4)
+        return F.concat_ws("-", *[F.lpad(n.cast("string"), width, "0") for n, width in numbers])
+
+    return bind(bind(F.split(found, "-"), of), written)
+
+
 def permuted_digits(digits: Column, key: str) -> Column:
     """Another digit string of the same length (up to 18 digits)."""
 
@@ -119,10 +138,12 @@ def is_card(found: Column) -> Column:
 
 
 def card_pseudonym(card: Column, key: str) -> Column:
-    """Another valid card number in the same grouping."""
+    """Another valid card number in the same grouping. The first two digits,
+    which tell the kind of card, stay."""
 
     def of(digits: Column) -> Column:
-        body = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+        permuted = permuted_digits(F.substr(digits, F.lit(3), F.length(digits) - 3), key)
+        body = F.concat(F.substr(digits, F.lit(1), F.lit(2)), permuted)
         new = bind(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
         return bind(new, lambda n: refilled(card, n))
 
@@ -210,7 +231,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(kind("address"), address_pseudonym(found, key))
         .when(kind("date"), date_pseudonym(found, key))
         .when(kind("phone"), phone_pseudonym(found, key))
-        .when(kind("social"), refilled(found, permuted_digits(F.regexp_replace(found, r"\D", ""), key)))
+        .when(kind("social"), permuted_social(found, key))
         .otherwise(cards_replaced(found, key))
     )
 

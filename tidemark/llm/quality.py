@@ -19,12 +19,13 @@ from tidemark.sources.tables import read_table
 SYMBOLS = r"[#*$%&|<>]"
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
-# Lines that open with one of these are notices about a page or a work, not its text.
+# Short lines that open with one of these are notices about a page or a work, not its text.
 BOILERPLATE_OPENINGS = [
-    "licensed under", "copyright", "©", "(c) ", "all rights reserved", "terms of", "privacy policy",
+    "licensed under", "copyright", "©", "(c)", "all rights reserved", "terms of use", "terms of service", "privacy policy",
     "cookie policy", "we use cookies", "this site uses cookies", "subscribe", "sign up", "sign in", "log in",
     "read more", "click here", "share this", "follow us", "skip to content", "back to top",
 ]
+NOTICE_WORDS = 12
 
 # Characters that separate the links of a navigation bar, and those rare in running text.
 SEPARATORS = r"|»›•·"
@@ -71,7 +72,8 @@ def line_passes(line: Column) -> Column:
     """Whether a line holds running text. Blank lines pass: they only separate."""
     gaps = F.regexp_count(line, F.lit(WORD_GAP))
     shouting = ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}") & (gaps >= 4)
-    boilerplate = line.rlike(r"(?i)^\s*(" + "|".join(re.escape(x) for x in BOILERPLATE_OPENINGS) + ")")
+    openings = "|".join(re.escape(x) for x in BOILERPLATE_OPENINGS)
+    boilerplate = (gaps < NOTICE_WORDS) & line.rlike(rf"(?i)^\s*(?:{openings})(?![\p{{L}}\p{{N}}])")
     marked = line.rlike("[" + SEPARATORS + NOISE + "]")
     navigation = F.regexp_count(line, F.lit(f"[{SEPARATORS}]")) * 5 > gaps
     noise = F.regexp_count(line, F.lit(f"[{NOISE}]")) * 20 > F.length(line)

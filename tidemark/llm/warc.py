@@ -35,7 +35,7 @@ RECORD_DATE = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record_of(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record_of(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One compressed record. A revisit keeps the HTTP header, which tells the
     payload's length, and leaves the payload to the record it refers to."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -43,7 +43,7 @@ def record_of(page_id: int, url: str | None, payload: bytes, digest: str, refers
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <{uuid.uuid4().urn if page_id is None else f'urn:page:{page_id}'}>",
         f"WARC-Date: {RECORD_DATE}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
         "Content-Type: application/http; msgtype=response",
@@ -63,14 +63,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES``, the one with
     the largest page_id is stored and the others refer to it. A null html is an
-    empty payload. Every attempt of a task writes a file of its own, and only
+    empty payload; a page without an id gets a random record id. Every attempt of a task writes a file of its own, and only
     those that the result names count.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     long_enough = F.length("payload") >= MIN_REVISIT_BYTES
     copies = rows.where(long_enough).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
-    stored = F.when(long_enough & (F.col("stored") != F.col("page_id")), F.col("stored"))
+    stored = F.when(long_enough & ~F.col("stored").eqNullSafe(F.col("page_id")), F.col("stored"))
     rows = rows.join(copies.where("n > 1").drop("n"), "digest", "left").select(
         "page_id", "url", "payload", "digest", stored.cast("long").alias("refers_to")
     )
@@ -141,11 +141,15 @@ def records_in(archive: Archive, start: int, end: int) -> Iterator[bytes]:
 
 
 def parse_record(record: bytes) -> dict:
-    """Headers (names in lower case) and ``payload`` of a record."""
+    """Headers (names in lower case) and ``payload`` of a record. Records that
+    hold no HTTP message, such as ``warcinfo``, are payload as a whole."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    fields = {k.lower(): v for k, v in fields.items()}
-    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    block = rest[: int(fields["content-length"])]
+    if not fields.get("content-type", "").startswith("application/http"):
+        return fields | {"payload": block, "payload_length": len(block)}
+    http, _, payload = block.partition(b"\r\n\r\n")
     lengths = [line.split(b":")[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
     return fields | {"payload": payload, "payload_length": int(lengths[0]) if lengths else len(payload)}
 
@@ -154,8 +158,9 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     """The records of ``archives`` (path, size), each file split between tasks.
 
     Returns ``record_type``, ``record_id``, ``refers_to``, ``url``,
-    ``payload_digest`` (SHA-1, hex), ``payload_bytes`` and ``payload``, which is
-    null for revisits.
+    ``payload_digest`` (SHA-1, hex; null if the record has none),
+    ``payload_bytes`` and ``payload``, which is null for revisits. Records of all
+    types are returned, ``warcinfo``, ``request`` and ``metadata`` included.
     """
     ranges = archives.where("size > 0").select(
         "path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))).alias("start")
@@ -189,6 +194,14 @@ RECORD_SCHEMA = pa.schema(
 )
 
 
+def sha1_hex(digest: str) -> str | None:
+    """A SHA-1 digest in hex, from the labelled base 32 or hex of a header."""
+    label, _, value = digest.partition(":")
+    if label.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def _row(record: dict) -> dict:
     stored = record["warc-type"] != "revisit"
     return {
@@ -196,7 +209,7 @@ def _row(record: dict) -> dict:
         "record_id": record["warc-record-id"].strip("<>"),
         "refers_to": record.get("warc-refers-to", "").strip("<>") or None,
         "url": record.get("warc-target-uri"),
-        "payload_digest": base64.b32decode(record["warc-payload-digest"].removeprefix("sha1:")).hex(),
+        "payload_digest": sha1_hex(record.get("warc-payload-digest", "")),
         "payload_bytes": record["payload_length"],
         "payload": record["payload"] if stored else None,
     }
@@ -209,7 +222,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_archives(write_archives(pages, fresh_work_path(spark, "llm", "warc")))
 
     def page(record_id: str) -> Column:
-        return F.substring_index(record_id, ":", -1).cast("long")
+        return F.regexp_extract(record_id, r"^urn:page:(-?\d+)$", 1).try_cast("long")
 
     return records.select(
         page("record_id").alias("page_id"),
