@@ -6,6 +6,8 @@ with the columns they came with.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ from tidemark.llm.common import staged
 from tidemark.llm.decontamination import drop_leaks
 from tidemark.llm.near_duplicates import drop_near_duplicates
 from tidemark.llm.packing import default_tokenizer, pack_documents
-from tidemark.llm.pii import DEFAULT_KEY, pseudonymize
+from tidemark.llm.pii import pseudonymize
 from tidemark.llm.quality import clean_documents
 from tidemark.sources.tables import read_table
 
 
+KEY_SETTING = "spark.tidemark.pseudonymKey"
+
+
 def with_length(docs: DataFrame) -> DataFrame:
     """``n_chars``, where documents have it, follows a changed text."""
     if "n_chars" not in docs.columns:
@@ -41,8 +46,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data."""
-    return with_length(pseudonymize(docs, DEFAULT_KEY))
+    """Put pseudonyms in place of personal data.
+
+    The session's setting ``spark.tidemark.pseudonymKey`` is the secret key.
+    Without it every run draws its own, so that nobody can undo the pseudonyms;
+    equal values are then linked within the run only.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+    return with_length(pseudonymize(docs, key))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
