@@ -101,10 +101,9 @@ def rows_of(df) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
 
 
-def assert_matches_sql(df, data_dir: str, sql: str):
+def assert_matches_sql(df, data_dir: str, sql: str, con: duckdb.DuckDBPyConnection | None = None):
     """The Spark result equals the DuckDB query's rows, as a multiset."""
-    con = duck(data_dir)
-    res = con.execute(sql)
+    res = (con or duck(data_dir)).execute(sql)
     names = [d[0] for d in res.description]
     expected = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=_key)
     assert df.columns == names, (df.columns, names)

@@ -1,8 +1,8 @@
 """Order arithmetic: whole shares, signed turnover, order side, exact rounding.
 
 Prices are integer cents and volumes integer thousandths of a share, so all
-turnover arithmetic stays in exact 64-bit integers; only the final ratio is a
-double.
+turnover arithmetic stays in exact integers, wide enough for any price times any
+volume; only the final ratio is a double.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Volumes carry three decimals: 100 shares is 100000.
 VOLUME_SCALE = 1000
+AMOUNT = "decimal(38,0)"
 
 
 def int_div(num: Column, den: Column | int) -> Column:
@@ -29,10 +30,11 @@ def whole_shares(volume: Column) -> Column:
 def signed_amount(order_type: Column, price: Column, volume: Column) -> Column:
     """price x whole shares, negated when ``order_type`` is not 0.
 
-    Null when any input is null.
+    A whole DECIMAL, as one mistyped price can exceed 64 bits. Null when any
+    input is null.
     """
-    amount = price * whole_shares(volume)
-    return F.when(order_type.isNull(), F.lit(None).cast("bigint")).when(
+    amount = price.cast("decimal(20,0)") * whole_shares(volume).cast("decimal(18,0)")
+    return F.when(order_type.isNull(), F.lit(None).cast(AMOUNT)).when(
         order_type != 0, -amount
     ).otherwise(amount)
 

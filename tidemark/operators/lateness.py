@@ -30,7 +30,7 @@ def with_arrival_high_mark(
     return arrival_prior_max(df, order_col, event_micros, out, dedup_key=dedup_key, sizing=sizing)
 
 
-def drop_late(
+def mark_late(
     df: DataFrame,
     order_col: str,
     event_micros: Column,
@@ -40,7 +40,8 @@ def drop_late(
     dedup_key: str | None = None,
     sizing: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows whose window end is after (high mark - delay + margin).
+    """Add ``late``: whether the row's window end is at or before
+    (high mark - delay + margin).
 
     ``margin_micros`` shifts the comparison for engines that compare the
     window's last instant (end - 1 ms) instead of its end.
@@ -49,5 +50,10 @@ def drop_late(
         df.withColumn("_et", event_micros), order_col, F.col("_et"), "_hi", dedup_key, sizing
     )
     end = window_end_micros(F.col("_et"), window_seconds)
-    on_time = F.col("_hi").isNull() | (end > F.col("_hi") - F.lit(delay_micros) + F.lit(margin_micros))
-    return marked.where(on_time).drop("_et", "_hi")
+    late = F.coalesce(end <= F.col("_hi") - F.lit(delay_micros) + F.lit(margin_micros), F.lit(False))
+    return marked.withColumn("late", late).drop("_et", "_hi")
+
+
+def drop_late(df: DataFrame, *args, **kwargs) -> DataFrame:
+    """The rows that ``mark_late``, with the same arguments, finds on time."""
+    return mark_late(df, *args, **kwargs).where(~F.col("late")).drop("late")

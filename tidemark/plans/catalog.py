@@ -6,7 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import enrichment, grouping, ingest, joins, misc, publishing, rules_jobs, surveillance, windows
+from tidemark.plans import (
+    enrichment,
+    grouping,
+    ingest,
+    joins,
+    misc,
+    patterns,
+    publishing,
+    ratings,
+    rules_jobs,
+    surveillance,
+    windows,
+)
 from tidemark.streaming import changelog, ingest as stream_ingest, rules as stream_rules, running, selftrade
 from tidemark.streaming import enrich as stream_enrich
 from tidemark.streaming import windows as stream_windows
@@ -72,6 +84,13 @@ JOBS: dict[str, Job] = {
     "merge_count_maps": grouping.merge_count_maps,
     "price_rise_rule": rules_jobs.price_rise_rule,
     "cancel_heavy_accounts": rules_jobs.cancel_heavy_accounts,
+    "one_sided_accounts": stream_rules.one_sided_accounts,
+    # trading patterns and common raters
+    "alert_restatement": surveillance.alert_restatement,
+    "circular_trading_rings": patterns.circular_trading_rings,
+    "layering_cancel_bursts": patterns.layering_cancel_bursts,
+    "front_running_candidates": patterns.front_running_candidates,
+    "related_goods": ratings.related_goods,
     "countdown_iteration": misc.countdown_iteration,
     # enrichment and sinks
     "channel_partition_enrich": enrichment.channel_partition_enrich,

@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from tidemark.functions.epochs import epoch_text_to_timestamp, micros_to_timestamp
 from tidemark.functions.money import int_div, order_side, signed_amount, whole_shares
 from tidemark.functions.text import not_blank
-from tidemark.operators.lateness import drop_late
+from tidemark.operators.lateness import drop_late, mark_late
 from tidemark.operators.prefix import prefix_aggregates
-from tidemark.operators.selftrade import self_trade_ratio, valid_ratio_row
+from tidemark.operators.selftrade import (
+    merge_partials,
+    ratio_from_partials,
+    self_trade_partials,
+    self_trade_ratio,
+    valid_ratio_row,
+)
 from tidemark.operators.windows import epoch_seconds, tumble, utc_date
 from tidemark.plans.oracle_parts import (
     not_blank_sql,
@@ -81,6 +87,36 @@ def alert_ratio_from_messages(
     )
 
 
+def restated_alerts(messages: DataFrame, window_seconds: int = 10, delay_seconds: int = 5) -> DataFrame:
+    """Windows whose alert changes when the records count that came too late.
+
+    Each account's sums are kept apart for on-time and late records. The live
+    alert adds up the former, the restated one both, in the same aggregation.
+    """
+    decoded = decode_orders(messages, fields=RATIO_FIELDS, with_raw_ts=True)
+    timed = decoded.withColumn("event_ts", epoch_text_to_timestamp(F.col("ts_raw"), digits_only=True))
+    marked = mark_late(
+        timed.where("event_ts IS NOT NULL").drop("ts_raw"), "msg_offset", F.unix_micros("event_ts"), window_seconds,
+        delay_seconds * 1_000_000, dedup_key="msg_offset", sizing=messages.select("msg_offset"),
+    )
+    groups = ["sec_code", "window_start"]
+    partials = self_trade_partials(tumble(marked, "event_ts", window_seconds), [*groups, "late"])
+    versions = F.when(F.col("late"), F.array(F.lit("restated"))).otherwise(F.array(F.lit("live"), F.lit("restated")))
+    partials = partials.withColumn("version", F.explode(versions)).drop("late")
+    ratio = ratio_from_partials(merge_partials(partials, [*groups, "version"]), [*groups, "version"], when_not_positive="null")
+    of = lambda version, column: F.max(F.when(F.col("version") == version, F.col(column)))
+    return ratio.groupBy(*groups).agg(
+        of("live", "alert_percent").alias("live_percent"), of("restated", "alert_percent").alias("restated_percent"),
+        (of("restated", "n_rows") - F.coalesce(of("live", "n_rows"), F.lit(0))).alias("late_records"),
+    ).where("NOT live_percent <=> restated_percent")
+
+
+@job
+def alert_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live alerts that late orders would have changed, with both values."""
+    return restated_alerts(read_table(spark, data_dir, "order_messages", "msg_offset", "value"))
+
+
 @job
 def self_trade_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: 10 s self-trade alerts from the raw order topic, 5 s watermark."""
@@ -152,18 +188,18 @@ def self_trade_account_ranking(spark: SparkSession, data_dir: str, top: int = 10
     # task keeps only k rows per group before the final window.
     order = Window.partitionBy("sec_code", "day").orderBy(F.col("self_amount").desc(), F.col("acct_id").asc())
     ranked = per_account.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.select("sec_code", "day", F.col("rank").cast("int"), "acct_id", "self_amount")
+    return ranked.select("sec_code", "day", F.col("rank").cast("int"), "acct_id", F.col("self_amount").try_cast("bigint"))
 
 
 @job
 def signed_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order: whole shares, signed amount and side."""
+    """Per order: whole shares, signed amount (null beyond 64 bits) and side."""
     orders = decoded_orders(spark, data_dir, "order_type", "trade_dir", "order_price", "order_vol")
     ot, di, pr, vo = (F.col(c) for c in ("order_type", "trade_dir", "order_price", "order_vol"))
     return orders.select(
         "msg_offset",
         whole_shares(vo).alias("shares"),
-        signed_amount(ot, pr, vo).alias("amount"),
+        signed_amount(ot, pr, vo).try_cast("bigint").alias("amount"),
         order_side(di).alias("side"),
     )
 
@@ -221,7 +257,7 @@ def quick_round_trips(spark: SparkSession, data_dir: str, within_seconds: int =
         .agg(
             F.count("*").alias("orders"),
             F.count(F.when(F.col("_trip"), 1)).alias("round_trips"),
-            F.sum(F.when(F.col("_trip"), F.col("_amt"))).alias("round_trip_amount"),
+            F.sum(F.when(F.col("_trip"), F.col("_amt"))).try_cast("bigint").alias("round_trip_amount"),
         )
         .where(F.col("round_trips") > 0)
     )
