@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import (
     chat,
@@ -366,6 +367,23 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert url_reputation.judge_urls(pages, outcomes.where("false")).where("verdict = 'block'").count() == 0
 
 
+def test_prior_strength_follows_the_spread_of_rates(spark):
+    r = random.Random(9)
+    for strength in (3, 30):
+        rates = [r.betavariate(0.3 * strength, 0.7 * strength) for _ in range(3000)]
+        rows = [(i, 40, sum(r.random() < p for _ in range(40))) for i, p in enumerate(rates)]
+        fitted = url_reputation.fitted_prior(spark.createDataFrame(rows, "i int, pages long, bad_pages long"), F.lit(0))
+        assert 0.8 * strength < fitted < 1.25 * strength
+
+
+def test_suffixes_of_several_labels(spark, tmp_path):
+    (tmp_path / "suffixes").write_text("// comment\n\ncom\ncom.cn\n*.ck\n!www.ck\nk12.ca.us\n")
+    suffixes = url_reputation.read_suffixes(f"{tmp_path}/suffixes")
+    hosts = spark.createDataFrame([("a.b.com.cn",), ("x.y.com",), ("s.k12.ca.us",), ("com",)], "host string")
+    tails = [url_reputation.host_tail(F.col("host"), more, suffixes) for more in (0, 1)]
+    assert [tuple(x) for x in hosts.select(*tails).collect()] == [("com.cn", "b.com.cn"), ("com", "y.com"), ("k12.ca.us", "s.k12.ca.us"), ("com", "com")]
+
+
 def test_pages_have_the_labels_of_the_documents_they_show(spark, tmp_path):
     ends = ["", "/", ".html", "?page=2", "#top"]
     pages = [(i, f"http://{'bad' if i < 50 else 'good'}.net/en/{199 - i}{ends[i % 5]}") for i in range(200)]

@@ -17,6 +17,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +118,9 @@ class WordEncoder:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(printable)]
         self.written = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.known: dict[str, list[int]] = {}
+        # Special tokens are no words that a text can be split into.
+        self.kept = {name: (np.array([i], np.int32).tobytes(), name) for name, i in self.special.items()}
+        self.known: dict[str, tuple[bytes, str]] = dict(self.kept)
 
     def move(self, at: int, character: str) -> int:
         """The longest beginning of a token at the end of ``texts[at]`` and ``character``."""
@@ -152,25 +155,35 @@ class WordEncoder:
             place = begin[place]
         return path[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """The token ids of a whole text. Names of special tokens in it, written
-        exactly so, become those tokens."""
-        found: list[int] = []
+    def spell(self, text: str) -> tuple[bytes, str]:
+        """The token ids of a whole text (32-bit integers), and their labels with
+        spaces between. Names of special tokens in it, written exactly so, become
+        those tokens."""
+        ids, labels, known = [], [], self.known.get
         for part in self.parts(text):
             if part in self.special:
-                found.append(self.special[part])
-                continue
-            for word in self.words(lower_case(unicodedata.normalize("NFC", part))):
-                path = self.known.get(word)
-                if path is None:
-                    path = self.encode_word(word)
-                    if len(word) <= KNOWN_WORD_CHARS:
-                        if len(self.known) >= KNOWN_WORDS:
-                            self.known.clear()
-                            self.automaton.arcs.clear()
-                        self.known[word] = path
-                found += path
-        return found
+                words = [part]
+            else:
+                words = self.words(lower_case(unicodedata.normalize("NFC", part)))
+            for word in words:
+                path, label = known(word) or self.learn(word)
+                ids.append(path)
+                labels.append(label)
+        return b"".join(ids), " ".join(labels)
+
+    def learn(self, word: str) -> tuple[bytes, str]:
+        """Ids and labels of a word, remembered unless it is very long."""
+        path = self.encode_word(word)
+        spelled = np.array(path, np.int32).tobytes(), self.decode(path)
+        if len(word) <= KNOWN_WORD_CHARS:
+            if len(self.known) >= KNOWN_WORDS:
+                self.known = dict(self.kept)
+                self.automaton.arcs.clear()
+            self.known[word] = spelled
+        return spelled
+
+    def encode(self, text: str) -> list[int]:
+        return np.frombuffer(self.spell(text)[0], np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The labels of ``ids``, separated by spaces."""
@@ -204,11 +217,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         for batch in batches:
             start, held, ids, decoded = 0, 0, [], []
             for k, value in enumerate(batch.column(1), 1):
-                ids.append(encoder.encode(value.as_py()))
-                decoded.append(encoder.decode(ids[-1]))
+                spelled = encoder.spell(value.as_py())
+                ids.append(spelled[0])
+                decoded.append(spelled[1])
                 held += len(decoded[-1])
                 if held > BATCH_CHARS or k == len(batch):
-                    columns = [batch.column(0).slice(start, k - start), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                    ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                    columns = [batch.column(0).slice(start, k - start), lists, pa.array(decoded, pa.string())]
                     yield pa.record_batch(columns, names=["key", "ids", "decoded"])
                     start, held, ids, decoded = k, 0, [], []
 
