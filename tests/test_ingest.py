@@ -123,3 +123,27 @@ def test_pruned_scan_reads_only_the_days_asked_for(spark, data_dir, tmp_path):
     from_folder = ing.partition_pruned_scan(spark, str(tmp_path))
     assert "PartitionFilters: [isnotnull(dt" in from_folder._jdf.queryExecution().executedPlan().toString()
     assert rows_of(from_folder) == rows_of(from_file)
+
+
+def test_only_whole_json_objects_are_messages(spark, tmp_path):
+    # Messages made up for the test, most of them damaged on purpose.
+    texts = [
+        '{"sec_code":"A","ts_long":1606566074.0}', '{"sec_code":"B","sec_code":"C","ts_long":"007"}', ' {} \n',
+        '{"sec_code":"D"} trailing', '{"sec_code":"E"},{"sec_code":"F"}', '{"sec_code":"G"},"b":1', '{"sec_code":"H"}}',
+        '{"sec_code":"I"', "[1]", "7", "", None, '{"x":{"ts_long":2.50},"ts_long":25e-1}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "msg_offset bigint, value string")
+    rows.write.parquet(str(tmp_path / "order_messages.parquet"))
+    decoded = ing.json_ingest(spark, str(tmp_path))
+    assert rows_of(decoded.select("msg_offset", "sec_code")) == [(0, "A"), (1, "C"), (2, None), (12, None)]
+    times = decode_orders(rows, with_raw_ts=True).select("msg_offset", "ts_raw")
+    assert {r.msg_offset: r.ts_raw for r in times.collect()} == {0: "1606566074.0", 1: "007", 2: None, 12: "25e-1"}
+
+
+def test_csv_quotes_count_only_around_a_whole_field(spark):
+    lines = ['1,ab"c,x,5', '2,"a,b",x,5', '3,"say ""hi""",,', ',"",x,', '5,"a,b"c,x,5', '6,"open,x,5', "", "7,a,b,c,d"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "msg_offset bigint, line string")
+    got = decode_user_csv(rows).select("msg_offset", "first", "last").collect()
+    assert sorted(map(tuple, got)) == [
+        (0, 'ab"c', "x"), (1, "a,b", "x"), (2, 'say "hi"', ""), (3, "", "x"), (5, '"open', "x")
+    ]

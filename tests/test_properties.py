@@ -22,7 +22,7 @@ offsets_and_values = st.lists(
 def test_prior_max_equals_brute_force(spark, rows, chunks):
     df = spark.createDataFrame(rows, "off long, v long")
     chunk = global_chunks(df, "off", min_chunks=chunks)
-    got = {r.off: r.hi for r in prefix_aggregate(df, "v", "hi", ["off"], chunk, broadcast_prefix=True).collect()}
+    got = {r.off: r.hi for r in prefix_aggregate(df, "v", "hi", ["off"], chunk).collect()}
     for off, _ in rows:
         earlier = [v for o, v in rows if o < off and v is not None]
         assert got[off] == (max(earlier) if earlier else None)

@@ -79,3 +79,15 @@ def test_repeated_runs_add_up_and_replays_do_not(spark, data_dir, small_dir, tmp
     later = {r.goods_id for r in enrichment.keyed_upsert(spark, data_dir, table).collect()}
     own = {r.goods_id for r in enrichment.keyed_upsert(spark, data_dir).collect()}
     assert later == goods | own
+
+
+def test_empty_and_null_days_are_partitions_of_their_own(spark, tmp_path):
+    days = ["2026-03-01", "", None, "=", "__HIVE_DEFAULT_PARTITION__", "", "a/b c"]
+    rows = spark.createDataFrame([(i, "c", i, day) for i, day in enumerate(days)],
+                                 "msg_offset bigint, channel string, goods_id bigint, dt string")
+    rows.selectExpr("*", "timestamp'2026-03-02 00:00:00' AS proc_ts").write.parquet(str(tmp_path / "channel_hits.parquet"))
+    status = pb.partition_commit(spark, str(tmp_path))
+    assert {r.dt: (r.n_rows, r.committed) for r in status.collect()} == {
+        "2026-03-01": (1, True), "": (2, False), None: (1, False), "=": (1, False),
+        "__HIVE_DEFAULT_PARTITION__": (1, False), "a/b c": (1, False),
+    }

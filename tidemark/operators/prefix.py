@@ -24,10 +24,8 @@ from tidemark.functions.money import int_div
 _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 
 # Rows per chunk aimed for when cutting a global order; a chunk is sorted in
-# one task, so this bounds a task's sort. The chunk count is capped so that the
-# table of chunk totals stays small enough to broadcast.
+# one task, so this bounds a task's sort.
 TARGET_CHUNK_ROWS = 1 << 20
-MAX_CHUNKS = 1 << 16
 
 
 def global_chunks(
@@ -37,7 +35,7 @@ def global_chunks(
 
     Runs one small aggregate (min, max, count of ``order_col``) to size the
     chunks: enough chunks for the cluster's parallelism, about
-    ``TARGET_CHUNK_ROWS`` rows each, never more than ``MAX_CHUNKS``.
+    ``TARGET_CHUNK_ROWS`` rows each.
     ``sizing`` may name a cheaper DataFrame with the same ``order_col`` values
     (e.g. the raw table before decoding) to size the chunks from.
     """
@@ -50,8 +48,7 @@ def global_chunks(
         return F.lit(0).cast("bigint")
     if min_chunks is None:
         min_chunks = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    chunks = max(min_chunks, math.ceil(n / TARGET_CHUNK_ROWS))
-    chunks = max(1, min(chunks, MAX_CHUNKS))
+    chunks = max(1, min_chunks, math.ceil(n / TARGET_CHUNK_ROWS))
     width = max(1, math.ceil((hi - lo + 1) / chunks))
     return int_div(F.col(order_col) - F.lit(lo), width)
 
@@ -63,7 +60,6 @@ def prefix_aggregates(
     chunk: Column,
     partition_cols: Sequence[str] = (),
     inclusive: bool = False,
-    broadcast_prefix: bool = False,
     dedup_key: str | None = None,
 ) -> DataFrame:
     """Add one running aggregate per ``(out, value, agg)`` spec.
@@ -74,9 +70,7 @@ def prefix_aggregates(
     precedes.
 
     ``chunk`` must be non-decreasing in that order (a range cut of an offset,
-    or a time bucket). ``broadcast_prefix`` broadcasts the table of chunk
-    prefixes; set it only when that table is bounded by construction (a global
-    order cut by ``global_chunks`` has at most ``MAX_CHUNKS`` rows).
+    or a time bucket).
     ``dedup_key`` names a key whose rows are identical copies; they are
     dropped inside the same shuffle, before anything is aggregated.
     """
@@ -117,7 +111,7 @@ def prefix_aggregates(
         *keys,
         *[_AGGS[a](f"_ctot{i}").over(before_chunk).alias(f"_cpre{i}") for i, (_, _, a) in enumerate(specs)],
     )
-    joined = rows.join(F.broadcast(prefix) if broadcast_prefix else prefix, keys, "left")
+    joined = rows.join(prefix, keys, "left")
 
     frame_end = 0 if inclusive else -1
     within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(
@@ -149,7 +143,6 @@ def prefix_aggregate(
     partition_cols: Sequence[str] = (),
     agg: str = "max",
     inclusive: bool = False,
-    broadcast_prefix: bool = False,
     dedup_key: str | None = None,
 ) -> DataFrame:
     """Add ``out``: ``agg`` of ``value`` over the rows before each row.
@@ -158,7 +151,7 @@ def prefix_aggregate(
     """
     value_col = F.col(value) if isinstance(value, str) else value
     return prefix_aggregates(
-        df, [(out, value_col, agg)], order_cols, chunk, partition_cols, inclusive, broadcast_prefix, dedup_key
+        df, [(out, value_col, agg)], order_cols, chunk, partition_cols, inclusive, dedup_key
     )
 
 
@@ -183,6 +176,5 @@ def arrival_prior_max(
         order_cols=[order_col],
         chunk=chunk,
         agg="max",
-        broadcast_prefix=True,
         dedup_key=dedup_key,
     )

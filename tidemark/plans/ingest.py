@@ -17,7 +17,7 @@ from tidemark.sources.json_orders import (
     decode_orders,
     iso_text,
     member_has,
-    member_text,
+    member_literal,
     member_timestamp,
     parse_objects,
 )
@@ -50,7 +50,7 @@ def normalize_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ts_long`` as sent (``ts_raw``) and normalised to a timestamp, with the
     broker time as the fallback for short values."""
     objs = parse_objects(_messages(spark, data_dir, "kafka_ts", "value"))
-    raw = member_text("ts_long")
+    raw = member_literal("ts_long")
     return objs.select(
         "msg_offset",
         raw.alias("ts_raw"),

@@ -2,7 +2,8 @@
 
 Jobs read and write UTC event times: day, hour and window boundaries are
 computed in the session time zone, so a job pins it to UTC before building
-its plan.
+its plan. JSON objects with a repeated member keep its last value, which Spark
+decides by a session setting as well.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ import functools
 from pyspark.sql import SparkSession
 
 
+SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
 def job(fn):
     @functools.wraps(fn)
     def run(spark: SparkSession, data_dir: str, *args, **kwargs):
-        if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        for name, value in SETTINGS.items():
+            if spark.conf.get(name, None) != value:
+                spark.conf.set(name, value)
         return fn(spark, data_dir, *args, **kwargs)
 
     return run

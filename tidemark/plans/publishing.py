@@ -17,6 +17,8 @@ from tidemark.sinks.partitions import (
     add_partition,
     commit_status,
     partition_folder,
+    partition_name,
+    partition_text,
     register_partitioned_table,
     write_success_marker,
 )
@@ -43,13 +45,13 @@ PAGE_VIEW_SCHEMA = "msg_offset BIGINT, channel STRING, goods_id BIGINT, proc_ts
 
 @job
 def partition_commit(spark: SparkSession, data_dir: str, target: str | None = None, delay_days: int = 1) -> DataFrame:
-    """Page views written into day partitions named by ``dt`` (null is its own
-    partition); partitions whose day plus the delay is behind the high mark of
+    """Page views written into day partitions named by ``dt`` (null and empty text
+    are partitions of their own); partitions whose day plus the delay is behind the high mark of
     ``proc_ts`` get a success marker and a catalog entry."""
     hits = read_table(spark, data_dir, "channel_hits", "msg_offset", "channel", "goods_id", "dt", "proc_ts")
     target = target or fresh_work_path(spark, "page_views")
-    hits.write.mode("append").partitionBy("dt").parquet(target)
-    written = spark.read.schema(PAGE_VIEW_SCHEMA).parquet(target)
+    hits.withColumn("dt", partition_name(F.col("dt"))).write.mode("append").partitionBy("dt").parquet(target)
+    written = spark.read.schema(PAGE_VIEW_SCHEMA).parquet(target).withColumn("dt", partition_text(F.col("dt")))
     status = commit_status(written, "dt", "proc_ts", delay_days)
     table = "page_views_" + uuid.uuid4().hex[:12]
     register_partitioned_table(spark, table, PAGE_VIEW_SCHEMA, "dt", target)

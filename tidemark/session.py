@@ -11,10 +11,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every tidemark session wants: UTC event time, adaptive execution
+# Settings every tidemark session wants: UTC event time, the last value of a
+# repeated JSON member, adaptive execution
 # with skew-join splitting and partition coalescing, Arrow for pandas steps.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

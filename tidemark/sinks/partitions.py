@@ -49,8 +49,28 @@ def marker_exists(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(p))
 
 
+# The folder name that stands for null, as Hive and Spark write it.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_name(text: Column) -> Column:
+    """A partition value that keeps every text apart.
+
+    Spark writes an empty text into the partition of null. That text, the
+    name standing for null and texts starting with ``=`` get a leading ``=``;
+    ``partition_text`` takes it off again.
+    """
+    marked = (text == "") | (text == NULL_PARTITION) | text.startswith("=")
+    return F.when(marked, F.concat(F.lit("="), text)).otherwise(text)
+
+
+def partition_text(name: Column) -> Column:
+    """The text that ``partition_name`` turned into ``name``."""
+    return F.when(name.startswith("="), F.substr(name, F.lit(2))).otherwise(name)
+
+
 def partition_folder(table_path: str, col: str, value: str | None) -> str:
-    v = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    v = NULL_PARTITION if value is None else value
     return f"{table_path.rstrip('/')}/{col}={v}"
 
 

@@ -3,7 +3,10 @@
 A record's ``value`` is parsed once into a VARIANT (``try_parse_json``), which
 keeps each member's JSON kind. That makes the decoding rules exact:
 
-* values that are not a JSON object (empty, truncated, arrays) give no row;
+* values that are not exactly one JSON object (empty, truncated, arrays, an
+  object with text after it) give no row;
+* of a repeated member the last value counts (sessions and jobs set
+  ``spark.sql.variant.allowDuplicateKeys`` for this);
 * an integer field takes a JSON integer, or a string holding an optional sign
   and digits ("quoted numbers");
 * a string field takes only a JSON string, with escapes decoded and its text
@@ -50,9 +53,17 @@ _VARIANT = "_json"
 
 
 def parse_objects(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Keep rows whose text is a JSON object; add the parsed VARIANT column."""
-    parsed = df.withColumn(_VARIANT, F.expr(f"try_parse_json(`{value_col}`)"))
-    return parsed.where(F.expr(f"startswith(schema_of_variant({_VARIANT}), 'OBJECT')"))
+    """Keep rows whose text is one JSON object; add the parsed VARIANT column.
+
+    The parser stops after the first value and ignores what follows. So the
+    text is parsed as the only member of an object inside an array, which fails
+    where anything but white space follows it. The member is named ``~`` to come
+    last: further members would show up before it in the schema.
+    """
+    parsed = df.withColumn(_VARIANT, F.expr(f"""try_parse_json(concat('[{{"~":', `{value_col}`, '}}]'))"""))
+    # One reference to the parsed value: Spark repeats the parsing for each one in a filter.
+    single = parsed.where(F.expr(f"startswith(schema_of_variant({_VARIANT}), 'ARRAY<OBJECT<`~`: OBJECT<')"))
+    return single.withColumn(_VARIANT, F.expr(f"variant_get({_VARIANT}, '$[0][\"~\"]')"))
 
 
 def _path(name: str) -> str:
@@ -66,10 +77,27 @@ def member_kind(name: str) -> Column:
 
 
 def member_text(name: str) -> Column:
-    """A member as text: a string's content or a number's literal."""
+    """A member as text: a string's content or a number's value."""
     return F.expr(f"try_variant_get({_VARIANT}, '{_path(name)}', 'string')")
 
 
+def member_literal(name: str, value_col: str = "value") -> Column:
+    """A member as sent: a string's content or a number's literal.
+
+    The parsed number no longer tells ``7.0`` or ``7e0`` from ``7``. For such
+    numbers the literal comes from the message text: the last one after the
+    member's name that has the member's value.
+    """
+    kind = member_kind(name)
+    value = F.expr(f"try_variant_get({_VARIANT}, '{_path(name)}', 'double')")
+    pattern = rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    literals = F.regexp_extract_all(F.col(value_col), F.lit(pattern), F.lit(1))
+    same = F.filter(literals, lambda text: text.try_cast("double") == value)
+    return F.when(
+        kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.coalesce(F.try_element_at(same, F.lit(-1)), member_text(name))
+    ).otherwise(member_text(name))
+
+
 def member_has(name: str) -> Column:
     """True when the object has the member, whatever its value."""
     return member_kind(name) != "NULL"
@@ -136,5 +164,5 @@ def decode_orders(
     cols = [F.col(c) for c in keep]
     cols += [_DECODERS[t](name).cast(t).alias(name) for name, t in fields]
     if with_raw_ts:
-        cols.append(member_text("ts_long").alias("ts_raw"))
+        cols.append(member_literal("ts_long", value_col).alias("ts_raw"))
     return objs.select(*cols)

@@ -26,14 +26,15 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, F.lit(i))
 
 
-# A comma outside double quotes: followed by an even number of quotes.
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: enclosed in double quotes up to the next comma
+# or the end, or else everything before the next comma, stray quotes included.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:
     """Fields of a CSV line; a double-quoted field may hold commas, and its
     enclosing quotes are removed (a doubled quote inside stands for one)."""
-    raw = F.split(line, CSV_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(
