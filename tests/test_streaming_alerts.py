@@ -37,7 +37,7 @@ def test_stop_and_restart_loses_and_repeats_nothing(spark, data_dir, tmp_path):
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     _write_ranges(spark, msgs, folder, "order_messages", bounds[:2])
     first = st.run_resumable_alerts(spark, folder, state, ckpt, flush=False)
-    assert first.last_commit()[0] == 1
+    assert first.last_batch()[0] == 1
     # Replaying a committed batch changes nothing.
     before = rows_of(first.alerts())
     first.process(msgs.where(F.col("msg_offset") < bounds[0][1]), 0)
@@ -63,6 +63,26 @@ def test_redelivered_copy_in_later_batch_counts_once(spark, tmp_path):
     assert len(got) == 1 and got[0].alert_percent == 1.0
 
 
+def test_batches_add_files_and_rewrite_none(spark, data_dir, tmp_path):
+    msgs = spark.read.parquet(f"{data_dir}/order_messages.parquet")
+    job = st.ResumableAlerts(spark, str(tmp_path / "s"))
+    written = {}
+    for batch_id, (lo, hi) in enumerate(_bounds(msgs, 4)):
+        job.process(msgs.where((F.col("msg_offset") >= lo) & (F.col("msg_offset") < hi)), batch_id)
+        now = {str(f): f.stat().st_mtime_ns for f in (tmp_path / "s").rglob("*.parquet")}
+        assert written.items() <= now.items()
+        written = now
+    # A batch with late and unreadable records only (made up for the test) changes nothing.
+    before = rows_of(job.alerts())
+    late = [(10**9, '{"sec_code":"P","acct_id":"A","trade_dir":"B","ts_long":1000000000000}'), (10**9 + 1, "{")]
+    job.process(spark.createDataFrame(late, "msg_offset long, value string"), 4)
+    assert rows_of(job.alerts()) == before
+    # Open windows need few batches, not the whole history.
+    assert job.last_batch()[2] >= 2
+    job.flush()
+    assert rows_of(job.alerts()) == rows_of(sv.self_trade_alert(spark, data_dir))
+
+
 def test_drained_runs_resume_without_losing_alerts(spark, data_dir, tmp_path):
     msgs = spark.read.parquet(f"{data_dir}/order_messages.parquet")
     folder = str(tmp_path / "topic")

@@ -1,27 +1,24 @@
 """The self-trade alert job as a resumable stream.
 
-Records arrive in offset order, a micro-batch at a time. Each batch is
-processed with ``foreachBatch`` and keeps its state in tables under one
-state folder, so the job can be stopped after any batch and restarted from
-its checkpoint without losing or repeating output:
-
-* ``meta/``         one JSON line per committed batch: its id and the
-                    event-time high mark after it;
-* ``partials/``     per (security, window, account) partial sums of the
-                    windows still open (``v=<batch id>`` snapshots);
-* ``seen/``         offsets already counted in open windows, so a redelivered
-                    copy in a later batch is not counted twice;
-* ``alerts/``       the sink, a keyed table by (security, window start).
+Records arrive in offset order, a micro-batch at a time. Spark's checkpoint
+holds the position in the topic; each batch only adds plain Parquet folders
+named by its batch id:
+
+* ``orders/``   the batch's on-time orders with their window;
+* ``alerts/``   the sink: the alerts of the windows that the batch closed;
+* ``marks/``    one row: the largest event time so far, and the first batch
+                that holds orders of windows still open.
 
 Per batch: decode, take event time, drop copies; replay the 5 s watermark
-exactly (largest event time among lower offsets: the previous batches' high
-mark, then a prefix maximum inside the batch); drop late records; merge the
-batch's partial sums into the open windows; emit every window the new high
-mark has closed into the sink; keep the rest open; commit the batch id last.
-A batch id already committed is skipped, and every write of a batch goes to
-that batch's own snapshot, so re-running a batch after a failure rewrites the
-same files. At the end of a bounded input, ``flush`` emits the windows still
-open (as the end of a bounded stream does).
+exactly (largest event time among lower offsets: the mark left by the previous
+batch, then a prefix maximum inside the batch); write the on-time orders; read
+the orders of the windows that the new mark closes, from the few batches that
+can hold them, and write their alerts. A batch depends on earlier batches only
+and replaces its own folders, so Spark may run it again after a failure, and
+the job can be stopped after any batch. Nothing written before is rewritten.
+Folders of ``orders/`` before the first open batch may be archived.
+At the end of a bounded input, ``flush`` shows the windows still open (as the
+end of a bounded stream does).
 
 Plain ``withWatermark`` + two chained aggregations gives the same windows on
 ordered input, but judges lateness per micro-batch instead of per record;
@@ -30,54 +27,53 @@ ordered input, but judges lateness per micro-batch instead of per record;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.epochs import epoch_text_to_timestamp
 from tidemark.operators.prefix import arrival_prior_max
-from tidemark.operators.selftrade import merge_partials, ratio_from_partials, self_trade_partials
+from tidemark.operators.selftrade import ratio_from_partials, self_trade_partials
 from tidemark.operators.windows import epoch_seconds
 from tidemark.plans.job import job
 from tidemark.plans.surveillance import RATIO_FIELDS
 from tidemark.session import fresh_work_path
-from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.json_orders import decode_orders
 from tidemark.sources.topics import read_topic
 from tidemark.streaming.ingest import TOPIC_SCHEMA, folder_stream
-from tidemark.streaming.runner import run_with_restarts, start_foreach_batch
-from tidemark.streaming.state import BatchState
+from tidemark.streaming.runner import run_with_restarts, start_foreach_batch, stream_session
 
 GROUPS = ["sec_code", "window_start"]
-ALERT_COLUMNS = ["sec_code", "alert_percent", "window_start", "window_end"]
+ORDER_SCHEMA = ", ".join(["msg_offset BIGINT", *(f"{name} {kind}" for name, kind in RATIO_FIELDS), "window_start BIGINT"])
+ALERT_SCHEMA = "sec_code STRING, alert_percent DOUBLE, window_start TIMESTAMP, window_end DOUBLE"
+MARK_SCHEMA = "high BIGINT, first_open BIGINT"
 
 
 class ResumableAlerts:
-    """State and per-batch logic of the resumable alert job (see module doc)."""
+    """What each micro-batch of the resumable alert job does (see module doc)."""
 
-    def __init__(self, spark: SparkSession, state_root: str, window_seconds: int = 10, delay_seconds: int = 5):
+    def __init__(self, spark: SparkSession, root: str, window_seconds: int = 10, delay_seconds: int = 5):
         self.spark = spark
-        self.root = state_root.rstrip("/")
+        self.root = root.rstrip("/")
         self.size = window_seconds * 1_000_000
         self.delay = delay_seconds * 1_000_000
-        self.sink = KeyedTable(spark, self.root + "/alerts", GROUPS, null_keys=True)
-        self.state = BatchState(spark, self.root)
         self.shows_open = False
 
-    # -- state -------------------------------------------------------------
-    def last_commit(self) -> tuple[int, int | None] | None:
-        return self.state.last()
-
-    def _snapshot(self, name: str, batch_id: int) -> str:
-        return self.state.path(name, batch_id)
+    def _folder(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/batch_id={batch_id}"
 
-    def _read(self, name: str, batch_id: int | None) -> DataFrame | None:
-        return self.state.read(name, batch_id)
+    def _is_open(self, high: Column | int | None) -> Column:
+        """Whether a window can still change once ``high`` has been seen."""
+        mark = high if isinstance(high, Column) else F.lit(high).cast("bigint")
+        return mark.isNull() | (F.col("window_start") + self.size > mark - self.delay)
 
-    def _commit(self, batch_id: int, hi: int | None) -> None:
-        self.state.commit(batch_id, hi)
+    def _orders(self, first: int, last: int) -> DataFrame:
+        """On-time orders of the batches ``first`` to ``last``, each offset once."""
+        folders = [self._folder("orders", batch_id) for batch_id in range(first, last + 1)]
+        return self.spark.read.schema(ORDER_SCHEMA).option("basePath", self.root + "/orders").parquet(*folders)
 
-    # -- per batch ---------------------------------------------------------
-    def _alerts_of(self, partials: DataFrame) -> DataFrame:
+    def _alerts_of(self, orders: DataFrame) -> DataFrame:
+        partials = self_trade_partials(orders.dropDuplicates(["msg_offset"]), GROUPS).where(F.col("_acct").isNotNull())
         return ratio_from_partials(partials, GROUPS).select(
             "sec_code",
             "alert_percent",
@@ -86,67 +82,65 @@ class ResumableAlerts:
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.last_commit()
-        if last is not None and batch_id <= last[0]:
-            return
-        prev_id, prior_hi = (last if last is not None else (None, None))
-        raw = batch.select("msg_offset", "value")
-        staged = self.state.stage(raw, batch_id)
-        keep = staged is raw
-        batch = staged
-        decoded = decode_orders(batch, fields=RATIO_FIELDS, with_raw_ts=True)
-        timed = decoded.withColumn(
-            "_et", F.unix_micros(epoch_text_to_timestamp(F.col("ts_raw"), digits_only=True))
-        ).where(F.col("_et").isNotNull()).dropDuplicates(["msg_offset"])
-        seen = self._read("seen", prev_id)
-        if seen is not None:
-            timed = timed.join(seen.select("msg_offset"), "msg_offset", "left_anti")
-        if keep:
-            # An unstaged micro-batch is bounded by the trigger's limits; keep
-            # its decoded rows for the passes below instead of decoding again.
-            timed = timed.persist()
-        batch_max = timed.agg(F.max("_et")).first()[0]
-        marked = arrival_prior_max(timed, "msg_offset", F.col("_et"), "_hi")
-        high = F.greatest(F.col("_hi"), F.lit(prior_hi).cast("bigint"))
-        ws = F.col("_et") - F.pmod(F.col("_et"), F.lit(self.size))
-        kept = marked.withColumn("window_start", ws).where(high.isNull() | (ws + self.size > high - self.delay))
-        known = [v for v in (prior_hi, batch_max) if v is not None]
-        new_hi = max(known) if known else None
-
-        fresh = self_trade_partials(kept, GROUPS).where(F.col("_acct").isNotNull())
-        previous = self._read("partials", prev_id)
-        merged = fresh if previous is None else merge_partials(previous.unionByName(fresh), GROUPS)
-        closes = F.col("window_start") + self.size <= F.lit(new_hi).cast("bigint") - self.delay
-        self.sink.upsert(self._alerts_of(merged.where(closes)), batch_id)
-        self.state.write("partials", batch_id, merged.where(~closes))
-
-        open_seen = kept.select("msg_offset", "window_start")
-        if seen is not None:
-            open_seen = seen.unionByName(open_seen)
-        still_open = F.col("window_start") + self.size > F.lit(new_hi).cast("bigint") - self.delay
-        self.state.write("seen", batch_id, open_seen.where(still_open))
-        if keep:
-            timed.unpersist()
-        self._commit(batch_id, new_hi)
+        prior, first_open = None, 0
+        if batch_id > 0:
+            prior, first_open = self.spark.read.schema(MARK_SCHEMA).parquet(self._folder("marks", batch_id - 1)).first()
+
+        decoded = decode_orders(batch.select("msg_offset", "value"), fields=RATIO_FIELDS, with_raw_ts=True)
+        event_time = F.unix_micros(epoch_text_to_timestamp(F.col("ts_raw"), digits_only=True))
+        timed = decoded.withColumn("_et", event_time).where(F.col("_et").isNotNull()).dropDuplicates(["msg_offset"])
+        # Read three times below; a micro-batch is bounded by the trigger's limits.
+        timed = timed.persist()
+        newest = timed.agg(F.max("_et")).first()[0]
+        high = max((mark for mark in (prior, newest) if mark is not None), default=None)
+
+        seen = F.greatest(F.col("_hi"), F.lit(prior).cast("bigint"))
+        on_time = (
+            arrival_prior_max(timed, "msg_offset", F.col("_et"), "_hi")
+            .withColumn("window_start", F.col("_et") - F.pmod(F.col("_et"), F.lit(self.size)))
+            .where(self._is_open(seen))
+        )
+        columns = ["msg_offset", *(name for name, _ in RATIO_FIELDS), "window_start"]
+        on_time.select(*columns).write.mode("overwrite").parquet(self._folder("orders", batch_id))
+        timed.unpersist()
+
+        orders = self._orders(first_open, batch_id)
+        closed = orders.where(self._is_open(prior) & ~self._is_open(high))
+        self._alerts_of(closed).write.mode("overwrite").parquet(self._folder("alerts", batch_id))
+
+        still_open = orders.where(self._is_open(high)).agg(F.min("batch_id")).first()[0]
+        mark = self.spark.range(1).select(
+            F.lit(high).cast("bigint").alias("high"),
+            F.lit(batch_id + 1 if still_open is None else still_open).cast("bigint").alias("first_open"),
+        )
+        mark.write.mode("overwrite").parquet(self._folder("marks", batch_id))
+
+    def last_batch(self) -> tuple[int, int | None, int] | None:
+        """The last finished batch: its id, its high mark and the first batch
+        with orders of open windows; None before the first one."""
+        try:
+            marks = self.spark.read.schema(MARK_SCHEMA + ", batch_id BIGINT").parquet(self.root + "/marks")
+        except AnalysisException:
+            return None
+        last = marks.orderBy(F.desc("batch_id")).select("batch_id", "high", "first_open").first()
+        return None if last is None else tuple(last)
 
     def flush(self) -> None:
         """Show windows still open as well (end of a bounded input).
 
-        They stay in the job's state and are not written to the sink, so later
-        input can still change them.
+        They are not written to the sink, so later input can still change them.
         """
         self.shows_open = True
 
     def alerts(self) -> DataFrame:
-        out = self.sink.read()
-        if out is None:
-            out = self.spark.createDataFrame(
-                [], "sec_code STRING, alert_percent DOUBLE, window_start TIMESTAMP, window_end DOUBLE"
-            )
-        out = out.select(*ALERT_COLUMNS)
-        last = self.last_commit() if self.shows_open else None
-        partials = None if last is None else self._read("partials", last[0])
-        return out if partials is None else out.unionByName(self._alerts_of(partials).select(*ALERT_COLUMNS))
+        last = self.last_batch()
+        if last is None:
+            return self.spark.createDataFrame([], ALERT_SCHEMA)
+        batch_id, high, first_open = last
+        sink = self.spark.read.schema(ALERT_SCHEMA + ", batch_id BIGINT").parquet(self.root + "/alerts").drop("batch_id")
+        if not self.shows_open or first_open > batch_id:
+            return sink
+        return sink.unionByName(self._alerts_of(self._orders(first_open, batch_id).where(self._is_open(high))))
 
 
 def run_resumable_alerts(
@@ -163,16 +157,17 @@ def run_resumable_alerts(
 ) -> ResumableAlerts:
     """Run (or resume) the job over a folder of topic records.
 
-    Checkpoints source offsets and state every ``trigger_every`` (e.g.
+    Checkpoints source offsets every ``trigger_every`` (e.g.
     "30 seconds"); with the default ``availableNow`` trigger it stops once
     the folder is drained and, with ``flush``, the result shows the windows still open.
     A failed run restarts from the checkpoint up to ``restarts`` times,
     ``restart_delay_seconds`` apart."""
     job_state = ResumableAlerts(spark, state_root)
+    session = stream_session(spark)
     step = process or job_state.process
 
     def start():
-        stream = folder_stream(spark, topic_folder, TOPIC_SCHEMA, file_glob).select("msg_offset", "value")
+        stream = folder_stream(session, topic_folder, TOPIC_SCHEMA, file_glob).select("msg_offset", "value")
         return start_foreach_batch(stream, step, checkpoint, trigger_every)
 
     run_with_restarts(start, restarts, restart_delay_seconds)
@@ -224,19 +219,20 @@ def run_alerts_from_topic(
 ) -> ResumableAlerts:
     """Run the alert job continuously on a Kafka topic.
 
-    Source offsets and state are checkpointed every ``trigger_every``; a
+    Source offsets are checkpointed every ``trigger_every``; a
     failure restarts the query from the checkpoint (3 times, 10 s apart).
     The topic's single partition order is its offset order, which is what the
     per-record watermark replay needs; ``max_offsets_per_trigger`` bounds a
     micro-batch.
     """
     job_state = ResumableAlerts(spark, state_root)
+    session = stream_session(spark)
     opts = dict(options or {})
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
 
     def start():
-        stream = read_topic(spark, bootstrap_servers, topic, starting_offsets, opts).select("msg_offset", "value")
+        stream = read_topic(session, bootstrap_servers, topic, starting_offsets, opts).select("msg_offset", "value")
         return start_foreach_batch(stream, job_state.process, checkpoint, trigger_every)
 
     run_with_restarts(start)
