@@ -1,7 +1,11 @@
 import os
+import pathlib
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
+import tidemark
 from tests.conftest import rows_of
 from tidemark.plans import windows as wn
 from tidemark.streaming import windows as sw
@@ -96,3 +100,23 @@ def test_idname_lines_stream_renders_closed_windows(spark, data_dir, tmp_path):
     batch = {r.line_no: r.rendered for r in wn.idname_window_tag(spark, data_dir).collect()}
     # One micro-batch: nothing is late yet, so every emitted line renders as in batch where batch kept it.
     assert got and all(got[k] == batch[k] for k in got if k in batch)
+
+
+PRINTING_JOB = """
+import sys
+from tidemark.plans.windows import idname_window_tag
+from tidemark.session import build_session
+
+spark = build_session(master="local[2]", shuffle_partitions=2, conf={"spark.checkpoint.dir": sys.argv[2]})
+print("rows:", idname_window_tag(spark, sys.argv[1]).count())
+"""
+
+
+def test_every_row_is_printed(small_dir, tmp_path):
+    # In a process of its own: executors print past the test's own capture.
+    run = subprocess.run(
+        [sys.executable, "-c", PRINTING_JOB, small_dir, str(tmp_path)], capture_output=True, text=True, check=True,
+        cwd=pathlib.Path(tidemark.__file__).parents[1],
+    )
+    assert run.stderr.count("IdNamePo{") == int(run.stdout.split("rows:")[1]) > 0
+    assert "IdNamePo{" not in run.stdout

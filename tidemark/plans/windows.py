@@ -19,6 +19,7 @@ from tidemark.functions.text import DIGITS, parse_long
 from tidemark.operators.lateness import drop_late, with_arrival_high_mark
 from tidemark.operators.windows import tumble, utc_date, window_aggregate
 from tidemark.plans.oracle_parts import once_per_offset_sql, window_start_sql
+from tidemark.sinks.console import printed
 from tidemark.sinks.json_sink import read_json_lines, write_json_lines
 from tidemark.session import fresh_work_path
 from tidemark.functions.columns import render
@@ -113,7 +114,8 @@ def volume_window_carry(
     spark: SparkSession, data_dir: str, seconds: int = 10, delay_seconds: int = 2
 ) -> DataFrame:
     """Volume per security and window under a 2 s disorder bound, carrying the
-    other fields of the window's first kept record (lowest offset)."""
+    other fields of the window's first kept record (lowest offset). Each row is
+    printed as well."""
     rows = read_table(
         spark, data_dir, "stock_orders",
         "msg_offset", "sec_code", "order_vol", "order_no", "acct_id", "trade_dir", "order_price", "ts_long",
@@ -126,7 +128,7 @@ def volume_window_carry(
     agg = w.groupBy("sec_code", "window_start").agg(
         F.sum("order_vol").alias("order_vol"), F.min_by(first, F.col("msg_offset")).alias("_first")
     )
-    return agg.select("sec_code", "window_start", "order_vol", "_first.*")
+    return printed(agg.select("sec_code", "window_start", "order_vol", "_first.*"), "volume_window_carry")
 
 
 @job
@@ -213,7 +215,8 @@ def window_price_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def proc_window_min_max(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
-    """Lowest and highest price per security in processing-time windows.
+    """Lowest and highest price per security in processing-time windows, each
+    row printed as well.
 
     The broker time ``kafka_ts`` stands in for arrival time, so replays agree.
     """
@@ -224,9 +227,10 @@ def proc_window_min_max(spark: SparkSession, data_dir: str, seconds: int = 10) -
         messages, keep=("msg_offset", "kafka_ts"), fields=[("sec_code", "string"), ("order_price", "bigint")]
     )
     w = tumble(decoded, "kafka_ts", seconds, end=None)
-    return w.groupBy("sec_code", "window_start").agg(
+    prices = w.groupBy("sec_code", "window_start").agg(
         F.min("order_price").alias("min_order_price"), F.max("order_price").alias("max_order_price")
     )
+    return printed(prices, "proc_window_min_max")
 
 
 # Text of a comma-file event rendered for inspection.
@@ -237,7 +241,8 @@ IDNAME_TEMPLATE = "IdNamePo{id='%s', name='%s', ts=%s}__start_%s__end_%s"
 def idname_window_tag(
     spark: SparkSession, data_dir: str, seconds: int = 10, delay_ms: int = 2000, strict: bool = False
 ) -> DataFrame:
-    """Comma-separated ``id,name,ts`` lines tagged with their 10 s window.
+    """Comma-separated ``id,name,ts`` lines tagged with their 10 s window, and
+    printed.
 
     Blank lines are dropped; the watermark trails the largest earlier time by
     2 s, and a line is late when its window's last millisecond is at or
@@ -252,7 +257,7 @@ def idname_window_tag(
     size = seconds * 1000
     start = F.col("ts") - F.pmod(F.col("ts"), F.lit(size))
     rendered = render(IDNAME_TEMPLATE, F.col("id"), F.col("name"), F.col("ts"), start, start + size)
-    return kept.select("line_no", "id", rendered.alias("rendered"))
+    return printed(kept.select("line_no", "id", rendered.alias("rendered")), "idname_window_tag")
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:

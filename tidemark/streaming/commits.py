@@ -1,73 +1,59 @@
 """Day partitions published as a stream advances.
 
-``PartitionCommitter`` is a ``foreachBatch`` step: it appends each
-micro-batch into ``dt=`` partitions, advances the event-time high mark (the
-largest ``proc_ts`` seen), and publishes every partition whose day plus the
-delay is now behind the high mark: a ``_SUCCESS`` marker in its folder and a
-catalog entry. Publishing is idempotent (markers and ``ADD IF NOT EXISTS``),
-and the batch's rows go to a batch-specific file name prefix, so a re-run
-batch rewrites the same files instead of adding copies.
+``PartitionCommitter`` is a ``foreachBatch`` step: it writes each micro-batch
+into ``dt=`` partitions, and ``publish`` publishes every partition whose day plus
+the delay is behind the event-time high mark (the largest ``proc_ts`` written):
+a ``_SUCCESS`` marker in its folder and a catalog entry. Publishing is idempotent
+(markers and ``ADD IF NOT EXISTS``), and each batch owns a sub-folder of the
+partitions that it touches, so a batch that runs again replaces its own rows.
+The written rows are the only state.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sinks.partitions import day_start, marker_exists, partition_folder, write_success_marker
-from tidemark.streaming.state import BatchState
+from tidemark.sinks.partitions import (
+    commit_status,
+    marker_exists,
+    partition_folder,
+    partition_name,
+    partition_text,
+    write_success_marker,
+)
 
 PAGE_VIEW_SCHEMA = "msg_offset BIGINT, channel STRING, goods_id BIGINT, proc_ts TIMESTAMP, dt STRING"
 
 
 class PartitionCommitter:
-    def __init__(self, spark: SparkSession, table: str, path: str, state_root: str, delay_days: int = 1):
+    def __init__(self, spark: SparkSession, table: str, path: str, delay_days: int = 1):
         self.spark = spark
         self.table = table
         self.path = path.rstrip("/")
-        self.state = BatchState(spark, state_root)
-        self.delay = timedelta(days=delay_days)
+        self.delay_days = delay_days
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({PAGE_VIEW_SCHEMA}, batch_id BIGINT) USING parquet "
             f"PARTITIONED BY (dt, batch_id) LOCATION '{self.path}/_batches'"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.state.last()
-        if last is not None and batch_id <= last[0]:
-            return
-        prev_hi = last[1] if last is not None else None
-        rows = batch.select("msg_offset", "channel", "goods_id", "proc_ts", "dt").withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
-        # Each batch owns its sub-folder of every partition it touches, so a
-        # re-run replaces the batch's files.
+        rows = batch.select("msg_offset", "channel", "goods_id", "proc_ts", partition_name(F.col("dt")).alias("dt"))
         (
-            rows.write.mode("overwrite")
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt", "batch_id")
             .parquet(self.path + "/_batches")
         )
-        batch_hi = batch.agg(F.max(F.unix_micros("proc_ts"))).first()[0]
-        known = [v for v in (prev_hi, batch_hi) if v is not None]
-        hi = max(known) if known else None
-        self.state.commit(batch_id, hi)
 
     def rows(self) -> DataFrame:
-        return self.spark.read.schema(PAGE_VIEW_SCHEMA + ", batch_id BIGINT").parquet(self.path + "/_batches")
+        rows = self.spark.read.schema(PAGE_VIEW_SCHEMA + ", batch_id BIGINT").parquet(self.path + "/_batches")
+        return rows.withColumn("dt", partition_text(F.col("dt")))
 
     def publish(self) -> DataFrame:
         """Publish the partitions that are due; returns (dt, n_rows, committed)."""
-        last = self.state.last()
-        hi = last[1] if last is not None else None
-        counts = self.rows().groupBy("dt").agg(F.count("*").alias("n_rows"))
-        if hi is None:
-            return counts.withColumn("committed", F.lit(False))
-        high = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=hi)
-        due = F.coalesce(day_start(F.col("dt")) + F.expr(f"INTERVAL {self.delay.days} DAY") <= F.lit(high), F.lit(False))
-        status = counts.withColumn("committed", due)
+        status = commit_status(self.rows(), "dt", "proc_ts", self.delay_days)
         # Due days are few (one per day); each newly due day gets catalog
         # entries for its batch folders, then its success marker.
         for row in status.where("committed").select("dt").collect():

@@ -29,8 +29,7 @@ from tidemark.session import fresh_work_path
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.files import CHANNEL_DIM_SCHEMA
 from tidemark.streaming.ingest import folder_stream
-from tidemark.streaming.runner import run_with_restarts, start_foreach_batch
-from tidemark.streaming.state import BatchState
+from tidemark.streaming.runner import run_with_restarts, start_foreach_batch, stream_session
 
 FACT_SCHEMA = "msg_offset BIGINT, channel STRING, goods_id BIGINT, dt STRING, proc_ts TIMESTAMP"
 DIM_KEYS = ["channel", "dt"]
@@ -49,13 +48,11 @@ class GrowingEnricher:
     def __init__(self, spark: SparkSession, state_root: str):
         root = state_root.rstrip("/")
         self.spark = spark
-        self.staging = BatchState(spark, root + "/staging")
         self.facts = KeyedTable(spark, root + "/facts", ["goods_id"], order="msg_offset", merge="max")
         self.dims = KeyedTable(spark, root + "/dims", DIM_KEYS, order="_rank", merge="max")
         self.output = KeyedTable(spark, root + "/output", ["id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.staging.stage(batch, batch_id)
         new_facts = batch.where((F.col("kind") == "fact") & F.col("goods_id").isNotNull()).select(
             "goods_id", "msg_offset", "channel", "dt"
         )
@@ -74,7 +71,6 @@ class GrowingEnricher:
             F.col("goods_id").alias("id"), "channel", F.col("dt").alias("pv"), "name"
         )
         self.output.upsert(enriched, batch_id)
-        self.staging.commit(batch_id, None)
 
     def result(self) -> DataFrame:
         out = self.output.read()
@@ -115,8 +111,9 @@ def channel_growing_enrich_stream(spark: SparkSession, data_dir: str, poll: str
     streams: dimension files are taken oldest first (partition-time order),
     late partitions re-publish the keys they touch, and every batch upserts
     into the keyed table by goods id. The result is the table's content."""
-    facts = folder_stream(spark, data_dir, FACT_SCHEMA, "channel_hits*.parquet")
-    dims = folder_stream(spark, data_dir, CHANNEL_DIM_SCHEMA, "channel_dim*.parquet")
+    session = stream_session(spark)
+    facts = folder_stream(session, data_dir, FACT_SCHEMA, "channel_hits*.parquet")
+    dims = folder_stream(session, data_dir, CHANNEL_DIM_SCHEMA, "channel_dim*.parquet")
     enricher = GrowingEnricher(spark, fresh_work_path(spark, "growing_enrich", "state"))
     checkpoint = fresh_work_path(spark, "growing_enrich", "checkpoint")
     run_with_restarts(lambda: start_foreach_batch(tag_streams(facts, dims), enricher.process, checkpoint, poll))

@@ -48,40 +48,21 @@ class BatchState:
         df.write.mode("overwrite").parquet(path)
         self._written.setdefault(name, []).append(path)
 
-    def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The micro-batch, written once under the state folder and read back
-        in the job's own session when that pays.
-
-        Spark plans micro-batches without adaptive execution, so their joins
-        and aggregations use ``spark.sql.shuffle.partitions`` as is. When that
-        is well above the cluster's parallelism (many near-empty tasks), the
-        staged copy lets adaptive execution coalesce the batch's shuffles;
-        otherwise the batch is used as it is.
-        """
-        partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        if partitions <= 2 * self.spark.sparkContext.defaultParallelism:
-            return batch
-        path = self.path("_staged", batch_id)
-        batch.write.mode("overwrite").parquet(path)
-        self._written.setdefault("_staged", []).append(path)
-        return self.spark.read.schema(batch.schema).parquet(path)
-
     def commit(self, batch_id: int, hi: int | None) -> None:
         CommitLog(self.spark, self.root + "/meta").commit(batch_id, hi)
         self._last = (batch_id, hi)
         self._retire(batch_id)
 
     def _retire(self, batch_id: int) -> None:
-        """Remove what this object wrote in this run and the commit of
-        ``batch_id`` made obsolete: staged input up to it, and snapshots
-        older than its own."""
+        """Remove the snapshots that this object wrote in this run and the
+        commit of ``batch_id`` made obsolete."""
         current = {name: self.path(name, batch_id) for name in self._written}
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for name, paths in self._written.items():
             keep = []
             for path in paths:
-                if name != "_staged" and path == current[name]:
+                if path == current[name]:
                     keep.append(path)
                     continue
                 p = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,5 +1,6 @@
-"""Streaming window jobs: early (partial) results, and the console forms of
-the windowed jobs that print their rows for inspection."""
+"""Streaming window jobs: early (partial) results, and the streaming forms of
+the windowed jobs that print their rows for inspection (give each
+micro-batch to ``sinks.console.print_rows``)."""
 
 from __future__ import annotations
 
@@ -14,7 +15,7 @@ from tidemark.plans.job import job
 from tidemark.session import fresh_work_path
 from tidemark.sources.json_orders import decode_orders
 from tidemark.streaming.changelog import ORDER_SCHEMA
-from tidemark.streaming.ingest import TOPIC_SCHEMA, folder_stream
+from tidemark.streaming.ingest import folder_stream
 from tidemark.streaming.runner import drain, stream_session
 
 EARLY_SCHEMA = "sec_code STRING, window_start TIMESTAMP, window_end TIMESTAMP, orders BIGINT, sum_order_price BIGINT"
@@ -102,18 +103,9 @@ def emit_all_stream(orders: DataFrame, seconds: int = 3, delay: str = "5 seconds
     )
 
 
-def start_console(df: DataFrame, checkpoint: str, mode: str = "update", every: str | None = None) -> StreamingQuery:
-    """Print a stream's rows to the console sink (for inspection)."""
-    writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false").option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def proc_window_min_max_stream(messages: DataFrame, seconds: int = 10) -> DataFrame:
     """Lowest / highest price per security and processing-time window
-    (``kafka_ts`` as arrival time), for the console sink in update mode."""
+    (``kafka_ts`` as arrival time); update mode gives every change."""
     decoded = decode_orders(
         messages, keep=("msg_offset", "kafka_ts"), fields=[("sec_code", "string"), ("order_price", "bigint")]
     )
@@ -151,27 +143,6 @@ def idname_lines_stream(lines: DataFrame, seconds: int = 10, delay: str = "2 sec
     )
 
 
-@job
-def print_volume_window_carry(spark: SparkSession, data_dir: str, every: str | None = None) -> None:
-    """Print each closed window's volume and carried first record."""
-    orders = folder_stream(stream_session(spark), data_dir, ORDER_SCHEMA, "stock_orders*.parquet")
-    drain(start_console(volume_carry_stream(orders), fresh_work_path(spark, "console_carry"), "append", every))
-
-
-@job
-def print_idname_lines(spark: SparkSession, data_dir: str, every: str | None = None) -> None:
-    """Print each comma line with its window bounds once its window closes."""
-    lines = folder_stream(stream_session(spark), data_dir, "line_no BIGINT, line STRING", "idname_lines*.parquet")
-    drain(start_console(idname_lines_stream(lines), fresh_work_path(spark, "console_idname"), "append", every))
-
-
-@job
-def print_proc_window_min_max(spark: SparkSession, data_dir: str, every: str | None = None) -> None:
-    """Print each processing-time window's lowest and highest price."""
-    msgs = folder_stream(spark, data_dir, TOPIC_SCHEMA, "order_messages*.parquet")
-    drain(start_console(proc_window_min_max_stream(msgs), fresh_work_path(spark, "console_min_max"), "update", every))
-
-
 # --- The same results stated in SQL (DuckDB): one micro-batch, so each window's single update
 # is its final value.
 
