@@ -36,7 +36,7 @@ def test_stop_and_restart_loses_and_repeats_nothing(spark, data_dir, tmp_path):
     folder = str(tmp_path / "topic")
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     _write_ranges(spark, msgs, folder, "order_messages", bounds[:2])
-    first = st.run_resumable_alerts(spark, folder, state, ckpt, flush=False)
+    first = st.run_resumable_alerts(spark, folder, state, ckpt, flush=False, max_files_per_trigger=1)
     assert first.last_batch()[0] == 1
     # Replaying a committed batch changes nothing.
     before = rows_of(first.alerts())
@@ -44,7 +44,7 @@ def test_stop_and_restart_loses_and_repeats_nothing(spark, data_dir, tmp_path):
     assert rows_of(first.alerts()) == before
     # Restart after more records arrive.
     _write_ranges(spark, msgs, folder, "order_messages_late", bounds[2:])
-    second = st.run_resumable_alerts(spark, folder, state, ckpt)
+    second = st.run_resumable_alerts(spark, folder, state, ckpt, max_files_per_trigger=1)
     assert rows_of(second.alerts()) == rows_of(sv.self_trade_alert(spark, data_dir))
 
 
@@ -109,7 +109,8 @@ def test_crash_after_writes_restarts_cleanly(spark, data_dir, tmp_path):
             raise RuntimeError("simulated failure")
 
     job = st.run_resumable_alerts(
-        spark, folder, str(tmp_path / "state"), str(tmp_path / "ck"), restart_delay_seconds=0.1, process=flaky
+        spark, folder, str(tmp_path / "state"), str(tmp_path / "ck"), restart_delay_seconds=0.1, process=flaky,
+        max_files_per_trigger=1,
     )
     assert crashed == [1]
     assert rows_of(job.alerts()) == rows_of(sv.self_trade_alert(spark, data_dir))

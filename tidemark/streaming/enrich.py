@@ -108,8 +108,8 @@ class RefreshingLookup:
 @job
 def channel_growing_enrich_stream(spark: SparkSession, data_dir: str, poll: str | None = None) -> DataFrame:
     """Page-view messages named from the growing channel dimension, read as
-    streams: dimension files are taken oldest first (partition-time order),
-    late partitions re-publish the keys they touch, and every batch upserts
+    streams: partitions that land late re-publish the keys they touch, so the
+    order in which they are read does not change the result; every batch upserts
     into the keyed table by goods id. The result is the table's content."""
     session = stream_session(spark)
     facts = folder_stream(session, data_dir, FACT_SCHEMA, "channel_hits*.parquet")

@@ -154,6 +154,7 @@ def run_resumable_alerts(
     restarts: int = 3,
     restart_delay_seconds: float = 10.0,
     process=None,
+    max_files_per_trigger: int | None = None,
 ) -> ResumableAlerts:
     """Run (or resume) the job over a folder of topic records.
 
@@ -167,7 +168,7 @@ def run_resumable_alerts(
     step = process or job_state.process
 
     def start():
-        stream = folder_stream(session, topic_folder, TOPIC_SCHEMA, file_glob).select("msg_offset", "value")
+        stream = folder_stream(session, topic_folder, TOPIC_SCHEMA, file_glob, max_files_per_trigger).select("msg_offset", "value")
         return start_foreach_batch(stream, step, checkpoint, trigger_every)
 
     run_with_restarts(start, restarts, restart_delay_seconds)
