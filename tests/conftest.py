@@ -65,6 +65,28 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def folder_tables(spark, tmp_path) -> str:
+    """Made-up orders, confirmations and messages, each table a folder of two files."""
+    start = 1_772_415_000_000_000
+    prices = [100, 104, 106, 110, 90, 120]
+    orders = [(i, 0, "a1", i, "s1", "b", p, 1, start + i * 4_000_000) for i, p in enumerate(prices)]
+    columns = ["msg_offset", "order_type", "acct_id", "order_no", "sec_code", "trade_dir", "order_price", "order_vol", "ts_long"]
+    confirms = [(i, i, "a2", "s", 100, 1, start + 30_000_000 + i) for i in (0, 3)]
+    confirm_columns = ["msg_offset", "order_no", "acct_id", "trade_dir", "trade_price", "trade_vol", "ts_long"]
+    messages = [(i, dt.datetime(2026, 3, 2), f"message {i}") for i in range(6)]
+    tables = {
+        "stock_orders": spark.createDataFrame(orders, columns),
+        "trade_confirms": spark.createDataFrame(confirms, confirm_columns),
+        "order_messages": spark.createDataFrame(messages, ["msg_offset", "kafka_ts", "value"]).selectExpr(
+            "msg_offset", "0 AS topic_partition", "kafka_ts", "value"
+        ),
+    }
+    for name, rows in tables.items():
+        rows.repartitionByRange(2, "msg_offset").write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+    return str(tmp_path / "tables")
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -120,3 +120,11 @@ def test_every_row_is_printed(small_dir, tmp_path):
     )
     assert run.stderr.count("IdNamePo{") == int(run.stdout.split("rows:")[1]) > 0
     assert "IdNamePo{" not in run.stdout
+
+
+def test_early_results_of_a_table_in_several_files(spark, folder_tables):
+    from tidemark.streaming.windows import early_window_results, final_values
+
+    last = final_values(early_window_results(spark, folder_tables))
+    got = last.selectExpr("unix_seconds(window_start) - 1772415000", "orders", "sum_order_price").collect()
+    assert sorted(map(tuple, got)) == [(0, 3, 310), (10, 2, 200), (20, 1, 120)]

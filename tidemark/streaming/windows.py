@@ -81,7 +81,7 @@ def early_window_results(
     target = fresh_work_path(spark, "early_results", "out")
     checkpoint = fresh_work_path(spark, "early_results", "checkpoint")
     drain(start_early_results(orders, target, checkpoint, every))
-    return spark.read.parquet(target)
+    return spark.read.schema(EARLY_SCHEMA + ", batch_id INT").parquet(target)
 
 
 def emit_all_stream(orders: DataFrame, seconds: int = 3, delay: str = "5 seconds", buckets: int = 16) -> DataFrame:
