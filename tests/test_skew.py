@@ -1,7 +1,8 @@
-"""A security holding a third of all rows is spread over many tasks."""
+"""Hot securities and large tables are spread over many tasks."""
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.prefix import prefix_aggregates
 from tidemark.operators.selftrade import self_trade_partials, self_trade_ratio
 
 
@@ -30,3 +31,25 @@ def test_hot_security_spreads_over_tasks(spark):
     ratio = {r.sec_code: r.alert_percent for r in self_trade_ratio(df, ["sec_code"]).collect()}
     # Every account alternates sides every 300 ids, so all of HOT is two-sided.
     assert ratio["HOT"] == 1.0
+
+
+def _most_rows_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def _orders(spark, n=40_000):
+    """Orders made up for the test: 4 securities, 1,000 accounts, one order a second."""
+    return spark.range(n).selectExpr(
+        "id AS msg_offset", "id * 1000000 AS ts_long", "concat('s', id % 4) AS sec_code",
+        "concat('a', id % 1000) AS acct_id", "if(id % 3 = 0, 'b', 's') AS trade_dir",
+    )
+
+
+def test_more_rows_of_a_rule_counter_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.prefix.TARGET_TASK_ROWS", 500)
+    out = prefix_aggregates(
+        _orders(spark), [("buys", F.expr("if(trade_dir = 'b', 1, 0)"), "sum")], ["ts_long", "msg_offset"],
+        F.expr("ts_long div 60000000"), ["sec_code"], inclusive=True, dedup_key="msg_offset",
+    )
+    assert _most_rows_in_a_task(out) < 2500
+    assert out.groupBy("sec_code").agg(F.max("buys")).agg(F.sum("max(buys)")).first()[0] == 13334

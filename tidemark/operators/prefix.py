@@ -4,11 +4,12 @@ Arrival-order watermarks ("the largest event time among lower offsets") and
 running keyed-state counters are prefix aggregates. A plain
 ``Window.orderBy(...)`` over a whole table moves every row into one task; these
 operators instead cut the order into chunks, aggregate each chunk, take the
-prefix over the (small) table of chunk totals, and finish with a running window
+prefix over the (small) table of chunk totals, and add it to a running window
 inside each chunk. The rows are shuffled once, by key and chunk (copies of
-redelivered records are dropped inside that shuffle); the chunk totals travel
-as map-side partial aggregates or reuse that exchange. No task receives a
-key's whole history or the whole table.
+redelivered records are dropped inside that shuffle), and sorted once; the
+chunk totals travel as map-side partial aggregates or reuse that exchange. No
+task receives a key's whole history or the whole table, and a larger table is
+dealt out to more tasks, so that a task's memory does not grow with it.
 """
 
 from __future__ import annotations
@@ -16,16 +17,30 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.money import int_div
 
 _AGGS = {"max": F.max, "sum": F.sum, "min": F.min}
 
-# Rows per chunk aimed for when cutting a global order; a chunk is sorted in
-# one task, so this bounds a task's sort.
-TARGET_CHUNK_ROWS = 1 << 20
+# Rows per chunk aimed for when cutting a global order. Several chunks share a
+# task, so that tasks come out about equally large.
+TARGET_CHUNK_ROWS = 1 << 15
+
+# Rows per task aimed for; a task sorts its rows, so this bounds its memory.
+TARGET_TASK_ROWS = 1 << 18
+
+
+def task_count(spark: SparkSession, rows: int) -> int | None:
+    """Shuffle partitions that ``rows`` need beyond the session's own number,
+    or None where that is enough."""
+    tasks = math.ceil(rows / TARGET_TASK_ROWS)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions", "8")) else None
+
+
+def _dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*[F.col(k) for k in keys])
 
 
 def global_chunks(
@@ -61,6 +76,7 @@ def prefix_aggregates(
     partition_cols: Sequence[str] = (),
     inclusive: bool = False,
     dedup_key: str | None = None,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add one running aggregate per ``(out, value, agg)`` spec.
 
@@ -73,7 +89,10 @@ def prefix_aggregates(
     or a time bucket).
     ``dedup_key`` names a key whose rows are identical copies; they are
     dropped inside the same shuffle, before anything is aggregated.
+    One count of the rows sizes the tasks; ``sizing`` may name a cheaper
+    DataFrame with about as many rows.
     """
+    tasks = task_count(df.sparkSession, (df if sizing is None else sizing).count())
     pcols = list(partition_cols)
     rows = df.withColumn("_chunk", chunk)
     # The partition columns travel as one struct key: struct equality treats
@@ -83,55 +102,53 @@ def prefix_aggregates(
         rows = rows.withColumn("_pk", F.struct(*[F.col(c) for c in pcols]))
     group = ["_pk"] if pcols else []
     keys = [*group, "_chunk"]
-    for i, (_, value, _) in enumerate(specs):
-        rows = rows.withColumn(f"_val{i}", value)
+    values = {f"_val{i}": value for i, (_, value, _) in enumerate(specs)}
 
-    shuffled = rows.repartition(*[F.col(c) for c in keys])
+    shuffled = _dealt(rows, tasks, *keys)
     if dedup_key:
         # Rows sharing ``dedup_key`` are copies: removing duplicate rows right
         # after the shuffle by key and chunk is exact.
         shuffled = shuffled.distinct()
-    if dedup_key and any(a == "sum" for _, _, a in specs):
-        # Sums must not see copies: take the chunk totals after the duplicate
-        # removal. It keeps every column, so Spark reuses the rows' exchange.
-        totals = shuffled.groupBy(*keys).agg(
-            *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
-        )
-    else:
-        # Maxima and minima ignore copies: take the chunk totals straight from
-        # the input, a partial aggregate map-side whose shuffle carries one
-        # row per chunk and task.
-        totals = rows.groupBy(*keys).agg(
-            *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
-        )
-    rows = shuffled
+    shuffled = shuffled.withColumns(values)
+    # Sums must not see copies: take the chunk totals after the duplicate
+    # removal. It keeps every column, so Spark reuses the rows' exchange.
+    # Maxima and minima ignore copies: take the chunk totals straight from
+    # the input, a partial aggregate map-side whose shuffle carries one
+    # row per chunk and task.
+    summed = dedup_key and any(a == "sum" for _, _, a in specs)
+    totals = (shuffled if summed else rows.withColumns(values)).groupBy(*keys).agg(
+        *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
+    )
+    if tasks and group:
+        totals = _dealt(totals, tasks, *group)
 
     before_chunk = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         *keys,
         *[_AGGS[a](f"_ctot{i}").over(before_chunk).alias(f"_cpre{i}") for i, (_, _, a) in enumerate(specs)],
     )
-    joined = rows.join(prefix, keys, "left")
 
+    # The running window comes before the join, which then finds the rows sorted.
     frame_end = 0 if inclusive else -1
     within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, frame_end
     )
-    out = joined
+    running = shuffled.withColumns(
+        {f"_cur{i}": _AGGS[a](f"_val{i}").over(within) for i, (_, _, a) in enumerate(specs)}
+    ).drop(*values)
+    added = {}
     for i, (name, _, a) in enumerate(specs):
-        pre = F.col(f"_cpre{i}")
-        cur = _AGGS[a](f"_val{i}").over(within)
+        pre, cur = F.col(f"_cpre{i}"), F.col(f"_cur{i}")
         if a == "sum":
-            combined = F.when(pre.isNull() & cur.isNull(), F.lit(None)).otherwise(
+            added[name] = F.when(pre.isNull() & cur.isNull(), F.lit(None)).otherwise(
                 F.coalesce(pre, F.lit(0)) + F.coalesce(cur, F.lit(0))
             )
         elif a == "max":
-            combined = F.greatest(pre, cur)
+            added[name] = F.greatest(pre, cur)
         else:
-            combined = F.least(pre, cur)
-        out = out.withColumn(name, combined)
-    drops = [*keys] + [f"_val{i}" for i in range(len(specs))] + [f"_cpre{i}" for i in range(len(specs))]
-    return out.drop(*drops)
+            added[name] = F.least(pre, cur)
+    drops = [*keys] + [f"_{kind}{i}" for i in range(len(specs)) for kind in ("cpre", "cur")]
+    return running.join(prefix, keys, "left").withColumns(added).drop(*drops)
 
 
 def prefix_aggregate(
@@ -144,6 +161,7 @@ def prefix_aggregate(
     agg: str = "max",
     inclusive: bool = False,
     dedup_key: str | None = None,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``agg`` of ``value`` over the rows before each row.
 
@@ -151,7 +169,7 @@ def prefix_aggregate(
     """
     value_col = F.col(value) if isinstance(value, str) else value
     return prefix_aggregates(
-        df, [(out, value_col, agg)], order_cols, chunk, partition_cols, inclusive, dedup_key
+        df, [(out, value_col, agg)], order_cols, chunk, partition_cols, inclusive, dedup_key, sizing
     )
 
 
@@ -177,4 +195,5 @@ def arrival_prior_max(
         chunk=chunk,
         agg="max",
         dedup_key=dedup_key,
+        sizing=sizing,
     )
