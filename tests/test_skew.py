@@ -53,3 +53,14 @@ def test_more_rows_of_a_rule_counter_take_more_tasks(spark, monkeypatch):
     )
     assert _most_rows_in_a_task(out) < 2500
     assert out.groupBy("sec_code").agg(F.max("buys")).agg(F.sum("max(buys)")).first()[0] == 13334
+
+
+def test_more_rows_of_accounts_and_securities_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.prefix.TARGET_TASK_ROWS", 500)
+    out = prefix_aggregates(
+        _orders(spark), [("last", F.col("ts_long"), "max")], ["ts_long", "msg_offset"],
+        F.expr("ts_long div 60000000"), ["acct_id", "sec_code"], dedup_key="msg_offset",
+    )
+    assert _most_rows_in_a_task(out) < 2500
+    # Each account trades one security, every 1,000 seconds.
+    assert out.where("ts_long - last = 1000000000").count() == 39_000
