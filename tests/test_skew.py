@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import prefix_aggregates
+from tidemark.operators.prefix import arrival_prior_max, prefix_aggregates
 from tidemark.operators.selftrade import self_trade_partials, self_trade_ratio
 
 
@@ -64,3 +64,11 @@ def test_more_rows_of_accounts_and_securities_take_more_tasks(spark, monkeypatch
     assert _most_rows_in_a_task(out) < 2500
     # Each account trades one security, every 1,000 seconds.
     assert out.where("ts_long - last = 1000000000").count() == 39_000
+
+
+def test_more_rows_in_arrival_order_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.prefix.TARGET_TASK_ROWS", 500)
+    monkeypatch.setattr("tidemark.operators.prefix.TARGET_CHUNK_ROWS", 60)
+    out = arrival_prior_max(_orders(spark), "msg_offset", "ts_long", "high", dedup_key="msg_offset")
+    assert _most_rows_in_a_task(out) < 2500
+    assert out.where("high = ts_long - 1000000").count() == 39_999
