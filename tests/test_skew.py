@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.prefix import arrival_prior_max, prefix_aggregates
 from tidemark.operators.selftrade import self_trade_partials, self_trade_ratio
+from tidemark.plans.surveillance import quick_round_trips
 
 
 def test_hot_security_spreads_over_tasks(spark):
@@ -72,3 +73,21 @@ def test_more_rows_in_arrival_order_take_more_tasks(spark, monkeypatch):
     out = arrival_prior_max(_orders(spark), "msg_offset", "ts_long", "high", dedup_key="msg_offset")
     assert _most_rows_in_a_task(out) < 2500
     assert out.where("high = ts_long - 1000000").count() == 39_999
+
+
+def _order_table(spark, tmp_path):
+    """A table of 40,000 orders made up for the test: each account sells, then
+    buys the same security a second later."""
+    spark.range(40_000).selectExpr(
+        "id AS msg_offset", "id AS order_no", "id * 1000000 AS ts_long", "concat('s', id div 2 % 100) AS sec_code",
+        "concat('a', id div 2) AS acct_id", "if(id % 2 = 0, 'S', 'B') AS trade_dir", "0L AS order_type",
+        "10L AS order_price", "100L AS order_vol",
+    ).write.parquet(f"{tmp_path}/stock_orders.parquet")
+    return str(tmp_path)
+
+
+def test_more_round_trips_take_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.prefix.TARGET_TASK_ROWS", 500)
+    out = quick_round_trips(spark, _order_table(spark, tmp_path))
+    assert _most_rows_in_a_task(out) < 1250
+    assert out.where("orders = 2 AND round_trips = 1").count() == 20_000

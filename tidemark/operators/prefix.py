@@ -43,6 +43,13 @@ def _dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks else df.repartition(*[F.col(k) for k in keys])
 
 
+def spread(df: DataFrame, sizing: DataFrame, *keys: str) -> DataFrame:
+    """``df`` ready to be grouped by ``keys``, in as many tasks as the rows of
+    ``sizing`` need. Unchanged where the session's own number is enough."""
+    tasks = task_count(df.sparkSession, sizing.count())
+    return _dealt(df, tasks, *keys) if tasks else df
+
+
 def global_chunks(
     df: DataFrame, order_col: str, min_chunks: int | None = None, sizing: DataFrame | None = None
 ) -> Column:
@@ -112,11 +119,13 @@ def prefix_aggregates(
     shuffled = shuffled.withColumns(values)
     # Sums must not see copies: take the chunk totals after the duplicate
     # removal. It keeps every column, so Spark reuses the rows' exchange.
-    # Maxima and minima ignore copies: take the chunk totals straight from
-    # the input, a partial aggregate map-side whose shuffle carries one
+    # So do large tables with many keys, whose chunks may be nearly as many as
+    # their rows: the totals then take as many tasks as the rows.
+    # Other maxima and minima ignore copies: take the chunk totals straight
+    # from the input, a partial aggregate map-side whose shuffle carries one
     # row per chunk and task.
     summed = dedup_key and any(a == "sum" for _, _, a in specs)
-    totals = (shuffled if summed else rows.withColumns(values)).groupBy(*keys).agg(
+    totals = (shuffled if summed or (tasks and group) else rows.withColumns(values)).groupBy(*keys).agg(
         *[_AGGS[a](f"_val{i}").alias(f"_ctot{i}") for i, (_, _, a) in enumerate(specs)]
     )
     if tasks and group:

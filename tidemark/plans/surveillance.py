@@ -16,7 +16,7 @@ from tidemark.functions.epochs import epoch_text_to_timestamp, micros_to_timesta
 from tidemark.functions.money import int_div, order_side, signed_amount, whole_shares
 from tidemark.functions.text import not_blank
 from tidemark.operators.lateness import drop_late, mark_late
-from tidemark.operators.prefix import prefix_aggregates
+from tidemark.operators.prefix import prefix_aggregates, spread
 from tidemark.operators.selftrade import (
     merge_partials,
     ratio_from_partials,
@@ -244,15 +244,17 @@ def quick_round_trips(spark: SparkSession, data_dir: str, within_seconds: int =
         chunk=int_div(F.col("ts_long"), 60_000_000),
         partition_cols=["acct_id", "sec_code"],
         dedup_key="msg_offset",
+        sizing=rows,
     )
     opposite = F.when(F.col("_side") == "b", F.col("_last_sell")).otherwise(F.col("_last_buy"))
     trip = F.coalesce(F.col("ts_long") - opposite <= within_seconds * 1_000_000, F.lit(False))
     amount = signed_amount(F.col("order_type"), F.col("order_price"), F.col("order_vol"))
+    trips = marked.select(
+        "acct_id", "sec_code", utc_date(micros_to_timestamp(F.col("ts_long"))).alias("day"),
+        trip.alias("_trip"), amount.alias("_amt"),
+    )
     return (
-        marked.select(
-            "acct_id", "sec_code", utc_date(micros_to_timestamp(F.col("ts_long"))).alias("day"),
-            trip.alias("_trip"), amount.alias("_amt"),
-        )
+        spread(trips, rows, "acct_id", "sec_code", "day")
         .groupBy("acct_id", "sec_code", "day")
         .agg(
             F.count("*").alias("orders"),
