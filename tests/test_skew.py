@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.prefix import arrival_prior_max, prefix_aggregates
 from tidemark.operators.selftrade import self_trade_partials, self_trade_ratio
 from tidemark.plans.surveillance import quick_round_trips
+from tidemark.plans.windows import volume_window_carry
 
 
 def test_hot_security_spreads_over_tasks(spark):
@@ -91,3 +92,11 @@ def test_more_round_trips_take_more_tasks(spark, tmp_path, monkeypatch):
     out = quick_round_trips(spark, _order_table(spark, tmp_path))
     assert _most_rows_in_a_task(out) < 1250
     assert out.where("orders = 2 AND round_trips = 1").count() == 20_000
+
+
+def test_more_volume_windows_take_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.prefix.TARGET_TASK_ROWS", 500)
+    out = volume_window_carry(spark, _order_table(spark, tmp_path))
+    # Each task writes a file.
+    assert out.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1250
+    assert out.where("order_vol = 200 AND trade_dir = 'S'").count() == 20_000

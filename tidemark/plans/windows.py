@@ -17,6 +17,7 @@ from tidemark.functions.epochs import epoch_text_to_timestamp, micros_to_timesta
 from tidemark.functions.money import int_div
 from tidemark.functions.text import DIGITS, parse_long
 from tidemark.operators.lateness import drop_late, with_arrival_high_mark
+from tidemark.operators.prefix import spread
 from tidemark.operators.windows import tumble, utc_date, window_aggregate
 from tidemark.plans.oracle_parts import once_per_offset_sql, window_start_sql
 from tidemark.sinks.console import printed
@@ -125,7 +126,7 @@ def volume_window_carry(
     )
     w = tumble(kept, micros_to_timestamp(F.col("ts_long")), seconds, end=None)
     first = F.struct("msg_offset", "order_no", "acct_id", "trade_dir", "order_price")
-    agg = w.groupBy("sec_code", "window_start").agg(
+    agg = spread(w, rows, "sec_code", "window_start").groupBy("sec_code", "window_start").agg(
         F.sum("order_vol").alias("order_vol"), F.min_by(first, F.col("msg_offset")).alias("_first")
     )
     return printed(agg.select("sec_code", "window_start", "order_vol", "_first.*"), "volume_window_carry")
